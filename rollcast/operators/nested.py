@@ -33,7 +33,7 @@ def _num(text):
 
 
 def _yyyymmdd(text):
-    return F.try_to_date(F.trim(text), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.trim(text), "yyyyMMdd")
 
 
 def flatten_statement(statements: DataFrame, doc: str = "data") -> DataFrame:

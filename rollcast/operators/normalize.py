@@ -14,18 +14,16 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 
 from ..functions.columns import col, local_date
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_millis_to_ts(ms) -> Column:
     """Zone-less timestamp of UTC epoch milliseconds (independent of the session time zone)."""
-    return F.timestamp_add("MILLISECOND", col(ms), EPOCH)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", col(ms), epoch)
 
 
 def parse_date(text, patterns: Sequence[str] = ("dd-MMM-yy", "yyyy-MM-dd")) -> Column:
     """First pattern that parses (month names in any case); NULL when none does."""
     t = F.trim(col(text))
-    return F.coalesce(*[F.try_to_date(t, F.lit(p)) for p in patterns])
+    return F.coalesce(*[F.try_to_date(t, p) for p in patterns])
 
 
 def digits_id(text) -> Column:

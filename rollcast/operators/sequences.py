@@ -81,8 +81,8 @@ def interval_log_stats(df: DataFrame, log: str) -> DataFrame:
     """
     items = F.from_json(F.col(log), PERIOD_LOG_SCHEMA)
     dated = F.transform(items, lambda x: F.struct(
-        F.try_to_date(x.getField("START_DATE"), F.lit("yyyy-MM-dd")).alias("s"),
-        F.try_to_date(x.getField("END_DATE"), F.lit("yyyy-MM-dd")).alias("e"),
+        F.try_to_date(x.getField("START_DATE"), "yyyy-MM-dd").alias("s"),
+        F.try_to_date(x.getField("END_DATE"), "yyyy-MM-dd").alias("e"),
     ))
     kept = F.array_sort(F.filter(dated, lambda x: x.getField("s").isNotNull() & x.getField("e").isNotNull()))
     n = F.coalesce(F.size(kept), F.lit(0))

@@ -54,7 +54,7 @@ def scoring_cohort(spark: SparkSession, source_dir: str, run_date: str = "2024-0
     import datetime as dt
 
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
-    sliced = io.day_slice(spark, history, cutoff).select(*day.columns)
+    sliced = io.day_slice(spark, history, cutoff, schema=day.schema).select(*day.columns)
     table = io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark))
     return spark.table(table)
 
@@ -107,38 +107,11 @@ def exclude_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compact_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily snapshot with doubles as float and integers in the narrowest type holding their range."""
+    """Snapshot columns the model reads, doubles as float and integers in the narrowest type holding their range."""
     from ..model.prepare import compact_numeric as _compact
 
-    return _compact(Sources(spark, source_dir).loan_daily)
-
-
-def scrub_non_finite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Collected-over-due ratios in IEEE arithmetic with infinities and NaN replaced by NULL."""
-    from ..operators.normalize import scrub_non_finite as _scrub
-
-    ld = Sources(spark, source_dir).loan_daily
-    # IEEE division: x / 0 is +-infinity for x != 0 and NaN for 0 / 0.
-    ieee =F.when(F.col("due_amount") == 0,
-                  F.when(F.col("collected_amount") > 0, F.lit(float("inf")))
-                  .when(F.col("collected_amount") < 0, F.lit(float("-inf")))
-                  .when(F.col("collected_amount") == 0, F.lit(float("nan"))))
-    ratio = F.when(F.col("due_amount") != 0, F.try_divide("collected_amount", "due_amount")).otherwise(ieee)
-    df = ld.select("loan_id", "collect_date", "collected_amount", "due_amount", ratio.alias("ratio"))
-    return _scrub(df)
-
-
-def union_aligned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """January and February loan-day frames concatenated in the first frame's schema."""
-    from ..operators.setops import union_aligned as _union
-
-    ld = Sources(spark, source_dir).loan_daily
-    days = ld.select("loan_id", "collect_date", "actual_dpd").distinct()
-    jan = days.filter(F.col("collect_date").between(F.lit("2024-01-01").cast("date"), F.lit("2024-01-31").cast("date")))
-    feb = days.filter(F.col("collect_date").between(F.lit("2024-02-01").cast("date"), F.lit("2024-02-29").cast("date")))
-    feb = feb.select("actual_dpd", F.col("actual_dpd").cast("bigint").alias("__d"), "collect_date", "loan_id")
-    feb = feb.drop("actual_dpd").withColumnRenamed("__d", "actual_dpd")
-    return _union([jan, feb])
+    return _compact(Sources(spark, source_dir).loan_daily).select(
+        "loan_id", "actual_dpd", "is_hcb_loan_ondate", "due_amount")
 
 
 def dpd_window_profile(days: DataFrame) -> DataFrame:

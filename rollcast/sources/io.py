@@ -87,9 +87,14 @@ def append_daily(df: DataFrame, path: str, date_col: str = "cutoff_date") -> Non
      .partitionBy(date_col).parquet(path))
 
 
-def day_slice(spark: SparkSession, path: str, day, date_col: str = "cutoff_date") -> DataFrame:
-    """One day of a partitioned history; the filter prunes to that partition folder."""
-    return spark.read.parquet(path).filter(F.col(date_col) == F.lit(day))
+def day_slice(spark: SparkSession, path: str, day, date_col: str = "cutoff_date", schema: StructType | None = None
+              ) -> DataFrame:
+    """One day of a partitioned history; the filter prunes to that partition folder.
+
+    With ``schema`` (the written frame's schema) an empty history reads as an empty frame.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).filter(F.col(date_col) == F.lit(day))
 
 
 def cached_dataset(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False
