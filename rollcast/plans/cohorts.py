@@ -170,3 +170,24 @@ def window_pair_features(spark: SparkSession, source_dir: str) -> DataFrame:
     prof = dpd_profile_frame(Sources(spark, source_dir))
     out = _pairs(prof, [("max_dpd_w1", "max_dpd_w2"), ("days_w1", "days_w4")])
     return out.select("loan_id", "cutoff_date", *[c for c in out.columns if c.startswith(("ratio__", "delta__"))])
+
+
+def rule_match_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loan-day with each dated calling rule it meets (DPD, dates, risk and language lists); a loan-day
+    meeting none keeps one row with a NULL rule."""
+    from ..operators.joins import rule_match_join as _match
+
+    src = Sources(spark, source_dir)
+    days = src.loan_daily.select("loan_id", "collect_date", "actual_dpd", "risk_band").dropDuplicates(
+        ["loan_id", "collect_date"])
+    lang = src.loans.select("loan_id", F.col("primary_language").alias("language"))
+    left = days.join(lang, "loan_id", "left")
+    return _match(left, src.calling_rules).select("loan_id", "collect_date", "rule_id", "call_type")
+
+
+def predecessor_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each loan with its previous loan's amount, tenure and instalment, the amount ratio and the days
+    between the two disbursals."""
+    from ..operators.joins import predecessor_join as _prev
+
+    return _prev(Sources(spark, source_dir).loans)
