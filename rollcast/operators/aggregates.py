@@ -141,3 +141,39 @@ def pivot_counts(df: DataFrame, key: str, col: str, values: Sequence[str], names
     return df.groupBy(key).agg(
         *[F.count_if(F.col(col) == v).alias(n) for v, n in zip(values, names)]
     )
+
+
+def band_aggregate_long(joined: DataFrame, keys: Sequence[str], measures: Sequence[Measure], bands: Sequence[Band],
+                        lag: str = "lag") -> DataFrame:
+    """The band aggregate for wide families: long form first, widened last.
+
+    Each row is exploded to the bands holding its lag (at most two for overlapping band sets), aggregated
+    once per (keys, band) with narrow expressions, then widened by a pivot over the fixed band list, so the
+    aggregation stays inside whole-stage code generation however many bands there are.
+    """
+    idx = F.filter(F.array(*[F.when(b.contains(lag), F.lit(i)) for i, b in enumerate(bands)]),
+                   lambda x: x.isNotNull())
+    long = joined.withColumn("__band", F.explode(idx))
+    aggs = []
+    for m in measures:
+        v = m.column()
+        if m.agg == "count":
+            e = F.count(F.lit(1)) if v is None else F.count(v)
+        elif m.agg == "count_distinct":
+            e = F.count_distinct(v)
+        else:
+            e = getattr(F, m.agg)(v)
+        aggs.append(e.alias(m.name))
+    per = long.groupBy(*keys, "__band").agg(*aggs)
+    wide = per.groupBy(*keys).pivot("__band", list(range(len(bands)))).agg(
+        *[F.first(m.name).alias(m.name) for m in measures])
+    cols = []
+    for m in measures:
+        for i, b in enumerate(bands):
+            c = F.col(f"{i}_{m.name}") if len(measures) > 1 else F.col(str(i))
+            if m.agg in ("count", "count_distinct"):
+                c = F.coalesce(c, F.lit(0)).cast("bigint")
+            elif m.empty is not None:
+                c = F.coalesce(c, F.lit(m.empty))
+            cols.append(c.alias(f"{m.name}{b.suffix}"))
+    return wide.select(*keys, *cols)

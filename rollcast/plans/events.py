@@ -72,6 +72,10 @@ AMOUNT_EDGES = (1.0, 100.0, 500.0, 2000.0, 5000.0, 10000.0)
 def amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and cutoff: bank SMS debits and credits in six amount buckets over the last 30 days."""
     src = Sources(spark, source_dir)
+    return amount_histogram_frame(src, user_spine(src))
+
+
+def amount_histogram_frame(src: Sources, spine: DataFrame) -> DataFrame:
     bank = sms_typed(src).filter(F.col("category") == "bank_account")
     debit = F.when(F.col("label") == "debit", F.col("debit_amount"))
     credit = F.when(F.col("label") == "credit", F.col("credit_amount"))
@@ -79,7 +83,7 @@ def amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         *A.amount_bucket_counts(debit, AMOUNT_EDGES, "debit"),
         *A.amount_bucket_counts(credit, AMOUNT_EDGES, "credit"),
     )
-    joined = J.lookback_join(user_spine(src), daily, "user_id", "sms_day")
+    joined = J.lookback_join(spine, daily, "user_id", "sms_day")
     names = [f"{d}_b{i}" for d in ("debit", "credit") for i in range(1, 7)]
     return joined.groupBy("user_id", "cutoff_date").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
 
@@ -220,7 +224,11 @@ def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedupe_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cheque-bounce incidents per user and day, counted once across numbered and unnumbered messages."""
-    ident, unident = _incident_sets(Sources(spark, source_dir))
+    return incident_counts(Sources(spark, source_dir))
+
+
+def incident_counts(src: Sources) -> DataFrame:
+    ident, unident = _incident_sets(src)
     both = _union_distinct(ident, unident)
     return both.groupBy("user_id", "bounce_day").agg(
         (F.count_distinct("identifier") + F.max(F.col("identifier").isNull().cast("int"))).cast("bigint")
@@ -375,15 +383,19 @@ def lookback_join(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_seen_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and cutoff: contacts added for the first time in each band."""
     src = Sources(spark, source_dir)
+    return first_seen_frame(src, user_spine(src))
+
+
+def first_seen_frame(src: Sources, spine: DataFrame) -> DataFrame:
     ev = app_events_dated(src).filter(F.col("event_name") == "contact_added")
     ev = ev.withColumn("contact", json_str("event_properties", "$.contact_phone")).filter(
         F.col("contact").isNotNull() & F.col("user_id").isNotNull())
     first = ev.groupBy("user_id", "contact").agg(F.min("event_date").alias("first_day"))
     daily = first.groupBy("user_id", "first_day").agg(F.count(F.lit(1)).alias("new_contacts"))
-    joined = J.lookback_join(user_spine(src), daily, "user_id", "first_day")
+    joined = J.lookback_join(spine, daily, "user_id", "first_day")
     agg = A.band_aggregate(joined, ["user_id", "cutoff_date"], [A.Measure("new_contacts", "new_contacts")], B3)
     cols = [f"new_contacts{b.suffix}" for b in B3]
-    out = A.keep_all(user_spine(src), agg, ["user_id", "cutoff_date"], zero=cols)
+    out = A.keep_all(spine, agg, ["user_id", "cutoff_date"], zero=cols)
     return out.select("user_id", "cutoff_date", *[F.col(c).cast("bigint").alias(c) for c in cols])
 
 
@@ -416,7 +428,11 @@ def local_time_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def match_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """App and campaign events that match a rule: delivered loan campaigns or loan exploration."""
-    ev = Sources(spark, source_dir).app_events
+    return match_events_frame(Sources(spark, source_dir))
+
+
+def match_events_frame(src: Sources) -> DataFrame:
+    ev = src.app_events
     ev = N.extract_json(ev, "event_properties", {"campaign_type": "string", "screen": "string"}, prefix="p_")
     screen = F.lower(F.col("p_screen"))
     campaign = ((F.col("event_name") == "campaign_delivered") & (F.col("p_campaign_type") == "loan")
