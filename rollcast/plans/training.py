@@ -263,13 +263,25 @@ def bundle_path(spark: SparkSession, source_dir: str) -> str:
     return work_path(spark, "bundles", _bundle_key(source_dir, "full"), unique=False)
 
 
+def feature_rows(src: Sources, cohort: DataFrame, family_names: Sequence[str]) -> DataFrame:
+    """Model inputs of cohort rows: the cohort and its DPD profile, plus the named feature families."""
+    rows = quick_rows(src, cohort)
+    if family_names:
+        rows = families.training_matrix_frame(src, rows, family_names)
+    return rows
+
+
 def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_trials: int = 3,
-                   prior_trees: int = 100) -> DataFrame:
+                   prior_trees: int = 100, family_names: Sequence[str] = ()) -> DataFrame:
     """Prepare, split by time, prune null-heavy columns, select features, tune, fit, pick the threshold
-    on validation, evaluate every split and save the bundle with its reports."""
+    on validation, evaluate every split and save the bundle with its reports.
+
+    ``family_names`` adds feature families to the cohort and DPD-profile inputs (all of them:
+    ``families.USER_FAMILIES + families.LOAN_FAMILIES``); scoring rebuilds exactly the same inputs.
+    """
     src = Sources(spark, source_dir)
     cohort = C.labelled_cohort(src.loan_daily, src.repayments)
-    matrix = M.prepare_matrix(families.training_matrix_frame(src, cohort))
+    matrix = M.prepare_matrix(feature_rows(src, cohort, family_names))
     rows = M.temporal_split(matrix).persist()
     train = rows.filter(F.col("split") == "train")
     val = rows.filter(F.col("split") == "validation")
@@ -289,7 +301,7 @@ def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_t
     metrics = [split_metrics(scored.filter(F.col("split") == s), s, threshold) for s in M.SPLITS]
     path = bundle_path(spark, source_dir)
     B.save_bundle(spark, path, result, threshold, {m["split"]: m for m in metrics},
-                  {"dpd": 3, "trials": [r.asDict() for r in trials.collect()]})
+                  {"dpd": 3, "families": list(family_names), "trials": [r.asDict() for r in trials.collect()]})
     io.write_report(sweep, f"{path}/reports/threshold_sweep")
     test = scored.filter(F.col("split") == "test").select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date")
     io.write_report(E.decile_lift_ks(test), f"{path}/reports/decile_lift_ks")
@@ -342,7 +354,7 @@ def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06
     src = Sources(spark, source_dir)
     day = C.scoring_cohort(src.loan_daily, src.repayments, run_date, dpd=int(meta.get("dpd", 3)), full=True)
     day = day.select(*KEYS, *[c for c in day.columns if c not in KEYS and c != M.LABEL])
-    matrix = families.training_matrix_frame(src, day)
+    matrix = feature_rows(src, day, meta.get("families", []))
     preds = B.score_with_bundle(model, meta, matrix)
     out_root = work_path(spark, "scoring", unique=False)
     io.append_daily(preds, f"{out_root}/predictions")
