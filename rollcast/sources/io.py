@@ -45,14 +45,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV report with a header row; NULL is an empty field and strings are quoted."""
+    """CSV report with a header row; NULL is an empty field, strings are quoted and keep their spaces."""
     (df.write.mode(mode).option("header", True).option("quoteAll", True).option("nullValue", "")
-     .option("emptyValue", '""').csv(path))
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema; columns follow the declared names."""
     return (spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(path))
 
 
