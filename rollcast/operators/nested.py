@@ -89,13 +89,14 @@ def flatten_tradelines(reports: DataFrame, doc: str = "report", keep_history: bo
     return tl.select(*cols)
 
 
-def flatten_payment_history(tradelines: DataFrame) -> DataFrame:
+def flatten_payment_history(tradelines: DataFrame, flags: bool = False) -> DataFrame:
     """One row per account-month with a valid year and month (1-12): DPD and lag from the month's first day.
 
     ``tradelines`` must come from :func:`flatten_tradelines` with ``keep_history=True``.  Invalid months are
-    skipped, never an error.
+    skipped, never an error.  With ``flags`` the account's active, closed and secured flags are kept.
     """
-    months = tradelines.select("report_id", "tl_pos", "report_date",
+    extra = ["is_active", "is_closed", "is_secured"] if flags else []
+    months = tradelines.select("report_id", "tl_pos", "report_date", *extra,
                                F.explode(F.from_json(F.col("history"), HISTORY_SCHEMA)).alias("h"))
     year = F.col("h.Year").try_cast("int")
     month = F.col("h.Month").try_cast("int")
@@ -104,7 +105,7 @@ def flatten_payment_history(tradelines: DataFrame) -> DataFrame:
     out = months.select(
         "report_id", "tl_pos", start.alias("month_start"),
         F.col("h.Days_Past_Due").try_cast("int").alias("days_past_due"),
-        "report_date",
+        "report_date", *extra,
     ).filter(F.col("month_start").isNotNull())
     return out.select("report_id", "tl_pos", "month_start", "days_past_due",
-                      F.datediff("report_date", "month_start").alias("lag"))
+                      F.datediff("report_date", "month_start").alias("lag"), *extra)

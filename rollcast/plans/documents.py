@@ -7,6 +7,8 @@ aggregates are computed once per report and then attached to every cutoff that p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -229,6 +231,77 @@ def delinquency_count_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     return delinquency_count_frame(history_months(Sources(spark, source_dir)))
 
 
+MAX_GRID_SEGMENTS = ("all", "active", "closed", "secured", "unsecured", "active_secured", "active_unsecured")
+COUNT_GRID_SEGMENTS = ("all", "active", "secured", "unsecured", "active_secured", "active_unsecured")
+
+
+def _segment_member(names: Sequence[str]) -> F.Column:
+    seg = segments()
+    return F.explode(F.array(*[F.when(seg[n], F.lit(n)) for n in names]))
+
+
+def delinquency_max_segments(hist: DataFrame) -> DataFrame:
+    """Per report: the largest DPD in each 30-day band of the last 720 days, for seven account segments.
+
+    Long form (report, segment, band) first, widened by one pivot over the fixed (segment, band) list.
+    """
+    h = hist.filter(F.col("days_past_due").isNotNull() & (F.col("lag") > 0) & (F.col("lag") <= 720))
+    h = h.select("report_id", "days_past_due", F.ceil(F.col("lag") / 30).cast("int").alias("band"),
+                 _segment_member(MAX_GRID_SEGMENTS).alias("segment")).filter(F.col("segment").isNotNull())
+    per = h.groupBy("report_id", F.concat_ws("|", "segment", F.col("band").cast("string")).alias("cell")).agg(
+        F.max("days_past_due").alias("max_dpd"))
+    cells = [f"{s}|{k}" for s in MAX_GRID_SEGMENTS for k in range(1, 25)]
+    wide = per.groupBy("report_id").pivot("cell", cells).agg(F.first("max_dpd"))
+    bands = _month_bands()
+    return wide.select("report_id", *[F.col(f"`{s}|{k}`").alias(f"max_dpd_{s}{bands[k - 1].suffix}")
+                                      for s in MAX_GRID_SEGMENTS for k in range(1, 25)])
+
+
+def delinquency_count_segments(hist: DataFrame) -> DataFrame:
+    """Per report: account-months past 30, 60, 90 and 120 DPD within each cumulative horizon up to 720 days,
+    for six account segments; counts per 30-day bucket, then prefix sums over each (report, segment)'s 24
+    buckets, then one pivot."""
+    inside = (F.col("lag") > 0) & (F.col("lag") <= 720)
+    h = hist.filter(inside).select("report_id", "days_past_due", F.ceil(F.col("lag") / 30).cast("int").alias("bucket"),
+                                   _segment_member(COUNT_GRID_SEGMENTS).alias("segment"))
+    h = h.filter(F.col("segment").isNotNull())
+    per = h.groupBy("report_id", "segment", "bucket").agg(
+        *[F.count_if(F.col("days_past_due") > t).alias(f"b_{t}") for t in DPD_THRESHOLDS])
+    keys = hist.select("report_id").distinct().withColumn("segment", F.explode(
+        F.array(*[F.lit(s) for s in COUNT_GRID_SEGMENTS])))
+    grid = keys.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(24))))
+    g = grid.join(per, ["report_id", "segment", "bucket"], "left").fillna(0)
+    w = Window.partitionBy("report_id", "segment").orderBy("bucket").rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    cum = g.select("report_id", F.concat_ws("|", "segment", (F.col("bucket") * 30).cast("string")).alias("cell"),
+                   *[F.sum(f"b_{t}").over(w).alias(f"over_{t}") for t in DPD_THRESHOLDS])
+    cells = [f"{s}|{30 * k}" for s in COUNT_GRID_SEGMENTS for k in range(1, 25)]
+    wide = cum.groupBy("report_id").pivot("cell", cells).agg(*[F.first(f"over_{t}").alias(f"o{t}")
+                                                               for t in DPD_THRESHOLDS])
+    cols = [F.col(f"`{s}|{30 * k}_o{t}`").cast("bigint").alias(f"dpd_over_{t}_{s}_last_{30 * k}_days")
+            for s in COUNT_GRID_SEGMENTS for t in DPD_THRESHOLDS for k in range(1, 25)]
+    out = wide.select("report_id", *cols)
+    # Each cumulative horizon over the 30-day one, -1 when the 30-day count is 0.
+    ratios = [divide(f"dpd_over_{t}_{s}_last_{30 * k}_days", f"dpd_over_{t}_{s}_last_30_days", "sentinel")
+              .alias(f"dpd_over_{t}_{s}_ratio_{30 * k}_to_30")
+              for s in COUNT_GRID_SEGMENTS for t in DPD_THRESHOLDS for k in range(2, 25)]
+    return out.select("*", *ratios)
+
+
+OPEN_HORIZONS = (60, 120, 180, 360, 720)
+
+
+def opened_by_kind(tl: DataFrame) -> DataFrame:
+    """Per report: tradelines opened within 60 to 720 days by security and by original amount."""
+    age = F.datediff("report_date", "open_date")
+    amt = F.col("original_amount")
+    kinds = {"secured": F.col("is_secured"), "unsecured": ~F.col("is_secured"),
+             "amount_lt_50k": amt < 50000, "amount_ge_50k": amt >= 50000,
+             "amount_lt_100k": amt < 100000, "amount_ge_100k": amt >= 100000}
+    return tl.groupBy("report_id").agg(*[F.count_if(age.between(0, h) & cond).alias(f"opened_{h}d_{k}")
+                                         for h in OPEN_HORIZONS for k, cond in kinds.items()])
+
+
 SUMMARY_FIELDS = {
     "bureau_score": "$.INProfileResponse.SCORE.BureauScore",
     "credit_account_total": "$.INProfileResponse.CAIS_Account.CAIS_Summary.Credit_Account.CreditAccountTotal",
@@ -252,23 +325,14 @@ def bureau_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     ids = picked.select("report_id").distinct()
     reports = src.bureau_reports.join(ids, "report_id", "left_semi")
     tl = Nst.flatten_tradelines(reports, keep_history=True)
-    hist = Nst.flatten_payment_history(tl)
-    maxg = delinquency_max_frame(hist).groupBy("report_id").pivot("band", list(range(1, 25))).agg(F.first("max_dpd"))
-    maxg = maxg.select("report_id", *[F.col(str(k)).alias(f"max_dpd{b.suffix}")
-                                      for k, b in zip(range(1, 25), _month_bands())])
-    cnt = delinquency_count_frame(hist).groupBy("report_id").pivot("horizon", [30 * k for k in range(1, 25)]).agg(
-        *[F.first(f"over_{t}").alias(f"over_{t}") for t in DPD_THRESHOLDS])
-    cnt_cols = [F.col(f"{30 * k}_over_{t}").alias(f"dpd_over_{t}_last_{30 * k}_days")
-                for t in DPD_THRESHOLDS for k in range(1, 25)]
-    cnt = cnt.select("report_id", *cnt_cols)
-    # Each cumulative horizon over the 30-day one, -1 when the 30-day count is 0.
-    ratios = [divide(f"dpd_over_{t}_last_{30 * k}_days", f"dpd_over_{t}_last_30_days", "sentinel")
-              .alias(f"dpd_over_{t}_ratio_{30 * k}_to_30") for t in DPD_THRESHOLDS for k in range(2, 25)]
-    cnt = cnt.select("*", *ratios)
+    hist = Nst.flatten_payment_history(tl, flags=True)
+    maxg = delinquency_max_segments(hist)
+    cnt = delinquency_count_segments(hist)
     out = (picked.select("user_id", "cutoff_date", "report_id", F.col("lag").alias("report_age_days"))
            .join(report_summary(reports), "report_id", "left")
            .join(segment_stats_frame(tl), "report_id", "left")
            .join(vintage_counts_frame(reports.select("report_id"), tl), "report_id", "left")
+           .join(opened_by_kind(tl), "report_id", "left")
            .join(maxg, "report_id", "left")
            .join(cnt, "report_id", "left"))
     secured = divide("secured_current_balance_sum", "unsecured_current_balance_sum", "sentinel")

@@ -364,6 +364,8 @@ def transactional_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 LOAN_LABELS = ("disburse", "reminder", "closed", "approved", "rejected", "applied", "repayment", "enquiry",
                "ready_for_disbursal")
+# Loan SMS labels whose messages carry a loan amount.
+AMOUNT_LABELS = ("disburse", "approved", "applied", "ready_for_disbursal")
 
 
 def loan_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
@@ -378,22 +380,30 @@ def loan_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.sum("f_emi_amount").alias("emi_amount"),
         F.sum("f_loan_amount").alias("loan_amount"),
         F.max("days_past_due").alias("max_sms_dpd"),
+        *[F.sum(F.when(lab == x, F.col("f_loan_amount"))).alias(f"{x}_amount") for x in AMOUNT_LABELS],
+        F.sum(F.when(lab == "reminder", F.col("overdue_amount"))).alias("reminder_overdue_amount"),
     )
     grid = J.densify_days(spine, daily, "user_id", "day", 30)
     measures = [A.Measure("loan_sms", "loan_sms", "sum", 0)]
     measures += [A.Measure(f"{x}_sms", f"{x}_sms", "sum", 0) for x in LOAN_LABELS]
+    measures += [A.Measure(f"{x}_amount", f"{x}_amount", "sum", 0.0) for x in AMOUNT_LABELS]
+    measures.append(A.Measure("reminder_overdue_amount", "reminder_overdue_amount", "sum", 0.0))
     measures += [A.Measure("overdue_amount", "overdue_amount", "sum", 0.0),
                  A.Measure("emi_amount", "emi_amount", "sum", 0.0),
                  A.Measure("loan_amount", "loan_amount", "sum", 0.0),
                  A.Measure("max_sms_dpd", "max_sms_dpd", "max", None)]
     wide = A.band_aggregate_long(grid, list(USER_KEYS), measures, B10_LOAN)
-    senders = sms.select("user_id", F.col("sms_day").alias("day"), "sender_group").distinct()
+    senders = sms.select("user_id", F.col("sms_day").alias("day"), "sender_group", "label").distinct()
     sj = J.lookback_join(spine, senders, "user_id", "day", 30)
-    dist = A.band_aggregate_long(sj, list(USER_KEYS), [A.Measure("senders", "sender_group", "count_distinct")],
-                                 B10_LOAN)
-    out = wide.join(dist, list(USER_KEYS), "left").fillna(0, subset=[f"senders{b.suffix}" for b in B10_LOAN])
+    sender_measures = [A.Measure("senders", "sender_group", "count_distinct")]
+    sender_measures += [A.Measure(f"{x}_senders", F.when(F.col("label") == x, F.col("sender_group")),
+                                  "count_distinct") for x in LOAN_LABELS]
+    dist = A.band_aggregate_long(sj, list(USER_KEYS), sender_measures, B10_LOAN)
+    out = wide.join(dist, list(USER_KEYS), "left").fillna(
+        0, subset=[f"{m.name}{b.suffix}" for m in sender_measures for b in B10_LOAN])
     day_bands, week_bands = B10_LOAN[:6], B10_LOAN[6:]
-    for m in ("loan_sms", "reminder_sms", "repayment_sms"):
+    for m in ("loan_sms", "reminder_sms", "repayment_sms", "disburse_sms", "approved_sms", "rejected_sms",
+              "enquiry_sms", "applied_sms", "senders"):
         out = D.band_ratios(out, m, day_bands[0], day_bands[1:], "positive")
         out = D.band_ratios(out, m, week_bands[0], week_bands[1:], "positive")
     means = {f"emi_per_sms{b.suffix}": divide(f"emi_amount{b.suffix}", f"loan_sms{b.suffix}", "positive")
@@ -441,16 +451,34 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.count_if(_truthy("f_emi_overdue") | _truthy("f_bill_overdue")).alias("overdue_sms"),
         F.count_if(_truthy("f_legal_action_taken")).alias("legal_sms"),
         F.avg("available_balance").alias("balance_avg"),
+        F.min("available_balance").alias("balance_min"),
+        F.max(deb).alias("debit_max"), F.max(cre).alias("credit_max"),
+        F.sum("f_bounce_amount").alias("bounce_amount"),
+        F.count_if(F.col("category") == "credit_card").alias("card_sms"),
+        F.sum(F.when(F.col("category") == "credit_card", F.col("debit_amount"))).alias("card_spend"),
+        F.count_if(lab == "alert").alias("alert_sms"),
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
+        *[F.sum(F.when(ch == c, deb)).alias(f"{c}_debit_amount") for c in ("upi", "atm", "transfer", "cheque", "cash")],
+        *[F.sum(F.when(ch == c, cre)).alias(f"{c}_credit_amount") for c in ("upi", "atm", "transfer", "cheque",
+                                                                           "cash")],
+        *A.amount_bucket_counts(deb, events.AMOUNT_EDGES, "debit"),
+        *A.amount_bucket_counts(cre, events.AMOUNT_EDGES, "credit"),
     )
     # A spine row keeps the days of its dominant device only; a NULL device matches a NULL device.
     pairs = J.lookback_days(dom, 30, 1, "cutoff_date", "day", "lag")
     joined = J.null_safe_join(pairs, daily, ["user_id", "device_id", "day"])
+    channels = ("upi", "atm", "transfer", "cheque", "cash")
     sums = ("debits", "debit_sum", "credits", "credit_sum", "cheque_bounces", "nach_bounces", "min_balance_sms",
-            "default_sms", "overdue_sms", "legal_sms", "upi_count", "atm_count", "transfer_count", "cheque_count",
-            "cash_count")
+            "default_sms", "overdue_sms", "legal_sms", "bounce_amount", "card_sms", "card_spend", "alert_sms",
+            *[f"{c}_count" for c in channels], *[f"{c}_debit_amount" for c in channels],
+            *[f"{c}_credit_amount" for c in channels],
+            *[f"{d}_b{i}" for d in ("debit", "credit") for i in range(1, 7)])
     # An empty band is NULL in this family.
-    measures = [A.Measure(c, c, "sum", None) for c in sums] + [A.Measure("balance_avg", "balance_avg", "avg", None)]
+    measures = [A.Measure(c, c, "sum", None) for c in sums]
+    measures += [A.Measure("balance_avg", "balance_avg", "avg", None),
+                 A.Measure("balance_min", "balance_min", "min", None),
+                 A.Measure("debit_max", "debit_max", "max", None), A.Measure("credit_max", "credit_max", "max", None),
+                 A.Measure("sms_days", None, "count")]
     wide = A.band_aggregate_long(joined, list(USER_KEYS), measures, B10)
     hist = events.amount_histogram_frame(src, spine)
     incidents = events.incident_counts(src)
@@ -462,6 +490,12 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         inc, list(USER_KEYS), "left")
     w1, w2 = "_last_1_week", "_last_2_week"
     out = D.cross_ratios(out, "debit_sum", "credit_sum", B10, "zero", "debit_credit_ratio")
+    out = D.cross_ratios(out, "debit_sum", "debits", B10, "null", "avg_debit")
+    out = D.cross_ratios(out, "credit_sum", "credits", B10, "null", "avg_credit")
+    out = D.cross_ratios(out, "upi_debit_amount", "debit_sum", B10, "null", "upi_debit_share")
+    small = {f"small_debit_share{b.suffix}": divide(F.col(f"debit_b1{b.suffix}") + F.col(f"debit_b2{b.suffix}"),
+                                                    f"debits{b.suffix}", "null") for b in B10}
+    out = out.withColumns(small)
     out = out.withColumns({
         "debit_trend": divide(F.col(f"debit_sum{w1}") + F.col(f"debit_sum{w2}"),
                               F.col("debit_sum_last_3_week") + F.col("debit_sum_last_4_week"), "null"),
