@@ -290,8 +290,35 @@ def stratified_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return stratified_rollup_frame(src, loan_spine(src))
 
 
+def concurrency_as_of(hist: DataFrame) -> DataFrame:
+    """Per loan-day: peak mandates alive at once, from creation and from activation, overall and per mode.
+
+    Only what is known at the cutoff counts: an interval ends at the mandate's end time, else its last
+    event so far, else the cutoff's midnight, and never after that midnight.
+    """
+    per = hist.groupBy("loan_id", "cutoff_date", "mandate_id", "mode").agg(
+        F.first("mandate_created_at").alias("created"), F.max("updated_at").alias("last_event"),
+        F.min(F.when(F.col("status") == "ACTIVE", F.col("updated_at"))).alias("activated"),
+        F.first("mandate_end_at").alias("end_at"))
+    end = F.least(F.coalesce("end_at", "last_event", midnight()), midnight())
+    basis = F.explode(F.array(
+        F.struct(F.lit("created").alias("basis"), F.col("created").alias("start")),
+        F.struct(F.lit("activated").alias("basis"), F.col("activated").alias("start"))))
+    iv = per.select("loan_id", "cutoff_date", "mode", end.alias("end"), basis.alias("b")).select(
+        "loan_id", "cutoff_date", "mode", "b.basis", "b.start", "end").filter(F.col("start").isNotNull())
+    iv = iv.withColumn("end", F.greatest("end", "start"))
+    both = iv.unionByName(iv.withColumn("mode", F.lit("ALL")))
+    peaks = S.max_concurrency(both, ["loan_id", "cutoff_date", "basis", "mode"], "start", "end")
+    cells = [f"{b}|{m}" for b in ("created", "activated") for m in ("ALL", *MODES)]
+    keyed = peaks.withColumn("cell", F.concat_ws("|", "basis", "mode"))
+    wide = keyed.groupBy("loan_id", "cutoff_date").pivot("cell", cells).agg(F.first("peak"))
+    return wide.select("loan_id", "cutoff_date", *[
+        F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(
+            f"peak_concurrent_{c.split('|')[1].lower()}_from_{c.split('|')[0]}") for c in cells])
+
+
 def mandate_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    hist = history_until_cutoff_frame(src, spine, extra=("mandate_status_reason",))
+    hist = history_until_cutoff_frame(src, spine, extra=("mandate_status_reason", "mandate_end_at"))
     ent = entity_rollup_frame(hist)
     life = lifecycle(hist, ("loan_id", "cutoff_date", "mandate_id"))
     reasons = hist.select("loan_id", "cutoff_date", "mandate_id",
@@ -312,6 +339,7 @@ def mandate_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     )
     out = spine.join(ent, ["loan_id", "cutoff_date"], "left").join(timing, ["loan_id", "cutoff_date"], "left")
     out = out.join(stratified_rollup_frame(src, spine), ["loan_id", "cutoff_date"], "left")
+    out = out.join(concurrency_as_of(hist), ["loan_id", "cutoff_date"], "left")
     out = out.withColumn("days_since_first_success",
                          F.datediff(F.col("cutoff_date"), F.to_date("__first_success"))).drop("__first_success")
     return N.scrub_non_finite(out)

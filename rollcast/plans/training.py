@@ -263,9 +263,16 @@ def bundle_path(spark: SparkSession, source_dir: str) -> str:
     return work_path(spark, "bundles", _bundle_key(source_dir, "full"), unique=False)
 
 
+# Band pairs compared by ratio a / (|b| + 1) and difference a - b.
+WINDOW_PAIRS = (("max_dpd_w1", "max_dpd_w2"), ("max_dpd_w1", "max_dpd_w3"), ("max_dpd_w1", "max_dpd_w4"),
+                ("max_dpd_w2", "max_dpd_w3"), ("max_dpd_w3", "max_dpd_w4"), ("days_w1", "days_w2"),
+                ("days_w1", "days_w4"), ("days_w2", "days_w3"))
+
+
 def feature_rows(src: Sources, cohort: DataFrame, family_names: Sequence[str]) -> DataFrame:
-    """Model inputs of cohort rows: the cohort and its DPD profile, plus the named feature families."""
-    rows = quick_rows(src, cohort)
+    """Model inputs of cohort rows: the cohort, its DPD profile and band-pair ratios and differences, plus
+    the named feature families."""
+    rows = M.window_pair_features(quick_rows(src, cohort), WINDOW_PAIRS)
     if family_names:
         rows = families.training_matrix_frame(src, rows, family_names)
     return rows
