@@ -236,7 +236,10 @@ def quantile_edges(long: DataFrame, bins: int) -> DataFrame:
     Returns one row per feature: ``edges`` (sorted distinct array).
     """
     vals = long.filter(F.col("value").isNotNull() & ~F.isnan("value")).select("feature", "value")
-    ranked = row_positions(vals, [F.col("feature").asc(), F.col("value").asc()], "gpos")
+    # A seeded spread among equal values lets the range partitioner split a value that holds a large
+    # share of the rows; the order among equal values does not change any quantile.
+    vals = vals.withColumn("__spread", F.rand(17))
+    ranked = row_positions(vals, [F.col("feature").asc(), F.col("value").asc(), F.col("__spread").asc()], "gpos")
     firsts = ranked.groupBy("feature").agg(F.min("gpos").alias("first"), F.count(F.lit(1)).alias("n"))
     ks = F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("k")
     wanted = firsts.select("feature", "first", "n", ks).withColumn(

@@ -42,23 +42,51 @@ def lookback_join(spine: DataFrame, events: DataFrame, key, event_day: str, days
 
 def asof_join(spine: DataFrame, versions: DataFrame, key, ts: str, tie: str, min_lag: int | None = None,
               max_lag: int | None = None, cutoff: str = "cutoff_date", payload: Sequence[str] = ()) -> DataFrame:
-    """Newest version of the same key dated on or before the cutoff day, optionally within a lag bound.
+    """Newest version of the same key dated ``min_lag`` or more days before the cutoff (0 = the cutoff day
+    counts), optionally at most ``max_lag`` days before it.  Ties on the timestamp go to the largest ``tie``.
 
-    Only ids and timestamps take part in the pick (``tie`` breaks equal timestamps, largest first); the
-    payload columns are fetched afterwards by id, so large documents never pass through the sort.
+    Exact and linear in the data, without pairing a spine row with every version of its key:
+
+    * versions are reduced to the best one per (key, day) and per (key, month) in map-side combined
+      aggregations;
+    * a spine row is paired only with the version days of its own calendar month (at most 31 x 31 pairs
+      per key and month);
+    * the best version of all earlier months is carried forward by a window over each key's *months*
+      (a handful of rows per key, however many versions it has) and spread to the months it covers.
+
+    Only ids and timestamps take part; the payload columns are fetched by id afterwards, so large
+    documents never pass through a join or sort of the pick.
     """
     keys = _keys(key)
-    slim = versions.select(*keys, tie, ts)
-    joined = spine.select(*keys, cutoff).join(slim, keys, "inner")
-    lag = F.datediff(F.col(cutoff), F.to_date(F.col(ts)))
-    cond = lag >= (min_lag if min_lag is not None else 0)
+    lo = min_lag or 0
+    best = F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"))
+    v = versions.select(*keys, tie, ts).withColumn("__eff", F.date_add(F.to_date(F.col(ts)), lo))
+    per_day = v.groupBy(*keys, "__eff").agg(F.max(best).alias("__b")).withColumn(
+        "__m", F.trunc("__eff", "month"))
+    sp = spine.select(*keys, cutoff).withColumn("__m", F.trunc(F.col(cutoff), "month"))
+    same = (sp.join(per_day, [*keys, "__m"]).filter(F.col("__eff") <= F.col(cutoff))
+            .groupBy(*keys, cutoff).agg(F.max("__b").alias("__same")))
+    per_month = per_day.groupBy(*keys, "__m").agg(F.max("__b").alias("__mb"))
+    w = Window.partitionBy(*keys).orderBy("__m")
+    carry = per_month.withColumns({
+        "__cum": F.max("__mb").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__next": F.lead("__m").over(w)})
+    last = sp.agg(F.max("__m").alias("x")).first()["x"]
+    if last is None:
+        return spine.select(*keys, cutoff).limit(0).withColumns(
+            {tie: F.lit(None).cast(versions.schema[tie].dataType), ts: F.lit(None).cast(versions.schema[ts].dataType),
+             "lag": F.lit(None).cast("int")})
+    # Months after a version month, up to the next version month (or the last spine month), inherit its best.
+    upto = F.coalesce(F.col("__next"), F.greatest(F.lit(last), F.add_months("__m", 1)))
+    spread = carry.select(*keys, "__cum", F.explode(F.sequence(F.add_months("__m", 1), upto,
+                                                               F.expr("INTERVAL 1 MONTH"))).alias("__m"))
+    before = sp.join(spread, [*keys, "__m"]).select(*keys, cutoff, F.col("__cum").alias("__before"))
+    picked = (sp.select(*keys, cutoff).join(same, [*keys, cutoff], "left").join(before, [*keys, cutoff], "left")
+              .withColumn("__p", F.greatest("__same", "__before")).filter(F.col("__p").isNotNull()))
+    lag = F.datediff(F.col(cutoff), F.to_date(F.col("__p.t")))
+    picked = picked.select(*keys, cutoff, F.col("__p.i").alias(tie), F.col("__p.t").alias(ts), lag.alias("lag"))
     if max_lag is not None:
-        cond = cond & (lag <= max_lag)
-    joined = joined.filter(cond).withColumn("lag", lag)
-    best = F.max(F.struct(F.col(ts).alias("t"), F.col(tie).alias("i"), F.col("lag").alias("l")))
-    picked = joined.groupBy(*keys, cutoff).agg(best.alias("__b")).select(
-        *keys, cutoff, F.col("__b.i").alias(tie), F.col("__b.t").alias(ts), F.col("__b.l").alias("lag")
-    )
+        picked = picked.filter(F.col("lag") <= max_lag)
     if payload:
         picked = picked.join(versions.select(tie, *payload), tie, "inner")
     return picked

@@ -155,3 +155,29 @@ def test_scan_table_fails_on_missing_key(spark, tmp_path):
         scan_table(spark, "loans", str(tmp_path), required=("loan_id", "user_id"))
     out = scan_table(spark, "loans", str(tmp_path), required=("loan_id",))
     assert "loan_id" in out.columns and "phone" in out.columns
+
+
+@pytest.mark.parametrize("min_lag,max_lag", [(0, None), (1, None), (0, 90), (2, 40)])
+def test_asof_join_matches_brute_force(spark, min_lag, max_lag):
+    import random
+
+    rnd = random.Random(min_lag * 7 + (max_lag or 0))
+    start = dt.datetime(2023, 10, 1)
+    versions = [(f"u{rnd.randint(0, 3)}", f"v{i:03d}", start + dt.timedelta(days=rnd.randint(0, 200),
+                                                                          hours=rnd.choice([0, 5, 5, 23])))
+                for i in range(120)]
+    spine = sorted({(f"u{rnd.randint(0, 4)}", (start + dt.timedelta(days=rnd.randint(-5, 260))).date())
+                    for _ in range(80)})
+    vdf = spark.createDataFrame(versions, "user_id string, vid string, created_at timestamp_ntz").withColumn(
+        "doc", F.concat(F.lit("doc-"), "vid"))
+    sdf = spark.createDataFrame(spine, "user_id string, cutoff_date date")
+    got = {(r["user_id"], r["cutoff_date"]): (r["vid"], r["lag"], r["doc"]) for r in
+           J.asof_join(sdf, vdf, "user_id", "created_at", "vid", min_lag, max_lag, payload=["doc"]).collect()}
+    want = {}
+    for user, cut in spine:
+        cands = [(t, v) for u, v, t in versions if u == user and (cut - t.date()).days >= min_lag
+                 and (max_lag is None or (cut - t.date()).days <= max_lag)]
+        if cands:
+            t, v = max(cands)
+            want[(user, cut)] = (v, (cut - t.date()).days, f"doc-{v}")
+    assert got == want
