@@ -386,15 +386,15 @@ def first_seen_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_seen_frame(src, user_spine(src))
 
 
-def first_seen_frame(src: Sources, spine: DataFrame) -> DataFrame:
+def first_seen_frame(src: Sources, spine: DataFrame, bands=B3) -> DataFrame:
     ev = app_events_dated(src).filter(F.col("event_name") == "contact_added")
     ev = ev.withColumn("contact", json_str("event_properties", "$.contact_phone")).filter(
         F.col("contact").isNotNull() & F.col("user_id").isNotNull())
     first = ev.groupBy("user_id", "contact").agg(F.min("event_date").alias("first_day"))
     daily = first.groupBy("user_id", "first_day").agg(F.count(F.lit(1)).alias("new_contacts"))
     joined = J.lookback_join(spine, daily, "user_id", "first_day")
-    agg = A.band_aggregate(joined, ["user_id", "cutoff_date"], [A.Measure("new_contacts", "new_contacts")], B3)
-    cols = [f"new_contacts{b.suffix}" for b in B3]
+    agg = A.band_aggregate(joined, ["user_id", "cutoff_date"], [A.Measure("new_contacts", "new_contacts")], bands)
+    cols = [f"new_contacts{b.suffix}" for b in bands]
     out = A.keep_all(spine, agg, ["user_id", "cutoff_date"], zero=cols)
     return out.select("user_id", "cutoff_date", *[F.col(c).cast("bigint").alias(c) for c in cols])
 
@@ -447,7 +447,10 @@ def match_events_frame(src: Sources) -> DataFrame:
 
 def normalized_key_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Phone-keyed campaign events joined to users after normalising both phone spellings."""
-    src = Sources(spark, source_dir)
+    return campaign_events_of_users(Sources(spark, source_dir))
+
+
+def campaign_events_of_users(src: Sources) -> DataFrame:
     users = src.loans.filter(F.col("phone").isNotNull()).select(
         "user_id", phone10("phone").alias("phone10")).distinct()
     ev = src.app_events.filter(F.col("phone").isNotNull()).select(
@@ -457,7 +460,11 @@ def normalized_key_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def eligible_audience(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users whitelisted since 2023-01-01 without a QR tag, with the date their events count from."""
-    loans = Sources(spark, source_dir).loans.filter(F.col("user_id").isNotNull())
+    return audience_frame(Sources(spark, source_dir))
+
+
+def audience_frame(src: Sources) -> DataFrame:
+    loans = src.loans.filter(F.col("user_id").isNotNull())
     qr = loans.filter(F.lower(F.col("user_tags")).contains("qr")).select("user_id")
     white = loans.filter(F.col("whitelisted_date") >= F.lit("2023-01-01").cast("date"))
     firsts = white.groupBy("user_id").agg(F.min("whitelisted_date").alias("counts_from"))

@@ -521,57 +521,78 @@ def bank_sms_features(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- in-app (per user, ten bands)
 
 
-def inapp_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
+def inapp_features_frame(src: Sources, spine: DataFrame, audience_only: bool = True) -> DataFrame:
+    """In-app behaviour over ten bands.  With ``audience_only`` events count only for users of the eligible
+    audience (whitelisted since 2023-01-01, not QR-tagged) and only from their whitelist date."""
     ev = events.app_events_dated(src).filter(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
-    name = F.lower(F.trim("event_name"))
-    ev = ev.withColumn("name", name)
-    explore = events.match_events_frame(src).filter(F.col("matched_rule") == "loan_explore").select(
-        "event_id").distinct().withColumn("__explore", F.lit(1))
+    ev = ev.withColumn("name", F.lower(F.trim("event_name")))
+    matched = events.match_events_frame(src).select("event_id", "matched_rule").distinct()
+    explore = matched.filter(F.col("matched_rule") == "loan_explore").select("event_id").withColumn(
+        "__explore", F.lit(1))
     ev = ev.join(explore, "event_id", "left")
     daily = ev.groupBy("user_id", F.col("event_date").alias("day")).agg(
         F.count_if(F.col("name") == "app_open").alias("app_opens"),
         F.count_if(F.col("name") == "feature_used").alias("feature_uses"),
+        F.count_distinct(F.when(F.col("name") == "feature_used",
+                                json_str("event_properties", "$.feature"))).alias("features_used"),
         F.count_if(F.col("name") == "reminder_sent").alias("reminders_sent"),
         F.sum(F.when(F.col("name") == "reminder_sent",
                      json_str("event_properties", "$.count").try_cast("int"))).alias("reminder_count"),
         F.count_if(F.col("__explore") == 1).alias("loan_explorations"),
         F.count(F.lit(1)).alias("events"),
     )
+    # Campaign events carry a phone and no user; they reach users through the normalised phone.
+    camp = events.campaign_events_of_users(src).join(matched, "event_id", "left")
+    camp = camp.withColumn("day", local_date("event_time")).groupBy("user_id", "day").agg(
+        F.count_if(F.col("event_name") == "campaign_delivered").alias("campaigns_delivered"),
+        F.count_if(F.col("event_name") == "campaign_read").alias("campaigns_read"),
+        F.count_if(F.col("event_name") == "campaign_failed").alias("campaigns_failed"),
+        F.count_if(F.col("matched_rule") == "loan_campaign").alias("loan_campaigns_delivered"))
     le = events.ledger_entries(src).groupBy("user_id", F.col("create_date").alias("day")).agg(
         F.sum("credit_amount").alias("inapp_credit"), F.sum(-F.col("debit_amount")).alias("inapp_debit"),
         F.count(F.lit(1)).alias("ledger_entries"))
     loan_sms = events.sms_typed(src).filter(F.col("category") == "loan").groupBy(
         "user_id", F.col("sms_day").alias("day")).agg(F.count(F.lit(1)).alias("loan_messages"))
-    daily = daily.join(le, ["user_id", "day"], "full").join(loan_sms, ["user_id", "day"], "full")
+    daily = (daily.join(camp, ["user_id", "day"], "full").join(le, ["user_id", "day"], "full")
+             .join(loan_sms, ["user_id", "day"], "full"))
+    if audience_only:
+        aud = events.audience_frame(src)
+        daily = daily.join(aud, "user_id").filter(F.col("day") >= F.col("counts_from")).drop("counts_from")
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
     cols = ("app_opens", "feature_uses", "reminders_sent", "reminder_count", "loan_explorations", "events",
-            "ledger_entries", "loan_messages")
+            "ledger_entries", "loan_messages", "campaigns_delivered", "campaigns_read", "campaigns_failed",
+            "loan_campaigns_delivered")
     measures = [A.Measure(c, c, "sum", 0) for c in cols]
     measures += [A.Measure("inapp_credit", "inapp_credit", "sum", 0.0),
                  A.Measure("inapp_debit", "inapp_debit", "sum", 0.0),
+                 A.Measure("max_features_used", "features_used", "max", None),
                  A.Measure("active_days", F.when(F.col("events") > 0, 1), "count")]
     wide = A.band_aggregate_long(joined, list(USER_KEYS), measures, B10)
-    contacts = events.first_seen_frame(src, spine)
+    contacts = events.first_seen_frame(src, spine, B10)
     out = spine.join(wide, list(USER_KEYS), "left").join(contacts, list(USER_KEYS), "left")
-    zero = [f"{m.name}{b.suffix}" for m in measures for b in B10]
+    zero = [f"{m.name}{b.suffix}" for m in measures if m.empty is not None or m.agg == "count" for b in B10]
     out = out.fillna(0, subset=zero)
     first = src.app_events.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min(local_date("event_time")).alias("__first"))
     out = out.join(first, "user_id", "left").withColumn(
         "account_age_days", F.when(F.col("__first") < F.col("cutoff_date"),
                                    F.datediff("cutoff_date", "__first"))).drop("__first")
-    weeks = [f"app_opens{b.suffix}" for b in B10[6:]]
-    out = D.intensity_index(out, weeks, [b.days for b in B10[6:]]).withColumnsRenamed(
-        {"latest": "open_index_latest", "old": "open_index_old", "ratio": "open_index_ratio"})
-    out = D.cross_ratios(out, "app_opens", "active_days", B10[6:], "null", "opens_per_active_day")
-    return out.withColumns({
-        "open_trend": divide(F.col("app_opens_last_1_week") + F.col("app_opens_last_2_week"),
-                             F.col("app_opens_last_3_week") + F.col("app_opens_last_4_week"), "null"),
-        "open_peak_trend": divide(F.greatest("app_opens_last_1_week", "app_opens_last_2_week"),
-                                  F.least("app_opens_last_3_week", "app_opens_last_4_week"), "null"),
-        "credit_debit_ratio_1_week": divide(F.abs(F.col("inapp_debit_last_1_week")),
-                                            "inapp_credit_last_1_week", "null"),
-    })
+    weeks = B10[6:]
+    for m, name in (("app_opens", "open_index"), ("feature_uses", "feature_index"),
+                    ("new_contacts", "contact_index")):
+        out = D.intensity_index(out, [f"{m}{b.suffix}" for b in weeks], [b.days for b in weeks]).withColumnsRenamed(
+            {"latest": f"{name}_latest", "old": f"{name}_old", "ratio": f"{name}_ratio"})
+    out = D.cross_ratios(out, "app_opens", "active_days", weeks, "null", "opens_per_active_day")
+    out = D.cross_ratios(out, "loan_explorations", "app_opens", weeks, "smoothed", "explore_per_open")
+    out = D.cross_ratios(out, "campaigns_read", "campaigns_delivered", weeks, "null", "campaign_read_rate")
+    trends = {}
+    for m in ("app_opens", "feature_uses", "ledger_entries", "loan_messages", "reminders_sent"):
+        w = [F.col(f"{m}{b.suffix}") for b in weeks]
+        trends[f"{m}_trend"] = divide(w[0] + w[1], w[2] + w[3], "null")
+        trends[f"{m}_peak_trend"] = divide(F.greatest(w[0], w[1]), F.least(w[2], w[3]), "null")
+    trends["credit_debit_ratio_1_week"] = divide(F.abs(F.col("inapp_debit_last_1_week")),
+                                                 "inapp_credit_last_1_week", "null")
+    return out.withColumns(trends)
 
 
 def inapp_features(spark: SparkSession, source_dir: str) -> DataFrame:
