@@ -100,7 +100,7 @@ def rule_match_join(df: DataFrame, rules: DataFrame, dpd: str = "actual_dpd", da
     parsed once on the rule side.
     """
     r = rules.select(
-        "rule_id", "start_dpd", "end_dpd", "start_date", "end_date", "call_type",
+        "rule_id", "start_dpd", "end_dpd", "start_date", "end_date", "call_type", "cohort_size",
         bracket_list("risk_bucket").alias("__risk"), bracket_list("language").alias("__lang"),
     )
     cond = (

@@ -206,6 +206,11 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.max((F.col("risk") == "L").cast("int")).alias("risk_l"),
         F.count_distinct("language").alias("languages"),
         F.count_distinct("loan_id").alias("loans"),
+        F.max((F.col("rule_id").isNotNull() & (F.col("risk") == "H")).cast("int")).alias("eligible_h"),
+        F.max((F.col("rule_id").isNotNull() & (F.col("risk") == "M")).cast("int")).alias("eligible_m"),
+        F.max((F.col("rule_id").isNotNull() & (F.col("risk") == "L")).cast("int")).alias("eligible_l"),
+        F.sum("cohort_size").alias("cohort_size"),
+        F.max((F.col("actual_dpd") > 6).cast("int")).alias("dpd_gt_6"),
     )
     joined = J.lookback_join(spine, per_day, "user_id", "day", 30)
     measures = [
@@ -224,6 +229,12 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         A.Measure("risk_l_days", F.when(F.col("risk_l") == 1, 1), "count"),
         A.Measure("max_languages", "languages", "max", None),
         A.Measure("max_loans", "loans", "max", None),
+        A.Measure("eligible_h_days", F.when(F.col("eligible_h") == 1, 1), "count"),
+        A.Measure("eligible_m_days", F.when(F.col("eligible_m") == 1, 1), "count"),
+        A.Measure("eligible_l_days", F.when(F.col("eligible_l") == 1, 1), "count"),
+        A.Measure("cohort_size_sum", "cohort_size", "sum", 0.0),
+        A.Measure("max_rules", "rules", "max", None),
+        A.Measure("days_dpd_gt_6", F.when(F.col("dpd_gt_6") == 1, 1), "count"),
     ]
     extra = [F.min(F.when(F.col("eligible") == 1, F.col("lag"))).alias("days_since_last_eligible"),
              F.min(F.when(F.col("human") == 1, F.col("lag"))).alias("days_since_last_human_call")]
