@@ -321,9 +321,14 @@ def mandate_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     hist = history_until_cutoff_frame(src, spine, extra=("mandate_status_reason", "mandate_end_at"))
     ent = entity_rollup_frame(hist)
     life = lifecycle(hist, ("loan_id", "cutoff_date", "mandate_id"))
-    reasons = hist.select("loan_id", "cutoff_date", "mandate_id",
-                          N.classify_reason("mandate_status_reason").alias("bucket")).dropDuplicates(
-        ["loan_id", "cutoff_date", "mandate_id"])
+    # An empty reason falls back to the mandate's status descriptions logged so far, joined in time order.
+    desc = json_str("raw_response", "$.raw_response.status_desc")
+    texts = hist.groupBy("loan_id", "cutoff_date", "mandate_id").agg(
+        F.first("mandate_status_reason").alias("reason"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("updated_at", "history_id", desc.alias("d")))),
+                                 lambda x: x.getField("d")), " ").alias("payloads"))
+    reasons = texts.select("loan_id", "cutoff_date", "mandate_id",
+                           N.classify_reason("reason", fallbacks=["payloads"]).alias("bucket"))
     per = life.join(reasons, ["loan_id", "cutoff_date", "mandate_id"])
     cancel = F.col("cancel_after_active") == 1
     timing = per.groupBy("loan_id", "cutoff_date").agg(
