@@ -265,15 +265,42 @@ ACTIVITY_GROUPS = {
 }
 
 
+# Counters split by an event property: (counter name, event name, property key, property value lower-cased).
+PROPERTY_COUNTERS = (
+    ("feature_staff", "feature_used", "feature", "staff"),
+    ("feature_invoice", "feature_used", "feature", "invoice"),
+    ("feature_qr_payment", "feature_used", "feature", "qr_payment"),
+    ("feature_bulk_sms", "feature_used", "feature", "bulk_sms"),
+    ("offer_view_loan_home", "loan_offer_view", "screen", "loan_home"),
+    ("offer_view_offer_card", "loan_offer_view", "screen", "offer_card"),
+    ("explore_loan_home", "loan_explore", "screen", "loan_home"),
+    ("explore_offer_card", "loan_explore", "screen", "offer_card"),
+    ("reminder_sms", "reminder_sent", "medium", "sms"),
+    ("reminder_whatsapp", "reminder_sent", "medium", "whatsapp"),
+)
+# Campaign events reach users through their normalised phone.
+CAMPAIGN_COUNTERS = ("campaign_delivered", "campaign_read", "campaign_failed")
+
+
 def activity_counters(src: Sources, spine: DataFrame) -> DataFrame:
     ev = src.app_events.filter(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
-    ev = ev.select("user_id", F.lower(F.trim("event_name")).alias("name"), local_date("event_time").alias("day"))
+    ev = ev.select("user_id", F.lower(F.trim("event_name")).alias("name"), local_date("event_time").alias("day"),
+                   "event_properties")
     ev = ev.filter(F.col("name").isin(list(ACTIVITY_EVENTS)))
-    daily = ev.groupBy("user_id", "day").agg(*[F.count_if(F.col("name") == e).alias(f"num_{e}")
-                                                for e in ACTIVITY_EVENTS])
+    prop = {k: F.lower(F.trim(json_str("event_properties", f"$.{k}"))) for k in ("feature", "screen", "medium")}
+    daily = ev.groupBy("user_id", "day").agg(
+        *[F.count_if(F.col("name") == e).alias(f"num_{e}") for e in ACTIVITY_EVENTS],
+        *[F.count_if((F.col("name") == e) & (prop[k] == v)).alias(f"num_{n}") for n, e, k, v in PROPERTY_COUNTERS],
+        F.sum(F.when(F.col("name") == "reminder_sent",
+                     json_str("event_properties", "$.count").try_cast("int"))).alias("num_reminder_messages"))
+    camp = events.campaign_events_of_users(src).withColumn("day", local_date("event_time")).groupBy(
+        "user_id", "day").agg(*[F.count_if(F.col("event_name") == c).alias(f"num_{c}") for c in CAMPAIGN_COUNTERS])
+    daily = daily.join(camp, ["user_id", "day"], "full")
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
-    measures = [A.Measure(f"num_{e}", f"num_{e}", "sum", 0) for e in ACTIVITY_EVENTS]
-    measures.append(A.Measure("active_days", None, "count"))
+    names = ([f"num_{e}" for e in ACTIVITY_EVENTS] + [f"num_{n}" for n, *_ in PROPERTY_COUNTERS]
+             + ["num_reminder_messages"] + [f"num_{c}" for c in CAMPAIGN_COUNTERS])
+    measures = [A.Measure(c, c, "sum", 0) for c in names]
+    measures.append(A.Measure("active_days", F.when(F.col("num_app_open") > 0, 1), "count"))
     return A.band_aggregate(joined, list(USER_KEYS), measures, B3)
 
 
