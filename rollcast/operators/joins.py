@@ -52,7 +52,8 @@ def asof_join(spine: DataFrame, versions: DataFrame, key, ts: str, tie: str, min
     * a spine row is paired only with the version days of its own calendar month (at most 31 x 31 pairs
       per key and month);
     * the best version of all earlier months is carried forward by a window over each key's *months*
-      (a handful of rows per key, however many versions it has) and spread to the months it covers.
+      (a handful of rows per key, however many versions it has) and spread to the months it covers, the
+      months after a key's last version month being matched on the key alone (one row per key).
 
     Only ids and timestamps take part; the payload columns are fetched by id afterwards, so large
     documents never pass through a join or sort of the pick.
@@ -71,16 +72,15 @@ def asof_join(spine: DataFrame, versions: DataFrame, key, ts: str, tie: str, min
     carry = per_month.withColumns({
         "__cum": F.max("__mb").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         "__next": F.lead("__m").over(w)})
-    last = sp.agg(F.max("__m").alias("x")).first()["x"]
-    if last is None:
-        return spine.select(*keys, cutoff).limit(0).withColumns(
-            {tie: F.lit(None).cast(versions.schema[tie].dataType), ts: F.lit(None).cast(versions.schema[ts].dataType),
-             "lag": F.lit(None).cast("int")})
-    # Months after a version month, up to the next version month (or the last spine month), inherit its best.
-    upto = F.coalesce(F.col("__next"), F.greatest(F.lit(last), F.add_months("__m", 1)))
-    spread = carry.select(*keys, "__cum", F.explode(F.sequence(F.add_months("__m", 1), upto,
-                                                               F.expr("INTERVAL 1 MONTH"))).alias("__m"))
-    before = sp.join(spread, [*keys, "__m"]).select(*keys, cutoff, F.col("__cum").alias("__before"))
+    # Months after a version month, up to the next version month, inherit its running best; months after
+    # a key's last version month take that month's running best (one row per key, joined on the key).
+    inner = carry.filter(F.col("__next").isNotNull()).select(
+        *keys, "__cum", F.explode(F.sequence(F.add_months("__m", 1), F.col("__next"),
+                                             F.expr("INTERVAL 1 MONTH"))).alias("__m"))
+    tail = carry.filter(F.col("__next").isNull()).select(*keys, F.col("__m").alias("__last"), "__cum")
+    before = sp.join(inner, [*keys, "__m"]).select(*keys, cutoff, F.col("__cum").alias("__before")).unionByName(
+        sp.join(tail, keys).filter(F.col("__m") > F.col("__last")).select(
+            *keys, cutoff, F.col("__cum").alias("__before")))
     picked = (sp.select(*keys, cutoff).join(same, [*keys, cutoff], "left").join(before, [*keys, cutoff], "left")
               .withColumn("__p", F.greatest("__same", "__before")).filter(F.col("__p").isNotNull()))
     lag = F.datediff(F.col(cutoff), F.to_date(F.col("__p.t")))
