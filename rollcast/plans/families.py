@@ -447,6 +447,10 @@ def loan_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     means = {f"emi_per_sms{b.suffix}": divide(f"emi_amount{b.suffix}", f"loan_sms{b.suffix}", "positive")
              for b in B10_LOAN}
     means.update({f"sms_per_day{b.suffix}": F.col(f"loan_sms{b.suffix}") / F.lit(float(b.days)) for b in B10_LOAN})
+    means.update({f"amount_per_disbursal{b.suffix}": divide(f"disburse_amount{b.suffix}", f"disburse_sms{b.suffix}",
+                                                            "positive") for b in B10_LOAN})
+    means.update({f"overdue_per_reminder{b.suffix}": divide(f"reminder_overdue_amount{b.suffix}",
+                                                            f"reminder_sms{b.suffix}", "positive") for b in B10_LOAN})
     return out.withColumns(means)
 
 
@@ -470,12 +474,15 @@ def _bounces(w: str) -> F.Column:
 
 def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     fields = {"bounce_amount": "double", "min_balance_breach": "string", "loan_default": "string",
-              "emi_overdue": "string", "bill_overdue": "string", "legal_action_taken": "string"}
+              "emi_overdue": "string", "bill_overdue": "string", "legal_action_taken": "string",
+              "total_due_amount": "double", "available_limit": "double", "late_fee": "double",
+              "emi_amount": "double", "min_balance": "double", "bounce_type": "string"}
     sms = events.sms_typed(src)
     sms = N.extract_json(sms, "fact", fields, prefix="f_").filter(F.col("category").isin("bank_account",
                                                                                          "credit_card"))
     dom = events.dominant_device_frame(src).select("user_id", "cutoff_date", "device_id")
     lab = F.col("label")
+    card = F.col("category") == "credit_card"
     deb = F.when(lab == "debit", F.col("debit_amount"))
     cre = F.when(lab == "credit", F.col("credit_amount"))
     ch = events.sms_channel("mode_of_transaction")
@@ -495,6 +502,22 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.count_if(F.col("category") == "credit_card").alias("card_sms"),
         F.sum(F.when(F.col("category") == "credit_card", F.col("debit_amount"))).alias("card_spend"),
         F.count_if(lab == "alert").alias("alert_sms"),
+        F.max("available_balance").alias("balance_max"),
+        F.count_if(card & (lab == "statement")).alias("card_statements"),
+        F.count_if(card & (lab == "spend")).alias("card_spends"),
+        F.max(F.when(card, F.col("f_total_due_amount"))).alias("card_due_max"),
+        F.min(F.when(card, F.col("f_available_limit"))).alias("card_limit_min"),
+        F.max(F.when(card, F.col("f_available_limit"))).alias("card_limit_max"),
+        F.sum(F.when(card, F.col("due_amount"))).alias("card_min_due_sum"),
+        F.sum("overdue_amount").alias("overdue_amount"),
+        F.sum("f_late_fee").alias("late_fee"),
+        F.sum("f_emi_amount").alias("emi_amount"),
+        F.max("days_past_due").alias("max_sms_dpd"),
+        F.sum(F.when(lab == "cheque_bounce", F.col("f_bounce_amount"))).alias("cheque_bounce_amount"),
+        F.sum(F.when(lab == "nach_bounce", F.col("f_bounce_amount"))).alias("nach_bounce_amount"),
+        F.count_if(F.col("available_balance") < F.col("f_min_balance")).alias("below_min_balance_sms"),
+        F.count_if(deb > 1).alias("debits_gt_1"), F.count_if(cre > 1).alias("credits_gt_1"),
+        F.count_distinct("sender_group").alias("senders"),
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.sum(F.when(ch == c, deb)).alias(f"{c}_debit_amount") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.sum(F.when(ch == c, cre)).alias(f"{c}_credit_amount") for c in ("upi", "atm", "transfer", "cheque",
@@ -508,6 +531,8 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     channels = ("upi", "atm", "transfer", "cheque", "cash")
     sums = ("debits", "debit_sum", "credits", "credit_sum", "cheque_bounces", "nach_bounces", "min_balance_sms",
             "default_sms", "overdue_sms", "legal_sms", "bounce_amount", "card_sms", "card_spend", "alert_sms",
+            "card_statements", "card_spends", "card_min_due_sum", "overdue_amount", "late_fee", "emi_amount",
+            "cheque_bounce_amount", "nach_bounce_amount", "below_min_balance_sms", "debits_gt_1", "credits_gt_1",
             *[f"{c}_count" for c in channels], *[f"{c}_debit_amount" for c in channels],
             *[f"{c}_credit_amount" for c in channels],
             *[f"{d}_b{i}" for d in ("debit", "credit") for i in range(1, 7)])
@@ -516,6 +541,12 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     measures += [A.Measure("balance_avg", "balance_avg", "avg", None),
                  A.Measure("balance_min", "balance_min", "min", None),
                  A.Measure("debit_max", "debit_max", "max", None), A.Measure("credit_max", "credit_max", "max", None),
+                 A.Measure("balance_max", "balance_max", "max", None),
+                 A.Measure("card_due_max", "card_due_max", "max", None),
+                 A.Measure("card_limit_min", "card_limit_min", "min", None),
+                 A.Measure("card_limit_max", "card_limit_max", "max", None),
+                 A.Measure("max_sms_dpd", "max_sms_dpd", "max", None),
+                 A.Measure("max_daily_senders", "senders", "max", None),
                  A.Measure("sms_days", None, "count")]
     wide = A.band_aggregate_long(joined, list(USER_KEYS), measures, B10)
     hist = events.amount_histogram_frame(src, spine)
@@ -534,6 +565,18 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     small = {f"small_debit_share{b.suffix}": divide(F.col(f"debit_b1{b.suffix}") + F.col(f"debit_b2{b.suffix}"),
                                                     f"debits{b.suffix}", "null") for b in B10}
     out = out.withColumns(small)
+    out = D.cross_ratios(out, "card_due_max", "card_limit_max", B10, "null", "card_utilisation")
+    for total, count in (("debit_sum", "debits"), ("credit_sum", "credits")):
+        out = D.band_means(out, total, count, B10, name=f"_{total}")
+    weeks = B10[6:]
+    for m in ("debit_sum", "credit_sum", "debits", "credits", "cheque_bounces", "nach_bounces", "overdue_sms",
+              "card_spend", "balance_avg", "upi_count"):
+        w = [F.col(f"{m}{b.suffix}") for b in weeks]
+        out = out.withColumns({
+            f"{m}_latest_vs_old": divide(w[0] + w[1], w[2] + w[3], "null"),
+            f"{m}_peak_vs_trough": divide(F.greatest(w[0], w[1]), F.least(w[2], w[3]), "null"),
+            f"{m}_w1_vs_w3": divide(w[0], w[2], "null"),
+        })
     out = out.withColumns({
         "debit_trend": divide(F.col(f"debit_sum{w1}") + F.col(f"debit_sum{w2}"),
                               F.col("debit_sum_last_3_week") + F.col("debit_sum_last_4_week"), "null"),
@@ -545,6 +588,8 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         "falling_balance_flag": F.col(f"balance_avg{w1}") < F.col("balance_avg_last_3_week"),
         "no_payment_flag": F.coalesce(F.col(f"debits{w1}"), F.lit(0)) == 0,
         "overdue_flag": F.coalesce(F.col(f"overdue_sms{w1}"), F.lit(0)) > 0,
+        "high_card_utilisation_flag": F.col(f"card_utilisation{w1}") > 0.7,
+        "late_fee_flag": F.coalesce(F.col(f"late_fee{w1}"), F.lit(0)) > 0,
     })
 
 
