@@ -186,6 +186,7 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return select_features_frame(prior_importance_frame(rows, nums), rows, 50)
 
 
+MIN_FOLD_ROWS = 20
 SEARCH_SPACE = {
     "max_iter": (10, 15, 20, 25),
     "max_depth": (2, 3, 4, 5),
@@ -215,7 +216,8 @@ def tune_frame(train: DataFrame, features: Sequence[str], trials: int = 3, seed:
         for f in range(1, folds + 1):
             fr = fold_rows.filter(F.col("fold") == f)
             tr, va = fr.filter(F.col("role") == "train"), fr.filter(F.col("role") == "validate")
-            if tr.limit(1).count() == 0 or va.limit(1).count() == 0:
+            # A fold too small to grow a tree (or to bin a categorical) carries no signal; it is skipped.
+            if tr.limit(MIN_FOLD_ROWS).count() < MIN_FOLD_ROWS or va.limit(1).count() == 0:
                 continue
             result = B.fit(tr, None, features, params)
             sc = B.score(result.model, va).select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date")
@@ -370,7 +372,8 @@ def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06
     io.append_daily(M.align_schema(matrix, meta["features"], KEYS, types), f"{out_root}/feature_log")
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
     stored = io.day_slice(spark, f"{out_root}/predictions", cutoff, schema=preds.schema).select(*preds.columns)
-    io.write_report(stored, f"{out_root}/reports/{cutoff.isoformat()}")
+    # A day's predictions grow with the cohort, so the CSV is written by every task, not funnelled into one file.
+    io.write_csv(stored, f"{out_root}/reports/{cutoff.isoformat()}")
     summary = E.score_summary(stored).first()
     log.info("scored %s: %s", cutoff, summary.asDict() if summary else {})
     return stored

@@ -59,7 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """A CSV report of a small result (predictions summary, evaluation table) as one file with a header."""
+    """A CSV report of a result with a bounded row count (threshold sweep, gains table, importances, label
+    counts) as one file with a header.  Results that grow with the data go through :func:`write_csv`."""
     write_csv(df.coalesce(1), path)
 
 
