@@ -37,13 +37,15 @@ def combine_features(base: DataFrame, tables: Sequence[tuple[DataFrame, Sequence
     Key columns of a table are resolved by name (see :func:`resolve_key`) and renamed to the base's names.
     """
     out = base
+    order = list(base.columns)
     for table, keys in tables:
         mapping = {resolve_key(table.columns, k, aliases): k for k in keys}
         renamed = table.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in table.columns])
         taken = set(out.columns)
         new_cols = [c for c in renamed.columns if c not in keys and c not in taken]
         out = out.join(renamed.select(*keys, *new_cols), list(keys), "left")
-    return out
+        order += new_cols
+    return out.select(*[F.col(f"`{c}`") for c in order])
 
 
 def merge_parts(parts: Sequence[DataFrame], keys: Sequence[str], how: str = "left"
