@@ -181,3 +181,17 @@ def test_asof_join_matches_brute_force(spark, min_lag, max_lag):
             t, v = max(cands)
             want[(user, cut)] = (v, (cut - t.date()).days, f"doc-{v}")
     assert got == want
+
+
+def test_long_form_bands_equal_conditional_bands(spark):
+    from rollcast.functions.bands import B10
+
+    rows = [("u", day(40), lag, float(lag % 7), lag % 3) for lag in range(1, 31) for _ in range(lag % 3)]
+    j = spark.createDataFrame(rows, "user_id string, cutoff_date date, lag int, x double, k int")
+    measures = [A.Measure("x_sum", "x", "sum", 0.0), A.Measure("x_max", "x", "max", None),
+                A.Measure("n", None, "count"), A.Measure("kinds", "k", "count_distinct")]
+    wide = A.band_aggregate(j, ["user_id", "cutoff_date"], measures, B10).first().asDict()
+    long = A.band_aggregate_long(j, ["user_id", "cutoff_date"], measures, B10).first().asDict()
+    assert set(wide) == set(long)
+    for c in wide:
+        assert wide[c] == long[c], c
