@@ -349,7 +349,8 @@ def activity_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     fields = {"category": "string", "label": "string", "mode_of_transaction": "string", "debit_amount": "double",
               "credit_amount": "double", "available_balance": "double", "available_limit": "double",
-              "total_due_amount": "double", "due_amount": "double"}
+              "total_due_amount": "double", "due_amount": "double", "overdue_amount": "double",
+              "emi_amount": "double", "min_balance": "double", "bill_overdue": "string", "late_fee": "double"}
     sms = N.extract_json(src.sms_facts, "fact", fields).filter(F.col("category").isin("bank_account", "credit_card"))
     sms = sms.withColumn("day", F.to_date("date"))
     bank = F.col("category") == "bank_account"
@@ -373,10 +374,20 @@ def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         *[F.sum(F.when(ch == c, F.coalesce(deb, cre))).alias(f"{c}_amount") for c in
           ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
+        F.count_if(card & (F.col("label") == "statement")).alias("card_statements"),
+        F.count_if(F.lower(F.col("bill_overdue")).isin("true", "1", "yes")).alias("bill_overdue_sms"),
+        F.sum("overdue_amount").alias("overdue_sum"),
+        F.sum("emi_amount").alias("emi_sum"),
+        F.sum("late_fee").alias("late_fee_sum"),
+        F.min(F.when(bank, F.col("min_balance"))).alias("min_balance_min"),
+        F.count_distinct("sender_group").alias("senders"),
     )
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
     measures = [A.Measure(c, c, "sum", 0) for c in ("bank_sms", "card_sms", "debits", "credits", "debits_gt_1",
-                                                   "credits_gt_1")]
+                                                   "credits_gt_1", "card_statements", "bill_overdue_sms")]
+    measures += [A.Measure(c, c, "sum", 0.0) for c in ("overdue_sum", "emi_sum", "late_fee_sum")]
+    measures += [A.Measure("min_balance_min", "min_balance_min", "min", None),
+                 A.Measure("max_daily_senders", "senders", "max", None)]
     measures += [A.Measure(c, c, "sum", 0.0) for c in ("debit_sum", "credit_sum", "card_spend_sum")]
     measures += [A.Measure(c, c, "max", None) for c in ("debit_max", "credit_max", "balance_max", "limit_max",
                                                        "card_due_max")]
