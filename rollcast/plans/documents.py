@@ -278,14 +278,21 @@ def delinquency_count_segments(hist: DataFrame) -> DataFrame:
     cells = [f"{s}|{30 * k}" for s in COUNT_GRID_SEGMENTS for k in range(1, 25)]
     wide = cum.groupBy("report_id").pivot("cell", cells).agg(*[F.first(f"over_{t}").alias(f"o{t}")
                                                                for t in DPD_THRESHOLDS])
-    cols = [F.col(f"`{s}|{30 * k}_o{t}`").cast("bigint").alias(f"dpd_over_{t}_{s}_last_{30 * k}_days")
-            for s in COUNT_GRID_SEGMENTS for t in DPD_THRESHOLDS for k in range(1, 25)]
-    out = wide.select("report_id", *cols)
-    # Each cumulative horizon over the 30-day one, -1 when the 30-day count is 0.
-    ratios = [divide(f"dpd_over_{t}_{s}_last_{30 * k}_days", f"dpd_over_{t}_{s}_last_30_days", "sentinel")
-              .alias(f"dpd_over_{t}_{s}_ratio_{30 * k}_to_30")
-              for s in COUNT_GRID_SEGMENTS for t in DPD_THRESHOLDS for k in range(2, 25)]
-    return out.select("*", *ratios)
+    counts = [f"CAST(`{s}|{30 * k}_o{t}` AS BIGINT) AS dpd_over_{t}_{s}_last_{30 * k}_days"
+              for s in COUNT_GRID_SEGMENTS for t in DPD_THRESHOLDS for k in range(1, 25)]
+    out = wide.selectExpr("report_id", *counts)
+    # Each cumulative horizon over the 30-day one, -1 when the 30-day count is 0 (the sentinel policy).
+    # Over a thousand generated columns are written as SQL expressions: one call builds the projection.
+    ratios = []
+    for s in COUNT_GRID_SEGMENTS:
+        for t in DPD_THRESHOLDS:
+            base = f"dpd_over_{t}_{s}_last_30_days"
+            for k in range(2, 25):
+                num = f"dpd_over_{t}_{s}_last_{30 * k}_days"
+                ratios.append(f"CASE WHEN {base} = 0 THEN CASE WHEN {num} IS NOT NULL THEN -1.0 END "
+                              f"ELSE try_divide(CAST({num} AS DOUBLE), CAST({base} AS DOUBLE)) END "
+                              f"AS dpd_over_{t}_{s}_ratio_{30 * k}_to_30")
+    return out.selectExpr("*", *ratios)
 
 
 OPEN_HORIZONS = (60, 120, 180, 360, 720)
