@@ -380,8 +380,12 @@ def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.sum("emi_amount").alias("emi_sum"),
         F.sum("late_fee").alias("late_fee_sum"),
         F.min(F.when(bank, F.col("min_balance"))).alias("min_balance_min"),
-        F.count_distinct("sender_group").alias("senders"),
     )
+    # Distinct senders per day in a pass of their own: a distinct count inside the wide aggregate above
+    # would make Spark expand every row once per distinct group.
+    senders = sms.select("user_id", "day", "sender_group").distinct().groupBy("user_id", "day").agg(
+        F.count(F.lit(1)).alias("senders"))
+    daily = daily.join(senders, ["user_id", "day"], "left")
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
     measures = [A.Measure(c, c, "sum", 0) for c in ("bank_sms", "card_sms", "debits", "credits", "debits_gt_1",
                                                    "credits_gt_1", "card_statements", "bill_overdue_sms")]
@@ -444,12 +448,23 @@ def loan_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     wide = A.band_aggregate_long(grid, list(USER_KEYS), measures, B10_LOAN)
     senders = sms.select("user_id", F.col("sms_day").alias("day"), "sender_group", "label").distinct()
     sj = J.lookback_join(spine, senders, "user_id", "day", 30)
-    sender_measures = [A.Measure("senders", "sender_group", "count_distinct")]
-    sender_measures += [A.Measure(f"{x}_senders", F.when(F.col("label") == x, F.col("sender_group")),
-                                  "count_distinct") for x in LOAN_LABELS]
-    dist = A.band_aggregate_long(sj, list(USER_KEYS), sender_measures, B10_LOAN)
+    # Distinct senders per band: deduplicate (band, label, sender) and (band, sender) first, then count, so
+    # no distinct aggregate is planned.
+    idx = F.filter(F.array(*[F.when(b.contains("lag"), F.lit(i)) for i, b in enumerate(B10_LOAN)]),
+                   lambda x: x.isNotNull())
+    banded = sj.select(*USER_KEYS, "label", "sender_group", F.explode(idx).alias("__band"))
+    by_label = banded.distinct().groupBy(*USER_KEYS, "__band").agg(
+        *[F.count_if(F.col("label") == x).alias(f"{x}_senders") for x in LOAN_LABELS])
+    overall = banded.select(*USER_KEYS, "__band", "sender_group").distinct().groupBy(*USER_KEYS, "__band").agg(
+        F.count(F.lit(1)).alias("senders"))
+    per_band = overall.join(by_label, [*USER_KEYS, "__band"], "left")
+    sender_cols = ["senders"] + [f"{x}_senders" for x in LOAN_LABELS]
+    dist = per_band.groupBy(*USER_KEYS).pivot("__band", list(range(len(B10_LOAN)))).agg(
+        *[F.first(c).alias(c) for c in sender_cols])
+    dist = dist.select(*USER_KEYS, *[F.col(f"{i}_{c}").alias(f"{c}{b.suffix}") for c in sender_cols
+                                     for i, b in enumerate(B10_LOAN)])
     out = wide.join(dist, list(USER_KEYS), "left").fillna(
-        0, subset=[f"{m.name}{b.suffix}" for m in sender_measures for b in B10_LOAN])
+        0, subset=[f"{c}{b.suffix}" for c in sender_cols for b in B10_LOAN])
     day_bands, week_bands = B10_LOAN[:6], B10_LOAN[6:]
     for m in ("loan_sms", "reminder_sms", "repayment_sms", "disburse_sms", "approved_sms", "rejected_sms",
               "enquiry_sms", "applied_sms", "senders"):
@@ -528,7 +543,6 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.sum(F.when(lab == "nach_bounce", F.col("f_bounce_amount"))).alias("nach_bounce_amount"),
         F.count_if(F.col("available_balance") < F.col("f_min_balance")).alias("below_min_balance_sms"),
         F.count_if(deb > 1).alias("debits_gt_1"), F.count_if(cre > 1).alias("credits_gt_1"),
-        F.count_distinct("sender_group").alias("senders"),
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.sum(F.when(ch == c, deb)).alias(f"{c}_debit_amount") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.sum(F.when(ch == c, cre)).alias(f"{c}_credit_amount") for c in ("upi", "atm", "transfer", "cheque",
@@ -536,6 +550,11 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         *A.amount_bucket_counts(deb, events.AMOUNT_EDGES, "debit"),
         *A.amount_bucket_counts(cre, events.AMOUNT_EDGES, "credit"),
     )
+    # Distinct senders per device-day in a pass of their own (see the transactional family); every
+    # device-day with SMS has senders, so the null-safe inner join keeps every day.
+    senders = sms.select("user_id", "device_id", F.col("sms_day").alias("day"), "sender_group").distinct().groupBy(
+        "user_id", "device_id", "day").agg(F.count(F.lit(1)).alias("senders"))
+    daily = J.null_safe_join(daily, senders, ["user_id", "device_id", "day"])
     # A spine row keeps the days of its dominant device only; a NULL device matches a NULL device.
     pairs = J.lookback_days(dom, 30, 1, "cutoff_date", "day", "lag")
     joined = J.null_safe_join(pairs, daily, ["user_id", "device_id", "day"])
