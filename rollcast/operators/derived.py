@@ -26,19 +26,28 @@ def band_ratios(df: DataFrame, measure: str, base: Band, others: Sequence[Band],
     return df.withColumns(cols)
 
 
+def cross_ratio_columns(num: str, den: str, bands: Sequence[Band], policy: str, name: str) -> dict[str, Column]:
+    """Expressions of :func:`cross_ratios`, to be added together with others in one projection."""
+    return {f"{name}{b.suffix}": divide(f"{num}{b.suffix}", f"{den}{b.suffix}", policy) for b in bands}
+
+
 def cross_ratios(df: DataFrame, num: str, den: str, bands: Sequence[Band], policy: str, name: str) -> DataFrame:
     """Two measures in the same band: ``<name><suffix> = num / den`` under ``policy``."""
-    return df.withColumns({f"{name}{b.suffix}": divide(f"{num}{b.suffix}", f"{den}{b.suffix}", policy)
-                           for b in bands})
+    return df.withColumns(cross_ratio_columns(num, den, bands, policy, name))
 
 
-def band_means(df: DataFrame, total: str, count: str, bands: Sequence[Band], name: str = "") -> DataFrame:
-    """Mean per event (total / count, 0 unless count > 0) and per day (total / days in the band)."""
+def band_mean_columns(total: str, count: str, bands: Sequence[Band], name: str = "") -> dict[str, Column]:
+    """Expressions of :func:`band_means`."""
     cols = {}
     for b in bands:
         cols[f"per_entry{name}{b.suffix}"] = divide(f"{total}{b.suffix}", f"{count}{b.suffix}", "positive")
         cols[f"per_day{name}{b.suffix}"] = F.col(f"{total}{b.suffix}") / F.lit(float(b.days))
-    return df.withColumns(cols)
+    return cols
+
+
+def band_means(df: DataFrame, total: str, count: str, bands: Sequence[Band], name: str = "") -> DataFrame:
+    """Mean per event (total / count, 0 unless count > 0) and per day (total / days in the band)."""
+    return df.withColumns(band_mean_columns(total, count, bands, name))
 
 
 def latest_vs_old(df: DataFrame, prefix: str = "max_dpd") -> DataFrame:

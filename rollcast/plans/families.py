@@ -588,30 +588,32 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     out = spine.join(wide, list(USER_KEYS), "left").join(hist, list(USER_KEYS), "left").join(
         inc, list(USER_KEYS), "left")
     w1, w2 = "_last_1_week", "_last_2_week"
-    out = D.cross_ratios(out, "debit_sum", "credit_sum", B10, "zero", "debit_credit_ratio")
-    out = D.cross_ratios(out, "debit_sum", "debits", B10, "null", "avg_debit")
-    out = D.cross_ratios(out, "credit_sum", "credits", B10, "null", "avg_credit")
-    out = D.cross_ratios(out, "upi_debit_amount", "debit_sum", B10, "null", "upi_debit_share")
-    small = {f"small_debit_share{b.suffix}": divide(F.col(f"debit_b1{b.suffix}") + F.col(f"debit_b2{b.suffix}"),
-                                                    f"debits{b.suffix}", "null") for b in B10}
-    out = out.withColumns(small)
-    out = D.cross_ratios(out, "card_due_max", "card_limit_max", B10, "null", "card_utilisation")
+    # Every derived column is added in one projection: each separate step would analyse the wide plan again.
+    derived = {}
+    derived.update(D.cross_ratio_columns("debit_sum", "credit_sum", B10, "zero", "debit_credit_ratio"))
+    derived.update(D.cross_ratio_columns("debit_sum", "debits", B10, "null", "avg_debit"))
+    derived.update(D.cross_ratio_columns("credit_sum", "credits", B10, "null", "avg_credit"))
+    derived.update(D.cross_ratio_columns("upi_debit_amount", "debit_sum", B10, "null", "upi_debit_share"))
+    derived.update({f"small_debit_share{b.suffix}": divide(F.col(f"debit_b1{b.suffix}") + F.col(f"debit_b2{b.suffix}"),
+                                                           f"debits{b.suffix}", "null") for b in B10})
+    derived.update(D.cross_ratio_columns("card_due_max", "card_limit_max", B10, "null", "card_utilisation"))
     for total, count in (("debit_sum", "debits"), ("credit_sum", "credits")):
-        out = D.band_means(out, total, count, B10, name=f"_{total}")
+        derived.update(D.band_mean_columns(total, count, B10, name=f"_{total}"))
     weeks = B10[6:]
     for m in ("debit_sum", "credit_sum", "debits", "credits", "cheque_bounces", "nach_bounces", "overdue_sms",
               "card_spend", "balance_avg", "upi_count"):
         w = [F.col(f"{m}{b.suffix}") for b in weeks]
-        out = out.withColumns({
+        derived.update({
             f"{m}_latest_vs_old": divide(w[0] + w[1], w[2] + w[3], "null"),
             f"{m}_peak_vs_trough": divide(F.greatest(w[0], w[1]), F.least(w[2], w[3]), "null"),
             f"{m}_w1_vs_w3": divide(w[0], w[2], "null"),
         })
-    out = out.withColumns({
+    derived.update({
         "debit_trend": divide(F.col(f"debit_sum{w1}") + F.col(f"debit_sum{w2}"),
                               F.col("debit_sum_last_3_week") + F.col("debit_sum_last_4_week"), "null"),
         "balance_trend": divide(F.col(f"balance_avg{w1}"), F.col("balance_avg_last_3_week"), "null"),
     })
+    out = out.withColumns(derived)
     return D.risk_flags(out, {
         "recent_bounce_flag": _bounces(w1) > 0,
         "rising_bounce_flag": _bounces(w1) > _bounces(w2),
