@@ -200,7 +200,6 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.max((ctype == "human").cast("int")).alias("human"),
         F.count_distinct("rule_id").alias("rules"),
         F.max("actual_dpd").alias("dpd"),
-        F.sum("due_amount").alias("due"),
         F.max((F.col("risk") == "H").cast("int")).alias("risk_h"),
         F.max((F.col("risk") == "M").cast("int")).alias("risk_m"),
         F.max((F.col("risk") == "L").cast("int")).alias("risk_l"),
@@ -212,6 +211,9 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.sum("cohort_size").alias("cohort_size"),
         F.max((F.col("actual_dpd") > 6).cast("int")).alias("dpd_gt_6"),
     )
+    # Dues are summed over loan-days, before the rule join repeats a loan-day once per matching rule.
+    dues = days.groupBy("user_id", F.col("collect_date").alias("day")).agg(F.sum("due_amount").alias("due"))
+    per_day = per_day.join(dues, ["user_id", "day"], "left")
     joined = J.lookback_join(spine, per_day, "user_id", "day", 30)
     measures = [
         A.Measure("eligible_days", F.when(F.col("eligible") == 1, 1), "count"),
