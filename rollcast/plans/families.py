@@ -295,7 +295,9 @@ def activity_counters(src: Sources, spine: DataFrame) -> DataFrame:
         *[F.count_if((F.col("name") == e) & (prop[k] == v)).alias(f"num_{n}") for n, e, k, v in PROPERTY_COUNTERS],
         F.sum(F.when(F.col("name") == "reminder_sent",
                      json_str("event_properties", "$.count").try_cast("int"))).alias("num_reminder_messages"))
-    camp = events.campaign_events_of_users(src).withColumn("day", local_date("event_time")).groupBy(
+    # Repeated event rows count once (a phone shared by two users still reaches both).
+    camp = events.campaign_events_of_users(src).dropDuplicates(["event_id", "user_id"])
+    camp = camp.withColumn("day", local_date("event_time")).groupBy(
         "user_id", "day").agg(*[F.count_if(F.col("event_name") == c).alias(f"num_{c}") for c in CAMPAIGN_COUNTERS])
     daily = daily.join(camp, ["user_id", "day"], "full")
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
@@ -659,7 +661,8 @@ def inapp_features_frame(src: Sources, spine: DataFrame, audience_only: bool = T
         F.count(F.lit(1)).alias("events"),
     )
     # Campaign events carry a phone and no user; they reach users through the normalised phone.
-    camp = events.campaign_events_of_users(src).join(matched, "event_id", "left")
+    # Repeated event rows count once (a phone shared by two users still reaches both).
+    camp = events.campaign_events_of_users(src).dropDuplicates(["event_id", "user_id"]).join(matched, "event_id", "left")
     camp = camp.withColumn("day", local_date("event_time")).groupBy("user_id", "day").agg(
         F.count_if(F.col("event_name") == "campaign_delivered").alias("campaigns_delivered"),
         F.count_if(F.col("event_name") == "campaign_read").alias("campaigns_read"),
