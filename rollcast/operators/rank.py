@@ -14,21 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
+from rollcast.session import checkpoint_root
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    """Reliable checkpoints go to the shared folder the session names in ``spark.checkpoint.dir``."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        sc.setCheckpointDir(folder)
+_LOW_BITS = (1 << 33) - 1
 
 
 def _tagged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    _ensure_checkpoint_dir(df)
+    checkpoint_root(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("__part", F.shiftright(F.col("__mid"), 33))
     return tagged.checkpoint(eager=True)

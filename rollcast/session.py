@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +36,18 @@ def build_session(master: str | None = None, app_name: str = "rollcast", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Materialised outputs (tables, reports, bundles) of the registered jobs live below it, so every executor
-    and a restarted driver can see them.  It is an error to run such a job without it.
+    Materialised outputs (tables, reports, bundles) of the jobs live below it, so every executor and a restarted driver
+    can see them.  Only a local master, where all tasks share one machine, gets a folder of its own when none is set;
+    on a cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="rollcast-run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
