@@ -48,10 +48,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score")
 
 
-def toxicity_grammar(docs: DataFrame, labels: DataFrame) -> toxicity.Grammar:
-    """The clause grammar learned from labelled documents in four of five folds."""
-    labels = labels.where(fold(5) != 0).select("doc_id", "toxic").where("toxic IS NOT NULL").dropDuplicates(["doc_id"])
-    return toxicity.fit_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_grammar(docs: DataFrame, labels: DataFrame, training_docs: int = toxicity.TRAINING_DOCS
+                     ) -> toxicity.Grammar:
+    """The clause grammar learned from labelled documents in four of five folds.
+
+    The labels are sampled first (``training_docs`` of them, by a hash of the id), so that they can be broadcast and the
+    texts of all other documents stay where they are.
+    """
+    labels = labels.where(fold(5) != 0).where("toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    share = min(1.0, training_docs / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1e6)
+    return toxicity.fit_grammar(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), training_docs)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
