@@ -26,6 +26,8 @@ BANDS = 2 * FUNCTIONS // BAND_VALUES
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 1 << 20
 COLUMNS_AT_ONCE = 1 << 13
+#: Up to so many ids (about 50 MB) select the texts to compare by broadcast; more do so by a shuffled join.
+BROADCAST_IDS = 2_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,15 +77,12 @@ def _sets(size: int):
     return run
 
 
-def _bands(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for each band of each document."""
-    _, data = batch.column("bands").buffers()[1:]
-    values = np.frombuffer(data, np.int64)[:len(batch) * BANDS]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)),
-         pa.array(np.repeat(batch.column("n_shingles").to_numpy(), BANDS)),
-         pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(batch))), pa.array(values)],
-        ["doc_id", "n_shingles", "band", "bucket"])
+def _buckets(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each band of each document; the bucket's hash covers the band's number."""
+    values = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64).reshape(-1, BANDS)
+    values = mix(values + np.arange(BANDS, dtype=np.uint64)).view(np.int64).ravel()
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)), pa.array(values)],
+                                      ["doc_id", "bucket"])
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -128,25 +127,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         texts, _sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands binary"), "sketches")
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = known.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
-    firsts = known.join(classes, ["set_a", "set_b"])
-    copies = firsts.where("doc_id != class_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    firsts = firsts.where("doc_id = class_id").select("doc_id", "n_shingles", "bands")
+    firsts = known.join(classes, ["set_a", "set_b"]).where("doc_id = class_id")
+    sizes = firsts.select("doc_id", "n_shingles")
 
-    banded = stored(map_batches(firsts, _bands, "doc_id long, n_shingles long, band int, bucket long"), "bands")
-    buckets = banded.groupBy("band", "bucket").agg(
-        F.count("*").alias("docs"), F.sum("n_shingles").alias("total"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")).where("docs > 1")
+    banded = stored(map_batches(firsts.select("doc_id", "bands"), _buckets, "doc_id long, bucket long"), "bands")
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = stored(banded.join(shared, "bucket").join(sizes, "doc_id"), "members")
     # Bands often gather the very same documents; one such bucket stands for all.
-    buckets = buckets.groupBy("members", "docs", "total").agg(F.min(F.struct("band", "bucket")).alias("at"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("total"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"))
+    buckets = buckets.groupBy("members", "docs", "total").agg(F.min("bucket").alias("bucket"))
     blocks = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    buckets = buckets.select("at.band", "at.bucket", blocks.alias("blocks"))
-    members = stored(banded.join(buckets, ["band", "bucket"]).select("doc_id", "band", "bucket", "blocks"), "members")
+    members = members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
 
-    wanted = members.select("doc_id").distinct()
+    wanted = stored(members.select("doc_id").distinct(), "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = map_batches(texts.join(wanted, "doc_id", "left_semi"), _sets(shingle_words), "doc_id long, shingles binary")
     own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int")
     placed = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    placed = placed.select("doc_id", "band", "bucket", F.least("own", "other").alias("low"),
+    placed = placed.select("doc_id", "bucket", F.least("own", "other").alias("low"),
                            F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -158,13 +159,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         linked = group != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[group[linked]]})
 
-    near = (placed.join(sets, "doc_id").groupBy("band", "bucket", "low", "high")
+    near = (placed.join(sets, "doc_id").groupBy("bucket", "low", "high")
             .applyInArrow(compare, "a long, b long"))
-    found = connected_components(copies.union(near))
-    component = F.when(F.col("n_shingles") >= 0, F.coalesce("component", "doc_id"))
-    out = sketches.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    found = connected_components(near).withColumnRenamed("id", "class_id")
+    named = sketches.withColumns({"named": F.col("n_shingles") > 0}).join(
+        classes.withColumn("named", F.lit(True)), ["named", "set_a", "set_b"], "left").join(found, "class_id", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "class_id", "doc_id"))
+    return named.select("doc_id", "n_shingles", component.alias("component_id"),
+                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
