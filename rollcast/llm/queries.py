@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcast.llm import byte_bpe, decontaminate, language_id, near_duplicates, toxicity
+from rollcast.llm import (
+    byte_bpe, decontaminate, html_text, language_id, near_duplicates, token_counts, token_files, toxicity)
+from rollcast.session import work_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -73,3 +75,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of every document under links at similarity 0.8 on four-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words and unigram tokens of every document."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written as token-id files and read back through the files' index."""
+    path = work_path(spark, "llm", "token_files")
+    token_files.write_token_files(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.document_checksums(spark, path)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_main_text(table(spark, folder, "pages"))
