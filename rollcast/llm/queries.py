@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcast.llm import (
-    byte_bpe, decontaminate, html_text, language_id, near_duplicates, token_counts, token_files, toxicity)
+    byte_bpe, decontaminate, html_text, katz, language_id, near_duplicates, token_counts, token_files, toxicity)
 from rollcast.session import work_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -92,3 +92,8 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_main_text(table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Katz backoff and unigram scores of every document, by counts of six of seven folds."""
+    return katz.held_out_scores(table(spark, folder, "documents"), fold(7) == 2)

@@ -11,8 +11,10 @@ to free slots.
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from rollcast.operators.rank import running_totals
 SHARD_IDS = 1 << 21
 BUCKET_KEYS = 3
 NO_ID = -(1 << 63)
+HELD_WORDS = 300_000
+ENCODED_AT_ONCE = 4096
 
 SHARDS = ("first_id long, first_copy long, last_id long, n_docs int, n_ids long, id_bytes int, doc_ids binary, "
           "displacements binary, fingerprints binary, begins binary, ends binary, payload binary")
@@ -82,32 +86,27 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Token ids of whole texts by way of their distinct words.
 
-    Neither the tokenizer's normaliser nor its split pattern looks past ASCII white space, which it drops, so a text's
-    ids are those of its words; a batch encodes each distinct word once.
+    Neither the tokenizer's normaliser (which lower-cases) nor its split pattern looks past ASCII white space, which it
+    drops, so a text's ids are those of its words.  A Python worker remembers the ids of up to twice ``HELD_WORDS`` recent
+    words, over all of its tasks.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
-        self.vocabulary, self.end_id, self.tokenizer = vocabulary, end_id, None
-
-    def __getstate__(self):
-        return {**self.__dict__, "tokenizer": None}
+        self.vocabulary, self.end_id = vocabulary, end_id
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, with the end id, and all ids in order."""
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.vocabulary)
-            self.tokenizer.encode_special_tokens = True
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = pc.dictionary_encode(words.flatten())
-        found = [e.ids for e in self.tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
+        found = _word_ids(self.vocabulary)(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.uint32)
         # The end of a text is one more word, whose only id is the end id.
         begins = np.append(np.cumsum(sizes) - sizes, len(flat))
-        sizes, flat = np.append(sizes, 1), np.append(flat, self.end_id)
+        sizes, flat = np.append(sizes, 1), np.append(flat, np.uint32(self.end_id))
         ends = np.cumsum(per_text)
-        word = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(found))
+        word = np.insert(coded.indices.to_numpy(), ends, len(found))
         lengths = sizes[word]
         stops = np.cumsum(lengths)
         ids = flat[np.repeat(begins[word] - (stops - lengths), lengths) + np.arange(int(lengths.sum()))]
@@ -115,6 +114,32 @@ class WordEncoder:
         return np.diff(np.concatenate([[0], stops[last]])), ids
 
 
+@lru_cache(maxsize=1)
+def _word_ids(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
+    """Encoder of single words to their ids as bytes, with its memory of recent words."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    recent: list[dict[str, bytes]] = [{}, {}]
+
+    def encode(words: list[str]) -> list[bytes]:
+        new, old = recent
+        out = [new.get(w) or old.get(w) for w in words]
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        for low in range(0, len(missing), ENCODED_AT_ONCE):
+            part = missing[low:low + ENCODED_AT_ONCE]
+            for i, coded in zip(part, tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
+                out[i] = np.array(coded.ids, np.uint32).tobytes()
+        for word, ids in zip(words, out):
+            if len(new) >= HELD_WORDS:
+                recent[:] = new, old = {}, new
+            if len(word) <= 64:
+                new[word] = ids
+        return out
+
+    return encode
+
+
 def _shard(ids: np.ndarray, copies: np.ndarray, counts: np.ndarray, payload: np.ndarray) -> dict:
     keys = key_hashes(ids, copies)
     displacements = build_hash(keys)
