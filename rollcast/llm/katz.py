@@ -25,20 +25,26 @@ from pyspark.sql import functions as F
 from rollcast.llm.tables import stored
 from rollcast.llm.text import id_text, map_batches, mix, slices, word_hashes
 
-VOCABULARY = 1 << 20
-FREQUENT_PAIRS = 1 << 20
-BUCKET_TOKENS = 1 << 21
+VOCABULARY = 1 << 19
+FREQUENT_PAIRS = 1 << 19
+BUCKET_TOKENS = 1 << 19
 DISCOUNTED = 5
 END = np.uint64(0)
 
 
+_CODEC = pa.Codec("zstd")
+
+
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers as byte planes, which compress well when the values are sorted or small."""
-    return np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit integers as compressed byte planes; sorted or small values take few bytes."""
+    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + _CODEC.compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(_CODEC.decompress(data[8:], 8 * size, asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -260,15 +266,15 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
                  "n_known": add(~rare & (weights > 1)).tobytes(),
                  "base": (add(slice(None), np.log10(weights)) - numbers * np.log10(model.total + model.types + 1)).tobytes(),
                  "score": (add(found, known) - add(rare) * np.log10(model.rare_weight)).tobytes()},
-                {"batch": key, "bucket": -2, "codes": pack(tokens[rare]), "docs": doc[rare].astype(np.int32).tobytes()}]
+                {"batch": key, "bucket": -2, "codes": pack(tokens[rare]), "docs": pack(doc[rare])}]
         codes, doc = codes[~found], doc[~found]
-        rows += [{"batch": key, "bucket": b, "codes": pack(codes[part]), "docs": doc[part].astype(np.int32).tobytes()}
+        rows += [{"batch": key, "bucket": b, "codes": pack(codes[part]), "docs": pack(doc[part])}
                  for b, part in _by_bucket(model, codes)]
         return pa.RecordBatch.from_pylist(rows, _HOME_SCHEMA)
 
     def rare_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         codes = [unpack(c) for c in batch.column("codes").to_pylist()]
-        docs = [np.frombuffer(d, np.int32) for d in batch.column("docs").to_pylist()]
+        docs = [unpack(d) for d in batch.column("docs").to_pylist()]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(batch.column("batch").to_numpy(), [len(c) for c in codes])),
              pa.array(np.concatenate(docs)), pa.array(np.concatenate(codes))], ["batch", "doc", "word"])
@@ -278,7 +284,7 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
         codes, counts = (np.concatenate([np.zeros(0, np.int64), *map(unpack, held.column(n).to_pylist())])
                          for n in ("codes", "counts"))
         for row in asked.to_pylist():
-            wanted, doc = unpack(row["codes"]), np.frombuffer(row["docs"], np.int32)
+            wanted, doc = unpack(row["codes"]), unpack(row["docs"])
             at = np.searchsorted(codes, wanted)
             found = at < len(codes)
             found[found] = codes[at[found]] == wanted[found]
@@ -308,7 +314,7 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
     sums = split.where("bucket >= 0").select("bucket", "batch", "codes", "docs").groupBy("bucket").cogroup(
         pairs.groupBy("bucket")).applyInArrow(by_pair, "batch long, score binary")
     rare = map_batches(split.where("bucket = -2").select("batch", "codes", "docs"), rare_words,
-                       "batch long, doc int, word long")
+                       "batch long, doc long, word long")
     rare = rare.join(words, "word").groupBy("batch", "doc").agg(
         F.sum(F.log10(F.col("count") + 1)).alias("weight"), F.count("*").alias("known"))
     home = split.where("bucket = -1").select("batch", "score", "doc_ids", "n_tokens", "n_known", "base")

@@ -29,7 +29,7 @@ from rollcast.operators.rank import running_totals
 SHARD_IDS = 1 << 21
 BUCKET_KEYS = 3
 NO_ID = -(1 << 63)
-HELD_WORDS = 300_000
+HELD_WORDS = 500_000
 ENCODED_AT_ONCE = 4096
 
 SHARDS = ("first_id long, first_copy long, last_id long, n_docs int, n_ids long, id_bytes int, doc_ids binary, "
@@ -96,7 +96,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, with the end id, and all ids in order."""
-        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        # A full stop or comma that ends a word is a pre-token of its own; apart from it, more words are alike.
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([.,])([ \n]|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = pc.dictionary_encode(words.flatten())
         found = _word_ids(self.vocabulary)(coded.dictionary.to_pylist())
