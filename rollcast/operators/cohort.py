@@ -45,7 +45,8 @@ def active_loan_days(loan_daily: DataFrame, start=None, end=None) -> DataFrame:
 def modes_used(split_json: str | Column = "repayments_transactions_split") -> Column:
     """Number of top-level keys of the repayment-mode split; 0 when NULL, unparsable or not an object."""
     c = F.col(split_json) if isinstance(split_json, str) else split_json
-    return F.coalesce(F.size(F.json_object_keys(c)), F.lit(0)).cast("int")
+    keys = F.json_object_keys(c)
+    return F.when(keys.isNotNull(), F.size(keys)).otherwise(0).cast("int")
 
 
 def repayment_candidates(repayments: DataFrame) -> DataFrame:

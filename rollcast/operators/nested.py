@@ -52,7 +52,7 @@ def flatten_statement(statements: DataFrame, doc: str = "data") -> DataFrame:
         F.col("t.currentBalance").try_cast("double").alias("current_balance"),
         F.col("t.mode").alias("mode"),
         F.col("t.type").alias("txn_type"),
-        ts.cast("timestamp_ntz").alias("txn_time"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")).alias("txn_time"),
     )
 
 

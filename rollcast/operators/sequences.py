@@ -85,10 +85,10 @@ def interval_log_stats(df: DataFrame, log: str) -> DataFrame:
         F.try_to_date(x.getField("END_DATE"), "yyyy-MM-dd").alias("e"),
     ))
     kept = F.array_sort(F.filter(dated, lambda x: x.getField("s").isNotNull() & x.getField("e").isNotNull()))
-    n = F.coalesce(F.size(kept), F.lit(0))
+    n = F.when(kept.isNotNull(), F.size(kept)).otherwise(0)
     total = F.aggregate(kept, F.lit(0).cast("bigint"),
                         lambda acc, x: acc + F.datediff(x.getField("e"), x.getField("s")))
-    pairs = F.arrays_zip(F.slice(kept, 2, 1_000_000).alias("cur"), F.slice(kept, 1, 1_000_000).alias("prev"))
+    pairs = F.arrays_zip(F.slice(kept, F.lit(2), n).alias("cur"), kept.alias("prev"))
     gaps = F.aggregate(
         F.filter(pairs, lambda p: p.getField("cur").isNotNull()), F.lit(0).cast("bigint"),
         lambda acc, p: acc + F.greatest(

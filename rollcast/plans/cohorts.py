@@ -6,6 +6,7 @@ folder per source table.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cohort as C
 from ..operators.aggregates import grain_report as _grain_report
-from ..session import work_database, work_path
+from ..session import source_path, work_database
 from ..sources import io
 from ..sources.tables import Sources
 
@@ -49,11 +50,9 @@ def scoring_cohort(spark: SparkSession, source_dir: str, run_date: str = "2024-0
     """
     src = Sources(spark, source_dir)
     day = C.scoring_cohort(src.loan_daily, src.repayments, run_date, dpd)
-    history = history or work_path(spark, "cohort_history")
-    io.append_daily(day, history)
-    import datetime as dt
-
+    history = history or source_path(spark, "scoring_cohorts", source_dir)
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    io.append_daily(day, history, day=cutoff)
     sliced = io.day_slice(spark, history, cutoff, schema=day.schema).select(*day.columns)
     table = io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark))
     return spark.table(table)

@@ -410,8 +410,8 @@ def intensity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = J.lookback_join(user_spine(src), daily, "user_id", "event_date")
     agg = A.band_aggregate(joined, ["user_id", "cutoff_date"], [A.Measure("opens", "opens")], WEEKS)
     cols = [f"opens{b.suffix}" for b in WEEKS]
-    out = D.intensity_index(agg, cols, [b.days for b in WEEKS])
-    return out.select("user_id", "cutoff_date", "latest", "old", "ratio")
+    out = D.intensity_index(agg, cols, [b.days for b in WEEKS]).select("user_id", "cutoff_date", "latest", "old", "ratio")
+    return A.keep_all(user_spine(src), out, ["user_id", "cutoff_date"], zero=["latest", "old", "ratio"])
 
 
 def local_time_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ..functions.columns import json_str
 from ..operators import aggregates as A
 from ..operators import normalize as N
 from ..operators import sequences as S
+from ..session import source_path
 from ..sources import io
 from ..sources.tables import Sources
 
@@ -177,10 +178,8 @@ def incremental_build(spark: SparkSession, source_dir: str, output: str | None =
     Keys already present in ``output`` are skipped, so a stopped run resumes without repeating keys.
     Returns the whole table as stored.
     """
-    from ..session import work_path
-
     src = Sources(spark, source_dir)
-    output = output or work_path(spark, "mandate_summary")
+    output = output or source_path(spark, "mandate_summary", source_dir)
     spine = loan_spine(src)
     io.incremental_build(spark, spine, output, lambda part: created_summary(src, part),
                          ["loan_id", "cutoff_date"], "cutoff_date", stop_after=stop_after)

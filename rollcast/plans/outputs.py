@@ -17,7 +17,7 @@ from ..model import prepare as M
 from ..operators import cohort as C
 from ..operators import joins as J
 from ..operators.merge import combine_features as _combine
-from ..session import work_database, work_path
+from ..session import source_path, work_database, work_path
 from ..sources import io
 from ..sources.tables import Sources, scan_table as _scan
 from . import events
@@ -55,12 +55,11 @@ def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace cohort_base with the training cohort and cohort_base_scoring with the scoring cohort."""
     src = Sources(spark, source_dir)
     db = work_database(spark)
-    cols = ["user_id", "loan_id", "cutoff_date", "target_risk_bucket_3d"]
-    train = C.labelled_cohort(src.loan_daily, src.repayments).select(*cols)
-    score = C.scoring_cohort(src.loan_daily, src.repayments).select(*cols)
+    train = C.labelled_cohort(src.loan_daily, src.repayments)
+    score = C.scoring_cohort(src.loan_daily, src.repayments)
     name = io.replace_table(train, "cohort_base", database=db)
     io.replace_table(score, "cohort_base", scoring=True, database=db)
-    return spark.table(name)
+    return spark.table(name).select("user_id", "loan_id", "cutoff_date", "target_risk_bucket_3d")
 
 
 def write_table_modes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,13 +84,13 @@ def append_daily(spark: SparkSession, source_dir: str, run_dates=("2024-06-29",
     """Scoring cohorts of several run dates appended to a history partitioned by cutoff date; a re-run day
     replaces its partition.  The last run's day is exposed as the cohort_day_scoring table."""
     src = Sources(spark, source_dir)
-    history = work_path(spark, "cohort_history")
+    history = source_path(spark, "cohort_days", source_dir)
     cols = ["user_id", "loan_id", "cutoff_date", "actual_dpd", "target_risk_bucket_3d"]
     day = None
     for run_date in run_dates:
         day = C.scoring_cohort(src.loan_daily, src.repayments, run_date).select(*cols)
-        io.append_daily(day, history)
         cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+        io.append_daily(day, history, day=cutoff)
         sliced = io.day_slice(spark, history, cutoff, schema=day.schema).select(*cols)
         io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark))
     return spark.read.schema(day.schema).parquet(history).select(*cols) if io.path_exists(spark, history) \

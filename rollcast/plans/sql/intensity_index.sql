@@ -6,7 +6,7 @@ c AS (SELECT s.user_id, s.cutoff_date,
    count(CASE WHEN s.cutoff_date - ev.event_date BETWEEN 8 AND 14 THEN 1 END) / 7.0 AS r2,
    count(CASE WHEN s.cutoff_date - ev.event_date BETWEEN 15 AND 21 THEN 1 END) / 7.0 AS r3,
    count(CASE WHEN s.cutoff_date - ev.event_date BETWEEN 22 AND 30 THEN 1 END) / 9.0 AS r4
-   FROM spine s JOIN ev ON ev.user_id = s.user_id AND ev.event_name = 'app_open' AND ev.event_date BETWEEN s.cutoff_date - 30 AND s.cutoff_date - 1
+   FROM spine s LEFT JOIN ev ON ev.user_id = s.user_id AND ev.event_name = 'app_open' AND ev.event_date BETWEEN s.cutoff_date - 30 AND s.cutoff_date - 1
    GROUP BY s.user_id, s.cutoff_date),
 m AS (SELECT *, least(CASE WHEN r1 > 0 THEN r1 END, CASE WHEN r2 > 0 THEN r2 END, CASE WHEN r3 > 0 THEN r3 END, CASE WHEN r4 > 0 THEN r4 END) AS mn FROM c),
 i AS (SELECT user_id, cutoff_date, coalesce(r1 / mn, 0) + coalesce(r2 / mn, 0) AS latest, coalesce(r3 / mn, 0) + coalesce(r4 / mn, 0) AS old FROM m)

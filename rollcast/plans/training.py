@@ -23,7 +23,7 @@ from ..model import boosting as B
 from ..model import evaluation as E
 from ..model import prepare as M
 from ..operators import cohort as C
-from ..session import work_path
+from ..session import source_path, work_path
 from ..sources import io
 from ..sources.tables import Sources
 from . import cohorts, families
@@ -299,8 +299,8 @@ def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_t
     types = dict(rows.dtypes)
     numeric = [c for c in kept if types[c] != "string"]
     priors = prior_importance_frame(train, numeric, trees=prior_trees)
-    chosen = [r["feature"] for r in select_features_frame(priors, train, top_n).collect()]
-    chosen += [c for c in kept if types[c] == "string" and c in M.CATEGORICALS]
+    categorical = [c for c in kept if types[c] == "string" and c in M.CATEGORICALS]
+    chosen = [r["feature"] for r in select_features_frame(priors, train, top_n - len(categorical)).collect()] + categorical
     trials, best = tune_frame(train, chosen, tune_trials)
     result = B.fit(train, val, chosen, best)
     scored = B.score(result.model, rows)
@@ -347,9 +347,9 @@ def log_features(spark: SparkSession, source_dir: str, run_date: str = "2024-06-
     src = Sources(spark, source_dir)
     day = C.scoring_cohort(src.loan_daily, src.repayments, run_date)
     aligned = M.align_schema(day, LOG_FEATURES)
-    log_path = log_path or work_path(spark, "feature_log")
-    io.append_daily(aligned, log_path)
+    log_path = log_path or source_path(spark, "feature_log", source_dir)
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    io.append_daily(aligned, log_path, day=cutoff)
     return io.day_slice(spark, log_path, cutoff, schema=aligned.schema).select(*aligned.columns)
 
 
@@ -365,12 +365,12 @@ def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06
     day = day.select(*KEYS, *[c for c in day.columns if c not in KEYS and c != M.LABEL])
     matrix = feature_rows(src, day, meta.get("families", []))
     preds = B.score_with_bundle(model, meta, matrix)
-    out_root = work_path(spark, "scoring", unique=False)
-    io.append_daily(preds, f"{out_root}/predictions")
+    out_root = source_path(spark, "scoring", source_dir)
+    cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    io.append_daily(preds, f"{out_root}/predictions", day=cutoff)
     types = {c: "double" for c in meta["numeric"]}
     types.update({c: "string" for c in meta["categorical"]})
-    io.append_daily(M.align_schema(matrix, meta["features"], KEYS, types), f"{out_root}/feature_log")
-    cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    io.append_daily(M.align_schema(matrix, meta["features"], KEYS, types), f"{out_root}/feature_log", day=cutoff)
     stored = io.day_slice(spark, f"{out_root}/predictions", cutoff, schema=preds.schema).select(*preds.columns)
     # A day's predictions grow with the cohort, so the CSV is written by every task, not funnelled into one file.
     io.write_csv(stored, f"{out_root}/reports/{cutoff.isoformat()}")

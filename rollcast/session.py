@@ -59,6 +59,11 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return path
 
 
+def source_path(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The lasting path of one output for one source folder: every run on that source finds it again."""
+    return work_path(spark, name, uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex, unique=False)
+
+
 def work_database(spark: SparkSession, name: str = "rollcast_work") -> str:
     """A catalog database whose tables are stored below the checkpoint root."""
     location = "/".join([checkpoint_root(spark), "rollcast", "warehouse", name])

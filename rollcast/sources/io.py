@@ -6,6 +6,7 @@ partial output, and outputs live wherever the caller points them (a shared folde
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
@@ -80,12 +81,16 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format("parquet").saveAsTable(name)
 
 
-def append_daily(df: DataFrame, path: str, date_col: str = "cutoff_date") -> None:
+def append_daily(df: DataFrame, path: str, date_col: str = "cutoff_date", day: dt.date | None = None) -> None:
     """Add the days present in ``df`` to a history folder partitioned by ``date_col``.
 
     Dynamic partition overwrite replaces only the partitions being written, so re-running a day replaces it
-    instead of adding duplicates, and other days stay untouched.
+    instead of adding duplicates, and other days stay untouched.  With ``day``, exactly that day is replaced,
+    also when ``df`` has no rows of it.
     """
+    if day is not None:
+        df.where(F.col(date_col) == F.lit(day)).drop(date_col).write.mode("overwrite").parquet(f"{path}/{date_col}={day}")
+        return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
 
