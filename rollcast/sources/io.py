@@ -45,18 +45,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+# NULL has a mark of its own, so that it differs from empty text; a quote inside a string is doubled.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "emptyValue": "", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV report with a header row; NULL is an empty field, strings are quoted and keep their spaces."""
-    (df.write.mode(mode).option("header", True).option("quoteAll", True).option("nullValue", "")
-     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """CSV with a header row; strings are quoted and keep their spaces and line breaks, NULL is ``\\N``."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema; columns follow the declared names."""
-    return (spark.read.option("header", True).option("nullValue", "").option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(schema).csv(path))
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def write_report(df: DataFrame, path: str) -> None:

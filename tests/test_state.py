@@ -80,3 +80,10 @@ def test_cluster_without_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, tmp_path):
+    rows = [(1, 'two\nlines, "quoted"'), (2, ""), (3, None), (4, " spaced "), (5, "back\\slash"), (None, "x\r\ny")]
+    frame = spark.createDataFrame(rows, "a int, b string")
+    io.write_csv(frame, str(tmp_path / "csv"))
+    assert sorted(map(tuple, io.read_csv(spark, str(tmp_path / "csv"), frame.schema).collect()), key=str) == sorted(rows, key=str)
