@@ -7,7 +7,7 @@ as conditional aggregates over one grouped pass, never as a loop of ``withColumn
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,6 +67,13 @@ def band_aggregate(joined: DataFrame, keys: Sequence[str], measures: Sequence[Me
     return joined.groupBy(*keys).agg(*band_columns(measures, bands, lag), *extra)
 
 
+def band_day_means(joined: DataFrame, keys: Sequence[str], values: Mapping[str, Column], bands: Sequence[Band],
+                   lag: str = "lag") -> DataFrame:
+    """Per band, the mean over days of each day's mean value; a day without a value does not count."""
+    daily = joined.groupBy(*keys, lag).agg(*[F.avg(v).alias(name) for name, v in values.items()])
+    return band_aggregate(daily, keys, [Measure(name, name, "avg", None) for name in values], bands, lag)
+
+
 def daily_rollup(events: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """Per key and day: the measures' aggregates (conditions are folded into the measure expressions)."""
     cols = []

@@ -117,7 +117,13 @@ def rule_match_join(df: DataFrame, rules: DataFrame, dpd: str = "actual_dpd", da
 
 def prefilter_events(events: DataFrame, spine: DataFrame, key: str = "user_id", ts: str = "date",
                      days: int = 30, cutoff: str = "cutoff_date") -> DataFrame:
-    """Semi-join events to spine keys, limited to days in [min cutoff - days, max cutoff).
+    """Semi-join events to spine keys, limited to days in [min cutoff - days, max cutoff)."""
+    return within_lookbacks(events, spine, ts, days, cutoff).join(spine.select(key).distinct(), key, "left_semi")
+
+
+def within_lookbacks(events: DataFrame, spine: DataFrame, ts: str = "date", days: int = 30, cutoff: str = "cutoff_date"
+                     ) -> DataFrame:
+    """Events on the days that the lookbacks of any spine row can reach.
 
     The two bounds are computed once (a two-value aggregate) and applied as literals, so they reach the
     Parquet scan as pushed filters.
@@ -129,9 +135,8 @@ def prefilter_events(events: DataFrame, spine: DataFrame, key: str = "user_id",
 
     lo = bounds["lo"] - dt.timedelta(days=days)
     hi = bounds["hi"]
-    cut = events.filter((F.col(ts) >= F.lit(dt.datetime.combine(lo, dt.time()))) &
-                        (F.col(ts) < F.lit(dt.datetime.combine(hi, dt.time()))))
-    return cut.join(spine.select(key).distinct(), key, "left_semi")
+    return events.filter((F.col(ts) >= F.lit(dt.datetime.combine(lo, dt.time()))) &
+                         (F.col(ts) < F.lit(dt.datetime.combine(hi, dt.time()))))
 
 
 def exclude_keys(df: DataFrame, blocked: DataFrame, on) -> DataFrame:
@@ -139,14 +144,15 @@ def exclude_keys(df: DataFrame, blocked: DataFrame, on) -> DataFrame:
     return df.join(blocked.select(*_keys(on)).dropna().distinct(), _keys(on), "left_anti")
 
 
-def band_anti_join(left: DataFrame, right: DataFrame, key, date: str, days: int = 1) -> DataFrame:
+def band_anti_join(left: DataFrame, right: DataFrame, key, date: str, days: int = 1, later: bool = True) -> DataFrame:
     """Drop left rows with a right row of the same key dated within ±``days`` days.
 
-    The right side is exploded to the ``2 * days + 1`` days it blocks, so the anti join is an equi-join.
+    The right side is exploded to the days it blocks (at most ``2 * days + 1``), so the anti join is an equi-join.
+    Without ``later``, right rows after the left row's day are ignored, as features of a past cutoff need.
     """
     keys = _keys(key)
     blocked = right.select(*keys, F.col(date).alias("__d")).distinct().withColumn(
-        "__off", F.explode(F.sequence(F.lit(-days), F.lit(days)))
+        "__off", F.explode(F.sequence(F.lit(-days if later else 0), F.lit(days)))
     ).select(*keys, F.date_add(F.col("__d"), F.col("__off")).alias(date)).distinct()
     return left.join(blocked, [*keys, date], "left_anti")
 

@@ -60,6 +60,25 @@ SMS_FIELDS = {
     "overdue_amount": "double",
     "days_past_due": "int",
 }
+# Further fact fields that the SMS families use.
+MESSAGE_FIELDS = SMS_FIELDS | {
+    "available_limit": "double",
+    "total_due_amount": "double",
+    "min_balance": "double",
+    "min_balance_breach": "string",
+    "bill_overdue": "string",
+    "emi_overdue": "string",
+    "loan_default": "string",
+    "legal_action_taken": "string",
+    "late_fee": "double",
+    "emi_amount": "double",
+    "loan_amount": "double",
+    "purpose": "string",
+    "bounce_amount": "double",
+    "bounce_type": "string",
+    "bounce_reason": "string",
+    "cheque_number": "string",
+}
 
 
 def split_credit_debit(df: DataFrame, amount: str = "amount") -> DataFrame:

@@ -60,13 +60,10 @@ def statement_measures() -> tuple[A.Measure, ...]:
         A.Measure("debit_count", F.col("debit"), "count"),
         A.Measure("credit_sum", F.col("credit"), "sum", 0.0),
         A.Measure("debit_sum", F.col("debit"), "sum", 0.0),
-        A.Measure("credit_avg", F.col("credit"), "avg", None),
-        A.Measure("debit_avg", F.col("debit"), "avg", None),
         A.Measure("credit_max", F.col("credit"), "max", None),
         A.Measure("debit_max", F.col("debit"), "max", None),
         A.Measure("balance_min", F.col("current_balance"), "min", None),
         A.Measure("balance_max", F.col("current_balance"), "max", None),
-        A.Measure("balance_avg", F.col("current_balance"), "avg", None),
         A.Measure("txn_count", None, "count"),
     )
     channels = tuple(
@@ -77,8 +74,10 @@ def statement_measures() -> tuple[A.Measure, ...]:
 
 
 def statement_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    picked = statement_pick(src, spine).select("user_id", "cutoff_date", "statement_id", "data")
-    docs = picked.select("statement_id", "user_id", "data").dropDuplicates(["statement_id"])
+    picked = J.asof_join(spine, src.bank_statements, "user_id", "created_at", "statement_id", min_lag=0)
+    # Statement texts are read once per picked statement, not carried through the cutoffs that share one.
+    docs = src.bank_statements.select("statement_id", "user_id", "data").join(
+        picked.select("statement_id").distinct(), "statement_id", "left_semi").dropDuplicates(["statement_id"])
     tx = Nst.flatten_statement(docs)
     typ = F.upper(F.trim("txn_type"))
     tx = tx.withColumns({
@@ -89,7 +88,10 @@ def statement_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     })
     j = picked.select("user_id", "cutoff_date", "statement_id").join(tx.drop("user_id"), "statement_id")
     j = j.withColumn("lag", F.datediff("cutoff_date", "txn_day")).filter(F.col("lag").between(1, 30))
-    return A.band_aggregate(j, ["user_id", "cutoff_date"], statement_measures(), B3)
+    keys = ["user_id", "cutoff_date"]
+    means = A.band_day_means(j, keys, {"credit_avg": F.col("credit"), "debit_avg": F.col("debit"),
+                                       "balance_avg": F.col("current_balance")}, B3)
+    return A.band_aggregate(j, keys, statement_measures(), B3).join(means, keys)
 
 
 def statement_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,10 +355,14 @@ def _month_bands() -> tuple[Band, ...]:
 
 
 def bureau_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user and cutoff: the newest report within 90 days, its summary fields, segment aggregates,
-    vintage counts, monthly DPD maxima, cumulative DPD counts and their ratios."""
+    """Per loan application and cutoff: the user's newest report within 90 days, its summary fields, segment
+    aggregates, vintage counts, monthly DPD maxima, cumulative DPD counts and their ratios."""
     src = Sources(spark, source_dir)
-    return bureau_features_frame(src, user_spine(src))
+    days = src.loan_daily.filter(F.col("actual_dpd") == 3).select("loan_id", "user_id",
+                                                                 F.col("collect_date").alias("cutoff_date"))
+    applications = days.join(src.loans.select("loan_id", "loan_application_id"), "loan_id").select(
+        "loan_application_id", "user_id", "cutoff_date").distinct()
+    return applications.join(bureau_features_frame(src, user_spine(src)), ["user_id", "cutoff_date"])
 
 
 def decrypt_reports(reports: DataFrame, payload: str = "payload") -> DataFrame:

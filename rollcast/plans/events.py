@@ -34,6 +34,15 @@ def sms_typed(src: Sources) -> DataFrame:
     return typed.withColumn("sms_day", F.to_date("date"))
 
 
+def sms_messages(src: Sources) -> DataFrame:
+    """Every SMS with all fact fields typed and without its payload, stored once for all SMS families."""
+    def build() -> DataFrame:
+        typed = N.extract_json(src.sms_facts, "fact", N.MESSAGE_FIELDS)
+        return typed.select("user_id", "device_id", "sender_group", "template_matched", "date",
+                            F.to_date("date").alias("sms_day"), *N.MESSAGE_FIELDS)
+    return src.derived("sms_messages", build)
+
+
 # ---------------------------------------------------------------- SMS
 
 
@@ -148,9 +157,9 @@ def densify_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return densify_days_frame(Sources(spark, source_dir))
 
 
-def dominant_device_frame(src: Sources) -> DataFrame:
+def dominant_device_frame(src: Sources, spine: DataFrame | None = None) -> DataFrame:
     days = src.sms_facts.select("user_id", "device_id", F.to_date("date").alias("sms_day")).distinct()
-    joined = J.lookback_join(user_spine(src), days, "user_id", "sms_day")
+    joined = J.lookback_join(user_spine(src) if spine is None else spine, days, "user_id", "sms_day")
     per = joined.groupBy("user_id", "cutoff_date", "device_id").agg(F.count(F.lit(1)).alias("active_days"))
     return A.dominant_value(per, ["user_id", "cutoff_date"], "device_id", "active_days").select(
         "user_id", "cutoff_date", "device_id", "active_days")
@@ -178,6 +187,48 @@ def prefilter_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("user_id", "device_id", "date", "fact")
 
 
+def device_key(device="device_id") -> "F.Column":
+    """A key that is never NULL: messages without a device share one key that no device id has."""
+    return F.coalesce(F.concat(F.lit("="), F.col(device)), F.lit(""))
+
+
+# Reasons of a bounce that say nothing about the balance.
+OTHER_BOUNCE_REASONS = ("not_related_to_insufficient_balance", "damaged_cheque", "signature_mismatch")
+
+
+def nach_incidents(messages: DataFrame, later: bool = True) -> DataFrame:
+    """Bounced auto-debits per user, device and day, each counted once however many messages report it.
+
+    Banks report a bounce with its amount, lenders as a reminder with the overdue amount.  Reports of one sender with
+    the same whole rupees on consecutive days are one incident, dated on the first day.  Reports without an amount
+    count once per run of days, and only where the sender reports no amount within a day (``later``: also the day
+    after).
+    """
+    by_bank = ((F.col("category") == "bank_account") & (F.col("label") == "nach_bounce")
+               & (F.coalesce("purpose", F.lit("")) != "non_credit"))
+    by_lender = ((F.col("category") == "loan") & (F.col("label") == "reminder")
+                 & (F.col("bounce_type") == "nach_bounce"))
+    b = messages.where((by_bank | by_lender)
+                       & ~F.coalesce("bounce_reason", F.lit("")).isin(*OTHER_BOUNCE_REASONS))
+    amount = F.floor(F.when(by_bank, F.col("bounce_amount")).otherwise(F.col("overdue_amount")))
+    sender = ["user_id", "device_key", "sender_key"]
+    b = b.select("user_id", device_key().alias("device_key"), device_key("sender_group").alias("sender_key"),
+                 F.col("sms_day").alias("bounce_day"), amount.alias("rupees"))
+    known = b.where("rupees IS NOT NULL")
+    unknown = S.collapse_consecutive_days(b.where("rupees IS NULL"), sender, "bounce_day")
+    kept = S.collapse_consecutive_days(known, [*sender, "rupees"], "bounce_day").select(*sender, "bounce_day").unionByName(
+        J.band_anti_join(unknown, known, sender, "bounce_day", 1, later))
+    return kept.groupBy("user_id", "device_key", "bounce_day").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+def nach_bounce_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounced auto-debits per user, device and day, counted once however many messages report them."""
+    src = Sources(spark, source_dir)
+    typed = N.extract_json(src.sms_facts, "fact", N.MESSAGE_FIELDS).withColumn("sms_day", F.to_date("date"))
+    device = F.when(F.col("device_key") != "", F.substring("device_key", 2, 2**31 - 1))
+    return nach_incidents(typed).select("user_id", device.alias("device_id"), "bounce_day", "incidents")
+
+
 def _bounces(src: Sources, label: str) -> DataFrame:
     fields = {"label": "string", "cheque_number": "string", "bounce_reason": "string"}
     rows = N.extract_json(src.sms_facts, "fact", fields, prefix="f_")
@@ -203,22 +254,22 @@ def collapse_consecutive_days(spark: SparkSession, source_dir: str) -> DataFrame
     return S.collapse_consecutive_days(b, ["user_id"], "bounce_day", out="run_start")
 
 
-def _incident_sets(src: Sources) -> tuple[DataFrame, DataFrame]:
-    b = _bounces(src, "cheque_bounce")
+def _incident_sets(bounces: DataFrame, keys: list[str], later: bool = True) -> tuple[DataFrame, DataFrame]:
     reason = F.lower(F.col("f_bounce_reason"))
-    b = b.filter(reason.contains("insufficient") | reason.contains("funds"))
+    b = bounces.filter(reason.contains("insufficient") | reason.contains("funds"))
     ident = b.filter(_numbered(F.col("f_cheque_number"))).withColumn("identifier", F.trim("f_cheque_number"))
-    ident_kept = S.collapse_consecutive_days(ident, ["user_id", "identifier"], "bounce_day")
+    ident_kept = S.collapse_consecutive_days(ident, [*keys, "identifier"], "bounce_day")
     unident = b.filter(~_numbered(F.col("f_cheque_number")))
-    unident_runs = S.collapse_consecutive_days(unident, ["user_id"], "bounce_day")
-    unident_kept = J.band_anti_join(unident_runs, ident.select("user_id", "bounce_day"), "user_id", "bounce_day", 1)
-    return (ident_kept.select("user_id", "bounce_day", "identifier"),
-            unident_kept.select("user_id", "bounce_day", F.lit(None).cast("string").alias("identifier")))
+    unident_runs = S.collapse_consecutive_days(unident, keys, "bounce_day")
+    unident_kept = J.band_anti_join(unident_runs, ident.select(*keys, "bounce_day"), keys, "bounce_day", 1,
+                                      later)
+    return (ident_kept.select(*keys, "bounce_day", "identifier"),
+            unident_kept.select(*keys, "bounce_day", F.lit(None).cast("string").alias("identifier")))
 
 
 def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identified and unidentified cheque-bounce incidents, each distinct row once."""
-    ident, unident = _incident_sets(Sources(spark, source_dir))
+    ident, unident = _incident_sets(_bounces(Sources(spark, source_dir), "cheque_bounce"), ["user_id"])
     return _union_distinct(ident, unident)
 
 
@@ -228,9 +279,13 @@ def dedupe_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incident_counts(src: Sources) -> DataFrame:
-    ident, unident = _incident_sets(src)
+    return cheque_incidents(_bounces(src, "cheque_bounce"), ["user_id"])
+
+
+def cheque_incidents(bounces: DataFrame, keys: list[str], later: bool = True) -> DataFrame:
+    ident, unident = _incident_sets(bounces, keys, later)
     both = _union_distinct(ident, unident)
-    return both.groupBy("user_id", "bounce_day").agg(
+    return both.groupBy(*keys, "bounce_day").agg(
         (F.count_distinct("identifier") + F.max(F.col("identifier").isNull().cast("int"))).cast("bigint")
         .alias("incidents"))
 

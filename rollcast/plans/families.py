@@ -8,6 +8,7 @@ bands).  Only events strictly before the cutoff day enter an event feature.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,13 @@ from ..operators import joins as J
 from ..operators import normalize as N
 from ..operators import sequences as S
 from ..operators.cohort import dedupe_loan_days
+from ..session import work_path
+from ..sources import io
 from ..sources.tables import Sources
 from . import documents, events, legal, mandates
 
+log = logging.getLogger(__name__)
+
 USER_KEYS = ("user_id", "cutoff_date")
 LOAN_KEYS = ("loan_id", "cutoff_date")
 
@@ -44,10 +49,6 @@ def _keep_spine(spine: DataFrame, feats: DataFrame, keys: Sequence[str], zero: S
 
 # ---------------------------------------------------------------- renewal (per loan)
 
-DPD_PROFILE_MEASURES = (
-    ("days", None, "count"), ("max_dpd", "actual_dpd", "max"), ("min_dpd", "actual_dpd", "min"),
-    ("avg_dpd", "actual_dpd", "avg"),
-)
 DPD_BUCKETS = (("days_dpd_0", 0, 0), ("days_dpd_1_2", 1, 2), ("days_dpd_3_5", 3, 5), ("days_dpd_6_10", 6, 10),
                ("days_dpd_gt_10", 11, None))
 
@@ -161,19 +162,18 @@ def ledger_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         A.Measure("debit_count", debit, "count"),
         A.Measure("credit_sum", "credit_amount", "sum", 0.0),
         A.Measure("debit_sum", "debit_amount", "sum", 0.0),
-        A.Measure("credit_avg", credit, "avg", None),
-        A.Measure("debit_avg", debit, "avg", None),
         A.Measure("balance_min", "balance", "min", None),
         A.Measure("balance_max", "balance", "max", None),
-        A.Measure("balance_avg", "balance", "avg", None),
         A.Measure("described_entries", F.when(F.length(F.trim("description")) > 0, 1), "count"),
         A.Measure("counterparties", "customer_id", "count_distinct"),
     ]
-    return A.band_aggregate(joined, list(USER_KEYS), measures, B3)
+    means = A.band_day_means(joined, list(USER_KEYS), {"credit_avg": credit, "debit_avg": debit,
+                                                       "balance_avg": F.col("balance")}, B3)
+    return A.band_aggregate(joined, list(USER_KEYS), measures, B3).join(means, list(USER_KEYS))
 
 
 def ledger_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user and cutoff: bookkeeping entry counts, credit and debit totals and averages, running-balance
+    """Per user and cutoff: bookkeeping entry counts, credit and debit totals, means over daily means, running-balance
     statistics, described entries and counterparties over three bands (users with entries only)."""
     src = Sources(spark, source_dir)
     return ledger_features_frame(src, user_spine(src))
@@ -198,6 +198,7 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.max(F.col("rule_id").isNotNull().cast("int")).alias("eligible"),
         F.max((ctype == "bot").cast("int")).alias("bot"),
         F.max((ctype == "human").cast("int")).alias("human"),
+        F.max((ctype == "ivr").cast("int")).alias("ivr"),
         F.count_distinct("rule_id").alias("rules"),
         F.max("actual_dpd").alias("dpd"),
         F.max((F.col("risk") == "H").cast("int")).alias("risk_h"),
@@ -219,6 +220,7 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         A.Measure("eligible_days", F.when(F.col("eligible") == 1, 1), "count"),
         A.Measure("bot_days", F.when(F.col("bot") == 1, 1), "count"),
         A.Measure("human_days", F.when(F.col("human") == 1, 1), "count"),
+        A.Measure("ivr_days", F.when(F.col("ivr") == 1, 1), "count"),
         A.Measure("rule_matches", "rules", "sum", 0),
         A.Measure("allocated_days", None, "count"),
         A.Measure("max_dpd", "dpd", "max", None),
@@ -247,7 +249,7 @@ def calling_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
 
 def calling_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and cutoff: collection-call allocation history from the dated calling rules (eligibility,
-    bot and human calls, DPD, dues, risk with 'H' for an unbanded loan past 6 DPD, languages) over three
+    bot, human and IVR calls, DPD, dues, risk with 'H' for an unbanded loan past 6 DPD, languages) over three
     bands, and days since the last eligible and human-call day."""
     src = Sources(spark, source_dir)
     return calling_features_frame(src, user_spine(src))
@@ -351,17 +353,12 @@ def activity_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    fields = {"category": "string", "label": "string", "mode_of_transaction": "string", "debit_amount": "double",
-              "credit_amount": "double", "available_balance": "double", "available_limit": "double",
-              "total_due_amount": "double", "due_amount": "double", "overdue_amount": "double",
-              "emi_amount": "double", "min_balance": "double", "bill_overdue": "string", "late_fee": "double"}
-    sms = N.extract_json(src.sms_facts, "fact", fields).filter(F.col("category").isin("bank_account", "credit_card"))
-    sms = sms.withColumn("day", F.to_date("date"))
+    sms = events.sms_messages(src).filter(F.col("category").isin("bank_account", "credit_card"))
+    sms = sms.withColumnRenamed("sms_day", "day")
     bank = F.col("category") == "bank_account"
     card = F.col("category") == "credit_card"
     deb = F.when(bank & (F.col("label") == "debit"), F.col("debit_amount"))
     cre = F.when(bank & (F.col("label") == "credit"), F.col("credit_amount"))
-    spend = F.when(card, F.coalesce("debit_amount", "due_amount"))
     ch = events.sms_channel("mode_of_transaction")
     daily = sms.groupBy("user_id", "day").agg(
         F.count_if(bank).alias("bank_sms"), F.count_if(card).alias("card_sms"),
@@ -374,15 +371,12 @@ def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.max(F.when(card, F.col("available_limit"))).alias("limit_max"),
         F.min(F.when(card, F.col("available_limit"))).alias("limit_min"),
         F.max(F.when(card, F.col("total_due_amount"))).alias("card_due_max"),
-        F.sum(spend).alias("card_spend_sum"),
+        F.count_if(card & (F.col("label") == "spend")).alias("card_spends"),
         *[F.sum(F.when(ch == c, F.coalesce(deb, cre))).alias(f"{c}_amount") for c in
           ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         F.count_if(card & (F.col("label") == "statement")).alias("card_statements"),
         F.count_if(F.lower(F.col("bill_overdue")).isin("true", "1", "yes")).alias("bill_overdue_sms"),
-        F.sum("overdue_amount").alias("overdue_sum"),
-        F.sum("emi_amount").alias("emi_sum"),
-        F.sum("late_fee").alias("late_fee_sum"),
         F.min(F.when(bank, F.col("min_balance"))).alias("min_balance_min"),
     )
     # Distinct senders per day in a pass of their own: a distinct count inside the wide aggregate above
@@ -392,11 +386,11 @@ def transactional_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
     daily = daily.join(senders, ["user_id", "day"], "left")
     joined = J.lookback_join(spine, daily, "user_id", "day", 30)
     measures = [A.Measure(c, c, "sum", 0) for c in ("bank_sms", "card_sms", "debits", "credits", "debits_gt_1",
-                                                   "credits_gt_1", "card_statements", "bill_overdue_sms")]
-    measures += [A.Measure(c, c, "sum", 0.0) for c in ("overdue_sum", "emi_sum", "late_fee_sum")]
+                                                   "credits_gt_1", "card_statements", "card_spends",
+                                                   "bill_overdue_sms")]
     measures += [A.Measure("min_balance_min", "min_balance_min", "min", None),
                  A.Measure("max_daily_senders", "senders", "max", None)]
-    measures += [A.Measure(c, c, "sum", 0.0) for c in ("debit_sum", "credit_sum", "card_spend_sum")]
+    measures += [A.Measure(c, c, "sum", 0.0) for c in ("debit_sum", "credit_sum")]
     measures += [A.Measure(c, c, "max", None) for c in ("debit_max", "credit_max", "balance_max", "limit_max",
                                                        "card_due_max")]
     measures += [A.Measure(c, c, "min", None) for c in ("balance_min", "limit_min")]
@@ -426,18 +420,19 @@ AMOUNT_LABELS = ("disburse", "approved", "applied", "ready_for_disbursal")
 
 
 def loan_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    sms = events.sms_typed(src).filter((F.col("category") == "loan") & F.col("template_matched"))
-    sms = J.prefilter_events(sms, spine, "user_id", "date", 30)
-    fields = N.extract_json(sms, "fact", {"emi_amount": "double", "loan_amount": "double"}, prefix="f_")
+    # Messages are cut to the reachable days only and summed per user and day before they meet the spine: a join of
+    # the messages themselves would gather a heavy user's messages in one task.
+    sms = events.sms_messages(src).filter((F.col("category") == "loan") & F.col("template_matched"))
+    sms = J.within_lookbacks(sms, spine, "date", 30)
     lab = F.col("label")
-    daily = fields.groupBy("user_id", F.col("sms_day").alias("day")).agg(
+    daily = sms.groupBy("user_id", F.col("sms_day").alias("day")).agg(
         F.count(F.lit(1)).alias("loan_sms"),
         *[F.count_if(lab == x).alias(f"{x}_sms") for x in LOAN_LABELS],
         F.sum("overdue_amount").alias("overdue_amount"),
-        F.sum("f_emi_amount").alias("emi_amount"),
-        F.sum("f_loan_amount").alias("loan_amount"),
+        F.sum("emi_amount").alias("emi_amount"),
+        F.sum("loan_amount").alias("loan_amount"),
         F.max("days_past_due").alias("max_sms_dpd"),
-        *[F.sum(F.when(lab == x, F.col("f_loan_amount"))).alias(f"{x}_amount") for x in AMOUNT_LABELS],
+        *[F.sum(F.when(lab == x, F.col("loan_amount"))).alias(f"{x}_amount") for x in AMOUNT_LABELS],
         F.sum(F.when(lab == "reminder", F.col("overdue_amount"))).alias("reminder_overdue_amount"),
     )
     grid = J.densify_days(spine, daily, "user_id", "day", 30)
@@ -503,49 +498,49 @@ def _bounces(w: str) -> F.Column:
 
 
 def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    fields = {"bounce_amount": "double", "min_balance_breach": "string", "loan_default": "string",
-              "emi_overdue": "string", "bill_overdue": "string", "legal_action_taken": "string",
-              "total_due_amount": "double", "available_limit": "double", "late_fee": "double",
-              "emi_amount": "double", "min_balance": "double", "bounce_type": "string"}
-    sms = events.sms_typed(src)
-    sms = N.extract_json(sms, "fact", fields, prefix="f_").filter(F.col("category").isin("bank_account",
-                                                                                         "credit_card"))
-    dom = events.dominant_device_frame(src).select("user_id", "cutoff_date", "device_id")
+    """Bank, card and loan messages of each spine row's dominant device.
+
+    Loan messages bring the overdue, default, legal-action, late-fee and instalment signals.  Messages are summed per
+    user, device and day first, so a user with very many messages is combined in the map tasks.
+    """
+    sms = events.sms_messages(src).filter(F.col("category").isin("bank_account", "credit_card", "loan"))
+    every = sms.withColumn("device_key", events.device_key())
+    sms = J.within_lookbacks(every, spine, "date", 30)
+    dom = events.dominant_device_frame(src, spine).select("user_id", "cutoff_date",
+                                                          events.device_key().alias("device_key"))
     lab = F.col("label")
+    bank = F.col("category") == "bank_account"
     card = F.col("category") == "credit_card"
-    deb = F.when(lab == "debit", F.col("debit_amount"))
-    cre = F.when(lab == "credit", F.col("credit_amount"))
+    deb = F.when(bank & (lab == "debit"), F.col("debit_amount"))
+    cre = F.when(bank & (lab == "credit"), F.col("credit_amount"))
     ch = events.sms_channel("mode_of_transaction")
-    daily = sms.groupBy("user_id", "device_id", F.col("sms_day").alias("day")).agg(
+    daily = sms.groupBy("user_id", "device_key", F.col("sms_day").alias("day")).agg(
         F.count(deb).alias("debits"), F.sum(deb).alias("debit_sum"),
         F.count(cre).alias("credits"), F.sum(cre).alias("credit_sum"),
         F.count_if(lab == "cheque_bounce").alias("cheque_bounces"),
-        F.count_if(lab == "nach_bounce").alias("nach_bounces"),
-        F.count_if(_truthy("f_min_balance_breach")).alias("min_balance_sms"),
-        F.count_if(_truthy("f_loan_default")).alias("default_sms"),
-        F.count_if(_truthy("f_emi_overdue") | _truthy("f_bill_overdue")).alias("overdue_sms"),
-        F.count_if(_truthy("f_legal_action_taken")).alias("legal_sms"),
+        F.count_if(_truthy("min_balance_breach")).alias("min_balance_sms"),
+        F.count_if(_truthy("loan_default")).alias("default_sms"),
+        F.count_if(_truthy("emi_overdue") | _truthy("bill_overdue")).alias("overdue_sms"),
+        F.count_if(_truthy("legal_action_taken")).alias("legal_sms"),
         F.avg("available_balance").alias("balance_avg"),
         F.min("available_balance").alias("balance_min"),
         F.max(deb).alias("debit_max"), F.max(cre).alias("credit_max"),
-        F.sum("f_bounce_amount").alias("bounce_amount"),
-        F.count_if(F.col("category") == "credit_card").alias("card_sms"),
-        F.sum(F.when(F.col("category") == "credit_card", F.col("debit_amount"))).alias("card_spend"),
+        F.sum("bounce_amount").alias("bounce_amount"),
+        F.count_if(card).alias("card_sms"),
+        F.count_if(F.col("category") == "loan").alias("loan_sms"),
         F.count_if(lab == "alert").alias("alert_sms"),
         F.max("available_balance").alias("balance_max"),
         F.count_if(card & (lab == "statement")).alias("card_statements"),
         F.count_if(card & (lab == "spend")).alias("card_spends"),
-        F.max(F.when(card, F.col("f_total_due_amount"))).alias("card_due_max"),
-        F.min(F.when(card, F.col("f_available_limit"))).alias("card_limit_min"),
-        F.max(F.when(card, F.col("f_available_limit"))).alias("card_limit_max"),
-        F.sum(F.when(card, F.col("due_amount"))).alias("card_min_due_sum"),
+        F.max(F.when(card, F.col("total_due_amount"))).alias("card_due_max"),
+        F.min(F.when(card, F.col("available_limit"))).alias("card_limit_min"),
+        F.max(F.when(card, F.col("available_limit"))).alias("card_limit_max"),
         F.sum("overdue_amount").alias("overdue_amount"),
-        F.sum("f_late_fee").alias("late_fee"),
-        F.sum("f_emi_amount").alias("emi_amount"),
+        F.sum("late_fee").alias("late_fee"),
+        F.sum("emi_amount").alias("emi_amount"),
         F.max("days_past_due").alias("max_sms_dpd"),
-        F.sum(F.when(lab == "cheque_bounce", F.col("f_bounce_amount"))).alias("cheque_bounce_amount"),
-        F.sum(F.when(lab == "nach_bounce", F.col("f_bounce_amount"))).alias("nach_bounce_amount"),
-        F.count_if(F.col("available_balance") < F.col("f_min_balance")).alias("below_min_balance_sms"),
+        F.sum(F.when(lab == "cheque_bounce", F.col("bounce_amount"))).alias("cheque_bounce_amount"),
+        F.sum(F.when(lab == "nach_bounce", F.col("bounce_amount"))).alias("nach_bounce_amount"),
         F.count_if(deb > 1).alias("debits_gt_1"), F.count_if(cre > 1).alias("credits_gt_1"),
         *[F.count_if(ch == c).alias(f"{c}_count") for c in ("upi", "atm", "transfer", "cheque", "cash")],
         *[F.sum(F.when(ch == c, deb)).alias(f"{c}_debit_amount") for c in ("upi", "atm", "transfer", "cheque", "cash")],
@@ -554,19 +549,28 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         *A.amount_bucket_counts(deb, events.AMOUNT_EDGES, "debit"),
         *A.amount_bucket_counts(cre, events.AMOUNT_EDGES, "credit"),
     )
-    # Distinct senders per device-day in a pass of their own (see the transactional family); every
-    # device-day with SMS has senders, so the null-safe inner join keeps every day.
-    senders = sms.select("user_id", "device_id", F.col("sms_day").alias("day"), "sender_group").distinct().groupBy(
-        "user_id", "device_id", "day").agg(F.count(F.lit(1)).alias("senders"))
-    daily = J.null_safe_join(daily, senders, ["user_id", "device_id", "day"])
-    # A spine row keeps the days of its dominant device only; a NULL device matches a NULL device.
-    pairs = J.lookback_days(dom, 30, 1, "cutoff_date", "day", "lag")
-    joined = J.null_safe_join(pairs, daily, ["user_id", "device_id", "day"])
+    device_day = ["user_id", "device_key", "day"]
+    # Distinct senders per device-day in a pass of their own (see the transactional family).
+    senders = sms.select("user_id", "device_key", F.col("sms_day").alias("day"), "sender_group").distinct().groupBy(
+        *device_day).agg(F.count(F.lit(1)).alias("senders"))
+    # Bounces count once per incident, however many messages report them.  A run of days may have begun before the
+    # lookback, so incidents are found over all bounce messages.
+    cheques = every.where(lab == "cheque_bounce").select(
+        "user_id", "device_key", F.col("sms_day").alias("bounce_day"), F.col("cheque_number").alias("f_cheque_number"),
+        F.col("bounce_reason").alias("f_bounce_reason"))
+    cheques = events.cheque_incidents(cheques, ["user_id", "device_key"], later=False)
+    nach = events.nach_incidents(every, later=False)
+    daily = (daily.join(senders, device_day)
+             .join(cheques.withColumnsRenamed({"bounce_day": "day", "incidents": "cheque_incidents"}), device_day, "left")
+             .join(nach.withColumnsRenamed({"bounce_day": "day", "incidents": "nach_bounces"}), device_day, "left")
+             .fillna(0, subset=["cheque_incidents", "nach_bounces"]))
+    # A spine row keeps the days of its dominant device only.
+    joined = J.lookback_days(dom, 30, 1, "cutoff_date", "day", "lag").join(daily, device_day)
     channels = ("upi", "atm", "transfer", "cheque", "cash")
     sums = ("debits", "debit_sum", "credits", "credit_sum", "cheque_bounces", "nach_bounces", "min_balance_sms",
-            "default_sms", "overdue_sms", "legal_sms", "bounce_amount", "card_sms", "card_spend", "alert_sms",
-            "card_statements", "card_spends", "card_min_due_sum", "overdue_amount", "late_fee", "emi_amount",
-            "cheque_bounce_amount", "nach_bounce_amount", "below_min_balance_sms", "debits_gt_1", "credits_gt_1",
+            "default_sms", "overdue_sms", "legal_sms", "bounce_amount", "card_sms", "loan_sms", "alert_sms",
+            "card_statements", "card_spends", "overdue_amount", "late_fee", "emi_amount", "cheque_incidents",
+            "cheque_bounce_amount", "nach_bounce_amount", "debits_gt_1", "credits_gt_1",
             *[f"{c}_count" for c in channels], *[f"{c}_debit_amount" for c in channels],
             *[f"{c}_credit_amount" for c in channels],
             *[f"{d}_b{i}" for d in ("debit", "credit") for i in range(1, 7)])
@@ -583,17 +587,13 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
                  A.Measure("max_daily_senders", "senders", "max", None),
                  A.Measure("sms_days", None, "count")]
     wide = A.band_aggregate_long(joined, list(USER_KEYS), measures, B10)
-    hist = events.amount_histogram_frame(src, spine)
-    incidents = events.incident_counts(src)
-    ij = J.lookback_join(spine, incidents, "user_id", "bounce_day", 30)
-    inc = ij.groupBy(*USER_KEYS).agg(F.sum("incidents").alias("cheque_incidents_30d"),
-                                     F.sum(F.when(F.col("lag") <= 7, F.col("incidents"))).alias(
-                                         "cheque_incidents_7d"))
-    out = spine.join(wide, list(USER_KEYS), "left").join(hist, list(USER_KEYS), "left").join(
-        inc, list(USER_KEYS), "left")
+    out = spine.join(wide, list(USER_KEYS), "left")
     w1, w2 = "_last_1_week", "_last_2_week"
     # Every derived column is added in one projection: each separate step would analyse the wide plan again.
-    derived = {}
+    # The four week bands cover the 30 days without overlap, so their sum is the whole lookback.
+    buckets = [f"{d}_b{i}" for d in ("debit", "credit") for i in range(1, 7)]
+    derived = {f"{m}_30d": sum((F.coalesce(f"{m}{b.suffix}", F.lit(0)) for b in B10[6:]), F.lit(0))
+               for m in (*buckets, "cheque_incidents", "nach_bounces")}
     derived.update(D.cross_ratio_columns("debit_sum", "credit_sum", B10, "zero", "debit_credit_ratio"))
     derived.update(D.cross_ratio_columns("debit_sum", "debits", B10, "null", "avg_debit"))
     derived.update(D.cross_ratio_columns("credit_sum", "credits", B10, "null", "avg_credit"))
@@ -605,7 +605,7 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
         derived.update(D.band_mean_columns(total, count, B10, name=f"_{total}"))
     weeks = B10[6:]
     for m in ("debit_sum", "credit_sum", "debits", "credits", "cheque_bounces", "nach_bounces", "overdue_sms",
-              "card_spend", "balance_avg", "upi_count"):
+              "card_spends", "balance_avg", "upi_count"):
         w = [F.col(f"{m}{b.suffix}") for b in weeks]
         derived.update({
             f"{m}_latest_vs_old": divide(w[0] + w[1], w[2] + w[3], "null"),
@@ -630,9 +630,9 @@ def bank_sms_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
 
 
 def bank_sms_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per user and cutoff: bank and card SMS of the dominant device over ten bands (empty bands NULL):
+    """Per user and cutoff: bank, card and loan SMS of the dominant device over ten bands (empty bands NULL):
     flows, bounces, overdue, default and minimum-balance messages, channels, amount buckets, deduplicated
-    cheque incidents, ratios, trends and risk flags."""
+    cheque and auto-debit incidents, ratios, trends and risk flags."""
     src = Sources(spark, source_dir)
     return bank_sms_features_frame(src, user_spine(src))
 
@@ -671,7 +671,7 @@ def inapp_features_frame(src: Sources, spine: DataFrame, audience_only: bool = T
     le = events.ledger_entries(src).groupBy("user_id", F.col("create_date").alias("day")).agg(
         F.sum("credit_amount").alias("inapp_credit"), F.sum(-F.col("debit_amount")).alias("inapp_debit"),
         F.count(F.lit(1)).alias("ledger_entries"))
-    loan_sms = events.sms_typed(src).filter(F.col("category") == "loan").groupBy(
+    loan_sms = events.sms_messages(src).filter(F.col("category") == "loan").groupBy(
         "user_id", F.col("sms_day").alias("day")).agg(F.count(F.lit(1)).alias("loan_messages"))
     daily = (daily.join(camp, ["user_id", "day"], "full").join(le, ["user_id", "day"], "full")
              .join(loan_sms, ["user_id", "day"], "full"))
@@ -730,28 +730,26 @@ USER_FAMILIES = ("activity", "ledger", "transactional", "statement", "calling",
 LOAN_FAMILIES = ("renewal", "legal", "mandate")
 
 
-def family_frames(src: Sources, user_sp: DataFrame, loan_sp: DataFrame, families: Sequence[str] | None = None
-                  ) -> list[tuple[str, DataFrame, tuple[str, ...]]]:
-    """Each requested family over its spine, tagged with its grain."""
+ALL_FAMILIES = (*USER_FAMILIES, *LOAN_FAMILIES)
+
+
+def family_frame(src: Sources, name: str, spine: DataFrame) -> DataFrame:
+    """The named family over a spine of its own grain."""
     builders = {
-        "activity": (activity_features_frame, USER_KEYS),
-        "ledger": (ledger_features_frame, USER_KEYS),
-        "transactional": (transactional_features_frame, USER_KEYS),
-        "statement": (documents.statement_features_frame, USER_KEYS),
-        "calling": (calling_features_frame, USER_KEYS),
-        "loan_sms": (loan_sms_features_frame, USER_KEYS),
-        "bank_sms": (bank_sms_features_frame, USER_KEYS),
-        "inapp": (inapp_features_frame, USER_KEYS),
-        "bureau": (documents.bureau_features_frame, USER_KEYS),
-        "renewal": (renewal_features_frame, LOAN_KEYS),
-        "legal": (legal_features_frame, LOAN_KEYS),
-        "mandate": (mandates.mandate_features_frame, LOAN_KEYS),
+        "activity": activity_features_frame,
+        "ledger": ledger_features_frame,
+        "transactional": transactional_features_frame,
+        "statement": documents.statement_features_frame,
+        "calling": calling_features_frame,
+        "loan_sms": loan_sms_features_frame,
+        "bank_sms": bank_sms_features_frame,
+        "inapp": inapp_features_frame,
+        "bureau": documents.bureau_features_frame,
+        "renewal": renewal_features_frame,
+        "legal": legal_features_frame,
+        "mandate": mandates.mandate_features_frame,
     }
-    out = []
-    for name in families or (*USER_FAMILIES, *LOAN_FAMILIES):
-        fn, keys = builders[name]
-        out.append((name, fn(src, user_sp if keys == USER_KEYS else loan_sp), keys))
-    return out
+    return builders[name](src, spine)
 
 
 def prefixed(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -760,32 +758,26 @@ def prefixed(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def training_matrix_frame(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None,
-                          materialize: bool = True) -> DataFrame:
+                          path: str | None = None, refresh: bool = False) -> DataFrame:
     """The cohort left-joined to every family on that family's grain (users on (user_id, cutoff_date),
     loans on (loan_id, cutoff_date)); family spines are the cohort's own keys, so no feature is computed
     for a cutoff outside the cohort.
 
-    With ``materialize`` the spines and each family are written once as Parquet below the shared work
-    folder and read back: every family is its own job with a small plan, a failed join never recomputes a
-    family, and the final joins read narrow, already-partitioned files.
+    The cohort and each family are stored as tables of their own below ``path`` (a fresh folder when none is given) and
+    read back: every family is its own job with a small plan, and a failed join never recomputes a family.  Tables that
+    ``path`` already holds are used as they are, also when the sources have changed since, until a ``refresh``.
     """
-    from ..session import work_path
-    from ..sources import io
-
-    spark = cohort.sparkSession
-    user_sp = cohort.select(*USER_KEYS).dropna().distinct()
-    loan_sp = cohort.select(*LOAN_KEYS).dropna().distinct()
-    run = work_path(spark, "matrix") if materialize else None
-    if materialize:
-        io.write_parquet(user_sp, f"{run}/user_spine")
-        io.write_parquet(loan_sp, f"{run}/loan_spine")
-        user_sp, loan_sp = spark.read.parquet(f"{run}/user_spine"), spark.read.parquet(f"{run}/loan_spine")
-    out = cohort
-    for name, frame, keys in family_frames(src, user_sp, loan_sp, families):
-        part = N.scrub_non_finite(prefixed(name, frame, keys))
-        if materialize:
-            io.write_parquet(part, f"{run}/{name}")
-            part = spark.read.parquet(f"{run}/{name}")
+    spark = src.spark
+    path = path or work_path(spark, "matrix")
+    rows = io.cached_dataset(spark, f"{path}/cohort", lambda: cohort, refresh)
+    out = rows
+    for name in families or ALL_FAMILIES:
+        keys = LOAN_KEYS if name in LOAN_FAMILIES else USER_KEYS
+        spine = rows.select(*keys).dropna().distinct()
+        reused = not refresh and io.path_exists(spark, f"{path}/{name}/_SUCCESS")
+        part = io.cached_dataset(spark, f"{path}/{name}", lambda: N.scrub_non_finite(
+            prefixed(name, family_frame(src, name, spine), keys)), refresh)
+        log.info("family %s: %s", name, "reused" if reused else "built")
         out = out.join(part, list(keys), "left")
     return out
 

@@ -12,7 +12,7 @@ al AS (SELECT l.*, r.rule_id, r.call_type, r.cohort_size FROM l LEFT JOIN r ON l
   AND (r.end_date IS NULL OR l.collect_date <= r.end_date) AND coalesce(list_contains(r.risks, lower(trim(l.risk))), false) AND coalesce(list_contains(r.langs, lower(trim(l.language))), false)),
 pd AS (SELECT user_id, collect_date AS day,
    max(CASE WHEN rule_id IS NOT NULL THEN 1 ELSE 0 END) AS eligible,
-   max(CAST(lower(trim(call_type)) = 'bot' AS INTEGER)) AS bot, max(CAST(lower(trim(call_type)) = 'human' AS INTEGER)) AS human,
+   max(CAST(lower(trim(call_type)) = 'bot' AS INTEGER)) AS bot, max(CAST(lower(trim(call_type)) = 'human' AS INTEGER)) AS human, max(CAST(lower(trim(call_type)) = 'ivr' AS INTEGER)) AS ivr,
    count(DISTINCT rule_id) AS rules, max(actual_dpd) AS dpd,
    max(CAST(risk = 'H' AS INTEGER)) AS risk_h, max(CAST(risk = 'M' AS INTEGER)) AS risk_m, max(CAST(risk = 'L' AS INTEGER)) AS risk_l,
    count(DISTINCT language) AS languages, count(DISTINCT loan_id) AS loans,
@@ -32,6 +32,9 @@ a AS (SELECT user_id, cutoff_date,
   count(CASE WHEN lag BETWEEN 1 AND 7 AND human = 1 THEN 1 END) AS human_days_1_to_7_d,
   count(CASE WHEN lag BETWEEN 8 AND 15 AND human = 1 THEN 1 END) AS human_days_8_to_15_d,
   count(CASE WHEN lag BETWEEN 16 AND 30 AND human = 1 THEN 1 END) AS human_days_16_to_30_d,
+  count(CASE WHEN lag BETWEEN 1 AND 7 AND ivr = 1 THEN 1 END) AS ivr_days_1_to_7_d,
+  count(CASE WHEN lag BETWEEN 8 AND 15 AND ivr = 1 THEN 1 END) AS ivr_days_8_to_15_d,
+  count(CASE WHEN lag BETWEEN 16 AND 30 AND ivr = 1 THEN 1 END) AS ivr_days_16_to_30_d,
   sum(CASE WHEN lag BETWEEN 1 AND 7 THEN rules END) AS rule_matches_1_to_7_d,
   sum(CASE WHEN lag BETWEEN 8 AND 15 THEN rules END) AS rule_matches_8_to_15_d,
   sum(CASE WHEN lag BETWEEN 16 AND 30 THEN rules END) AS rule_matches_16_to_30_d,
@@ -99,6 +102,9 @@ SELECT s.user_id, s.cutoff_date,
   CAST(coalesce(a.human_days_1_to_7_d, 0) AS BIGINT) AS human_days_1_to_7_d,
   CAST(coalesce(a.human_days_8_to_15_d, 0) AS BIGINT) AS human_days_8_to_15_d,
   CAST(coalesce(a.human_days_16_to_30_d, 0) AS BIGINT) AS human_days_16_to_30_d,
+  CAST(coalesce(a.ivr_days_1_to_7_d, 0) AS BIGINT) AS ivr_days_1_to_7_d,
+  CAST(coalesce(a.ivr_days_8_to_15_d, 0) AS BIGINT) AS ivr_days_8_to_15_d,
+  CAST(coalesce(a.ivr_days_16_to_30_d, 0) AS BIGINT) AS ivr_days_16_to_30_d,
   CAST(coalesce(a.rule_matches_1_to_7_d, 0) AS BIGINT) AS rule_matches_1_to_7_d,
   CAST(coalesce(a.rule_matches_8_to_15_d, 0) AS BIGINT) AS rule_matches_8_to_15_d,
   CAST(coalesce(a.rule_matches_16_to_30_d, 0) AS BIGINT) AS rule_matches_16_to_30_d,

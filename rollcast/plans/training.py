@@ -186,25 +186,44 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return select_features_frame(prior_importance_frame(rows, nums), rows, 50)
 
 
-MIN_FOLD_ROWS = 20
 SEARCH_SPACE = {
-    "max_iter": (10, 15, 20, 25),
-    "max_depth": (2, 3, 4, 5),
-    "step_size": (0.05, 0.1, 0.2),
-    "subsampling_rate": (0.7, 0.85, 1.0),
-    "min_instances_per_node": (1, 5, 10),
+    "max_iter": (50, 100, 150, 200),
+    "max_depth": (2, 3, 4, 5, 6),
+    "step_size": (0.03, 0.05, 0.1, 0.2),
+    "subsampling_rate": (0.6, 0.8, 1.0),
+    "min_instances_per_node": (1, 5, 10, 20),
 }
+TRIALS = 8
 
 
-def tune_frame(train: DataFrame, features: Sequence[str], trials: int = 3, seed: int = 11, folds: int = 4
+def fold_ks(train: DataFrame, validation: DataFrame, features: Sequence[str], params: B.BoostParams) -> float:
+    """KS at 50% coverage on ``validation`` of trees grown on ``train``.
+
+    Trees need more rows than a categorical has levels; a fold with fewer grows none and scores every row alike, so
+    each trial is judged on the same folds whatever the size of the data.
+    """
+    _, cats = B.split_features(train, features)
+    most_levels = max((len(M.fit_levels(train, c)) for c in cats), default=0)
+    if train.count() > most_levels + 1:
+        scored = B.score(B.fit(train, None, features, params).model, validation)
+    else:
+        scored = validation.withColumn("p", F.lit(0.5))
+    return float(E.ks_at_coverage(scored.select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date"), 0.5)
+                 .first()["ks"])
+
+
+def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS, seed: int = 11, folds: int = 4
                ) -> tuple[DataFrame, B.BoostParams]:
     """Seeded random search maximising the mean fold KS at 50% coverage over expanding time folds.
 
     After each fold a trial whose running mean falls below the median of earlier trials at the same fold
-    is pruned.  Each fit and metric is a Spark job; the fold frame is built once.
+    is pruned.  Each fit and metric is a Spark job; the fold frame is stored once.
     """
     spark = train.sparkSession
-    fold_rows = M.time_series_folds(train, folds)
+    path = work_path(spark, "folds")
+    columns = dict.fromkeys([*KEYS, M.LABEL, *features])
+    io.write_parquet(M.time_series_folds(train.select(*columns), folds), path)
+    fold_rows = spark.read.parquet(path)
     rng = random.Random(seed)
     history: list[list[float]] = []
     records = []
@@ -214,20 +233,15 @@ def tune_frame(train: DataFrame, features: Sequence[str], trials: int = 3, seed:
         scores: list[float] = []
         pruned = False
         for f in range(1, folds + 1):
-            fr = fold_rows.filter(F.col("fold") == f)
-            tr, va = fr.filter(F.col("role") == "train"), fr.filter(F.col("role") == "validate")
-            # A fold too small to grow a tree (or to bin a categorical) carries no signal; it is skipped.
-            if tr.limit(MIN_FOLD_ROWS).count() < MIN_FOLD_ROWS or va.limit(1).count() == 0:
-                continue
-            result = B.fit(tr, None, features, params)
-            sc = B.score(result.model, va).select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date")
-            scores.append(float(E.ks_at_coverage(sc, 0.5).first()["ks"]))
+            fold = fold_rows.filter(F.col("fold") == f)
+            scores.append(fold_ks(fold.filter("role = 'train'"), fold.filter("role = 'validate'"), features, params))
             at_fold = [statistics.mean(h[:len(scores)]) for h in history if len(h) >= len(scores)]
             if at_fold and statistics.mean(scores) < statistics.median(at_fold):
                 pruned = True
                 break
         history.append(scores)
-        mean_ks = statistics.mean(scores) if scores else 0.0
+        mean_ks = statistics.mean(scores)
+        log.info("trial %d: %s, KS %.4f over %d folds", t, params, mean_ks, len(scores))
         records.append((t, params.max_iter, params.max_depth, params.step_size, params.subsampling_rate,
                         params.min_instances_per_node, len(scores), mean_ks, pruned))
         if not pruned and mean_ks > best_ks:
@@ -271,29 +285,29 @@ WINDOW_PAIRS = (("max_dpd_w1", "max_dpd_w2"), ("max_dpd_w1", "max_dpd_w3"), ("ma
                 ("days_w1", "days_w4"), ("days_w2", "days_w3"))
 
 
-def feature_rows(src: Sources, cohort: DataFrame, family_names: Sequence[str]) -> DataFrame:
-    """Model inputs of cohort rows: the cohort, its DPD profile and band-pair ratios and differences, plus
-    the named feature families."""
+def feature_rows(src: Sources, cohort: DataFrame, family_names: Sequence[str] = families.ALL_FAMILIES,
+                 path: str | None = None, refresh: bool = False) -> DataFrame:
+    """Model inputs of cohort rows: the cohort, its DPD profile, band-pair ratios and differences, and the feature
+    families, whose tables are kept below ``path``."""
     rows = M.window_pair_features(quick_rows(src, cohort), WINDOW_PAIRS)
-    if family_names:
-        rows = families.training_matrix_frame(src, rows, family_names)
-    return rows
+    return families.training_matrix_frame(src, rows, family_names, path, refresh)
 
 
-def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_trials: int = 3,
-                   prior_trees: int = 100, family_names: Sequence[str] = ()) -> DataFrame:
+def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_trials: int = TRIALS,
+                   prior_trees: int = 100, family_names: Sequence[str] = families.ALL_FAMILIES) -> DataFrame:
     """Prepare, split by time, prune null-heavy columns, select features, tune, fit, pick the threshold
     on validation, evaluate every split and save the bundle with its reports.
 
-    ``family_names`` adds feature families to the cohort and DPD-profile inputs (all of them:
-    ``families.USER_FAMILIES + families.LOAN_FAMILIES``); scoring rebuilds exactly the same inputs.
+    The candidates are the cohort's own columns and those of every family in ``family_names``; scoring rebuilds exactly
+    the same inputs.
     """
     src = Sources(spark, source_dir)
     cohort = C.labelled_cohort(src.loan_daily, src.repayments)
-    matrix = M.prepare_matrix(feature_rows(src, cohort, family_names))
-    rows = M.temporal_split(matrix).persist()
+    # Stored once: every later fit and metric reads the few columns it needs from a plain table.
+    path = work_path(spark, "prepared")
+    io.write_parquet(M.temporal_split(M.prepare_matrix(feature_rows(src, cohort, family_names))), path)
+    rows = spark.read.parquet(path)
     train = rows.filter(F.col("split") == "train")
-    val = rows.filter(F.col("split") == "validation")
     candidates = M.feature_columns(rows)
     kept = [r["feature"] for r in M.drop_high_null(train, candidates).filter("kept").collect()]
     types = dict(rows.dtypes)
@@ -301,6 +315,8 @@ def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_t
     priors = prior_importance_frame(train, numeric, trees=prior_trees)
     categorical = [c for c in kept if types[c] == "string" and c in M.CATEGORICALS]
     chosen = [r["feature"] for r in select_features_frame(priors, train, top_n - len(categorical)).collect()] + categorical
+    rows = rows.select(*KEYS, M.LABEL, "split", *chosen)
+    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
     trials, best = tune_frame(train, chosen, tune_trials)
     result = B.fit(train, val, chosen, best)
     scored = B.score(result.model, rows)
@@ -316,7 +332,6 @@ def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_t
     io.write_report(E.decile_lift_ks(test), f"{path}/reports/decile_lift_ks")
     names = B.input_names(result)
     io.write_report(B.split_gain(spark, f"{path}/model", names), f"{path}/reports/feature_importance")
-    rows.unpersist()
     return spark.createDataFrame(metrics, "split string, rows bigint, positives bigint, roc_auc double, "
                                           "average_precision double, ks_at_50 double, threshold double")
 
@@ -353,9 +368,13 @@ def log_features(spark: SparkSession, source_dir: str, run_date: str = "2024-06-
     return io.day_slice(spark, log_path, cutoff, schema=aligned.schema).select(*aligned.columns)
 
 
-def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06-30") -> DataFrame:
-    """Score the run date's cohort with the saved full model (trained first when no bundle exists), append
-    predictions and the exact model inputs by cutoff date, write a CSV report and log a summary."""
+def score_day(spark: SparkSession, source_dir: str, run_date: str, refresh: bool) -> DataFrame:
+    """Score the run date's cohort with the saved full model (trained first when no bundle exists) and publish the day.
+
+    The day's cohort and each of its feature families are stored as tables of their own.  Tables already stored for the
+    day are used as they are and only missing ones are built; ``refresh`` builds all anew.  Predictions and the exact
+    model inputs replace the day's earlier ones, also when the cohort is empty.
+    """
     path = bundle_path(spark, source_dir)
     if not io.path_exists(spark, f"{path}/metadata/_SUCCESS"):
         train_pipeline(spark, source_dir)
@@ -363,10 +382,10 @@ def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06
     src = Sources(spark, source_dir)
     day = C.scoring_cohort(src.loan_daily, src.repayments, run_date, dpd=int(meta.get("dpd", 3)), full=True)
     day = day.select(*KEYS, *[c for c in day.columns if c not in KEYS and c != M.LABEL])
-    matrix = feature_rows(src, day, meta.get("families", []))
-    preds = B.score_with_bundle(model, meta, matrix)
     out_root = source_path(spark, "scoring", source_dir)
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    matrix = feature_rows(src, day, meta["families"], f"{out_root}/families/{cutoff.isoformat()}", refresh)
+    preds = B.score_with_bundle(model, meta, matrix)
     io.append_daily(preds, f"{out_root}/predictions", day=cutoff)
     types = {c: "double" for c in meta["numeric"]}
     types.update({c: "string" for c in meta["categorical"]})
@@ -377,3 +396,21 @@ def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06
     summary = E.score_summary(stored).first()
     log.info("scored %s: %s", cutoff, summary.asDict() if summary else {})
     return stored
+
+
+def daily_scoring(spark: SparkSession, source_dir: str, run_date: str = "2024-06-30") -> DataFrame:
+    """The run date's cohort scored with the saved full model on newly built features; predictions, model inputs and a
+    CSV report are published by cutoff date."""
+    return score_day(spark, source_dir, run_date, refresh=True)
+
+
+def score_day_reuse(spark: SparkSession, source_dir: str, run_date: str = "2024-06-30", refresh: bool = False
+                    ) -> DataFrame:
+    """The run date's cohort scored twice: once building what is not stored yet, once from the stored family tables
+    alone.  Both probabilities are returned and agree, so a day can be scored again without its sources."""
+    path = work_path(spark, "first_scores")
+    io.write_parquet(score_day(spark, source_dir, run_date, refresh).select(
+        *KEYS, F.col("risk_probability").alias("first_probability")), path)
+    again = score_day(spark, source_dir, run_date, refresh=False)
+    return spark.read.parquet(path).join(again, KEYS).select(
+        *KEYS, "first_probability", "risk_probability", "risk_label", "threshold_used")

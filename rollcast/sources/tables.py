@@ -8,12 +8,14 @@ jobs reach the Parquet scan, so only the columns a job uses are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import work_path
+
 # Declared schemas of the raw sources (lower-case names, Spark DDL types).
 SCHEMAS: dict[str, str] = {
     "loans": (
@@ -168,6 +170,15 @@ class Sources:
             self._cache[name] = scan_table(self.spark, name, self.base_dir)
         return self._cache[name]
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table built from the sources, written once as Parquet below the shared work folder and read back by every
+        later use of this object, so that jobs sharing it parse their source once."""
+        if name not in self._cache:
+            path = work_path(self.spark, "derived", name)
+            build().write.parquet(path)
+            self._cache[name] = self.spark.read.parquet(path)
+        return self._cache[name]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
