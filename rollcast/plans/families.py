@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -731,6 +733,11 @@ LOAN_FAMILIES = ("renewal", "legal", "mandate")
 
 
 ALL_FAMILIES = (*USER_FAMILIES, *LOAN_FAMILIES)
+SMS_FAMILIES = ("transactional", "loan_sms", "bank_sms", "inapp")
+
+
+def _grain(name: str) -> tuple[str, str]:
+    return LOAN_KEYS if name in LOAN_FAMILIES else USER_KEYS
 
 
 def family_frame(src: Sources, name: str, spine: DataFrame) -> DataFrame:
@@ -770,15 +777,25 @@ def training_matrix_frame(src: Sources, cohort: DataFrame, families: Sequence[st
     spark = src.spark
     path = path or work_path(spark, "matrix")
     rows = io.cached_dataset(spark, f"{path}/cohort", lambda: cohort, refresh)
-    out = rows
-    for name in families or ALL_FAMILIES:
-        keys = LOAN_KEYS if name in LOAN_FAMILIES else USER_KEYS
+    names = list(families or ALL_FAMILIES)
+    missing = [n for n in names if refresh or not io.path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    if set(missing) & set(SMS_FAMILIES):
+        events.sms_messages(src)
+
+    def stored(name: str) -> DataFrame:
+        keys = _grain(name)
         spine = rows.select(*keys).dropna().distinct()
-        reused = not refresh and io.path_exists(spark, f"{path}/{name}/_SUCCESS")
-        part = io.cached_dataset(spark, f"{path}/{name}", lambda: N.scrub_non_finite(
+        return io.cached_dataset(spark, f"{path}/{name}", lambda: N.scrub_non_finite(
             prefixed(name, family_frame(src, name, spine), keys)), refresh)
-        log.info("family %s: %s", name, "reused" if reused else "built")
-        out = out.join(part, list(keys), "left")
+
+    # The families do not depend on each other: a few are submitted side by side, so that one is planned or finishes its
+    # last tasks while others keep the executors busy.
+    with ThreadPool(4) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(stored), names, chunksize=1)
+    out = rows
+    for name, part in zip(names, parts):
+        log.info("family %s: %s", name, "built" if name in missing else "reused")
+        out = out.join(part, list(_grain(name)), "left")
     return out
 
 

@@ -222,7 +222,7 @@ def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS,
     spark = train.sparkSession
     path = work_path(spark, "folds")
     columns = dict.fromkeys([*KEYS, M.LABEL, *features])
-    io.write_parquet(M.time_series_folds(train.select(*columns), folds), path)
+    io.write_sized(M.time_series_folds(train.select(*columns), folds), path)
     fold_rows = spark.read.parquet(path)
     rng = random.Random(seed)
     history: list[list[float]] = []
@@ -305,7 +305,7 @@ def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_t
     cohort = C.labelled_cohort(src.loan_daily, src.repayments)
     # Stored once: every later fit and metric reads the few columns it needs from a plain table.
     path = work_path(spark, "prepared")
-    io.write_parquet(M.temporal_split(M.prepare_matrix(feature_rows(src, cohort, family_names))), path)
+    io.write_sized(M.temporal_split(M.prepare_matrix(feature_rows(src, cohort, family_names))), path)
     rows = spark.read.parquet(path)
     train = rows.filter(F.col("split") == "train")
     candidates = M.feature_columns(rows)

@@ -38,6 +38,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+def write_sized(df: DataFrame, path: str) -> None:
+    """Parquet files of about the session's advisory partition size, so that a job of many short passes over the table,
+    such as growing trees, starts no more tasks than its bytes need."""
+    write_parquet(df.hint("rebalance"), path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
