@@ -207,13 +207,13 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def interval_overlap_latest(loans: DataFrame, leads: DataFrame, key: str = "phone10", as_of=None) -> DataFrame:
-    """Newest lead of the same key whose ``[created_at, updated_at]`` overlaps the loan's lifetime.
+def interval_overlap_latest(loans: DataFrame, leads: DataFrame, key: str = "phone10") -> DataFrame:
+    """Newest lead of the same key whose ``[lead_created_at, lead_updated_at]`` overlaps the loan's lifetime.
 
-    A loan lives from disbursal to its end date, or ``as_of`` while open.
+    A loan lives from its disbursal to its end date, and without end while open.  The lead changed last wins, then the
+    largest id.
     """
-    end = F.coalesce(F.col("actual_loan_end_date"), F.lit(as_of) if as_of is not None else F.current_date())
+    ended = F.to_date("lead_created_at") > F.col("actual_loan_end_date")
     j = loans.join(leads, key, "inner").filter(
-        (F.to_date("lead_created_at") <= end) & (F.to_date("lead_updated_at") >= F.col("loan_disbursed_date"))
-    )
-    return latest_per_group(j, ["loan_id"], [F.col("lead_created_at").desc(), F.col("lead_id").desc()])
+        (F.to_date("lead_updated_at") >= F.col("loan_disbursed_date")) & ~F.coalesce(ended, F.lit(False)))
+    return latest_per_group(j, ["loan_id"], [F.col("lead_updated_at").desc(), F.col("lead_id").desc()])

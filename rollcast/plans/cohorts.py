@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import phone10
 from ..operators import cohort as C
 from ..operators.aggregates import grain_report as _grain_report
-from ..session import source_path, work_database
+from ..session import source_path, work_database, work_path
 from ..sources import io
 from ..sources.tables import Sources
 
@@ -94,9 +95,12 @@ def grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exclude_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loan-days without paused collection or open foreclosure (no end date)."""
+    return collectable_days(Sources(spark, source_dir))
+
+
+def collectable_days(src: Sources) -> DataFrame:
     from ..operators.joins import exclude_keys as _exclude
 
-    src = Sources(spark, source_dir)
     days = src.loan_daily.select("loan_id", "collect_date", "actual_dpd").distinct()
     blocked = src.loans.filter(
         F.coalesce(F.col("collection_paused"), F.lit(False))
@@ -184,6 +188,87 @@ def rule_match_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return _match(left, src.calling_rules).select("loan_id", "collect_date", "rule_id", "call_type")
 
 
+def loan_leads(src: Sources, leads: DataFrame) -> DataFrame:
+    """Each loan with the newest of ``leads`` that has its phone and overlaps its lifetime; loans without one are absent."""
+    from ..operators.joins import interval_overlap_latest as _overlap
+
+    loans = src.loans.filter(F.col("phone").isNotNull()).select(
+        "loan_id", "loan_disbursed_date", "actual_loan_end_date", phone10("phone").alias("phone10"))
+    leads = leads.filter(F.col("phone").isNotNull()).select(
+        phone10("phone").alias("phone10"), "lead_id", "product", "calling_type",
+        F.col("created_at").alias("lead_created_at"), F.col("updated_at").alias("lead_updated_at"))
+    return _overlap(loans, leads).select("loan_id", "phone10", "lead_id", "product", "calling_type", "lead_created_at",
+                                         "lead_updated_at")
+
+
+def interval_overlap_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each loan with the newest call lead of its phone whose interval overlaps the loan's lifetime."""
+    src = Sources(spark, source_dir)
+    return loan_leads(src, src.leads)
+
+
+# Call types counted per loan; a loan without a collections lead is not allocated.
+CALL_TYPES = ("manual", "ivr", "no_call", "not_allocated")
+
+
+def call_type_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and cutoff: collectable days of the loans then at 3 DPD, by the loan's call type, in three bands."""
+    from ..functions.bands import B3
+    from ..operators.aggregates import keep_all
+    from ..operators.joins import lookback_join
+
+    src = Sources(spark, source_dir)
+    leads = src.leads.filter((F.col("product") == "COLLECTIONS") & F.col("calling_type").isNotNull())
+    types = loan_leads(src, leads).select("loan_id", F.lower("calling_type").alias("call_type"))
+    days = collectable_days(src).join(types, "loan_id", "left").fillna("not_allocated", ["call_type"])
+    spine = C.key_spine(src.loan_daily, ["user_id", "loan_id"])
+    users = spine.select("loan_id", "cutoff_date", "user_id")
+    per_loan = lookback_join(spine.select("loan_id", "cutoff_date").distinct(), days, "loan_id", "collect_date")
+    names = {f"{t}{b.suffix}": (F.col("call_type") == t) & b.contains("lag") for t in CALL_TYPES for b in B3}
+    per_loan = per_loan.groupBy("loan_id", "cutoff_date").agg(*[F.count_if(c).alias(n) for n, c in names.items()])
+    counts = users.join(per_loan, ["loan_id", "cutoff_date"]).groupBy("user_id", "cutoff_date").agg(
+        *[F.sum(n).alias(n) for n in names])
+    return keep_all(C.key_spine(src.loan_daily), counts, ["user_id", "cutoff_date"], zero=list(names)).select(
+        "user_id", "cutoff_date", *names)
+
+
+def roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and DPD: loan-days observed again the next day, and how many rolled to a higher or lower DPD."""
+    days = C.forward_max(C.active_loan_days(Sources(spark, source_dir).loan_daily, C.TRAIN_START, C.TRAIN_END))
+    days = days.filter(F.col("future_max_dpd").isNotNull())
+    out = days.groupBy(F.trunc("collect_date", "month").alias("month"), "actual_dpd").agg(
+        F.count(F.lit(1)).alias("loan_days"),
+        F.count_if(F.col("future_max_dpd") > F.col("actual_dpd")).alias("rolled"),
+        F.count_if(F.col("future_max_dpd") < F.col("actual_dpd")).alias("recovered"))
+    return out.withColumn("roll_rate", F.col("rolled") / F.col("loan_days"))
+
+
+def repayment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan-days where the money booked on the loan differs from the repayments received, in rupees.
+
+    Both sides are summed in whole paise.  The differing loan-days replace the table ``repayment_differences``; the
+    totals of each day are written as a CSV report.
+    """
+    src = Sources(spark, source_dir)
+    received = src.repayments.filter(F.col("status") == "SUCCESS").dropDuplicates(["repayment_id"]).groupBy(
+        "loan_id", F.to_date("collect_at").alias("collect_date")).agg(F.sum("collected_amount_su").alias("received"))
+    booked = C.dedupe_loan_days(src.loan_daily).select(
+        "loan_id", "collect_date", F.round(F.round("collected_amount", 2) * 100).cast("bigint").alias("booked"))
+    sides = booked.join(received, ["loan_id", "collect_date"], "full").fillna(0, ["booked", "received"])
+    path = work_path(spark, "reconciliation")
+    io.write_parquet(sides, path)
+    sides = spark.read.parquet(path)
+    rupees = lambda paise: (paise / 100).cast("double")
+    io.write_report(sides.groupBy("collect_date").agg(
+        rupees(F.sum("booked")).alias("booked"), rupees(F.sum("received")).alias("received")).orderBy("collect_date"),
+        source_path(spark, "reconciliation_days", source_dir))
+    issue = F.when(F.col("booked") == 0, "not_booked").when(F.col("received") == 0, "not_received").otherwise("amount")
+    out = sides.filter(F.col("booked") != F.col("received")).select(
+        "loan_id", "collect_date", rupees(F.col("booked")).alias("booked"), rupees(F.col("received")).alias("received"),
+        rupees(F.col("received") - F.col("booked")).alias("difference"), issue.alias("issue"))
+    return spark.table(io.replace_table(out, "repayment_differences", database=work_database(spark)))
+
+
 def predecessor_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each loan with its previous loan's amount, tenure and instalment, the amount ratio and the days
     between the two disbursals."""

@@ -19,6 +19,7 @@ from ..operators import aggregates as A
 from ..operators import joins as J
 from ..operators import nested as Nst
 from ..operators import normalize as N
+from ..operators.setops import prefer_source as prefer_rows
 from ..sources.tables import Sources
 
 
@@ -207,8 +208,26 @@ def delinquency_max_frame(hist: DataFrame) -> DataFrame:
 
 
 def delinquency_max_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per report and 30-day band of the last 720 days: the largest DPD of any account-month."""
-    return delinquency_max_frame(history_months(Sources(spark, source_dir)))
+    """Per report and 30-day band of the last 720 days: the largest DPD of any account-month.
+
+    Later pulls count beside the first reports; a report found in both counts from the later pulls.
+    """
+    src = Sources(spark, source_dir)
+    columns = src.bureau_updates.columns
+    reports = prefer_rows(src.bureau_updates, src.bureau_reports.select(*columns), "report_id")
+    return delinquency_max_frame(Nst.flatten_payment_history(Nst.flatten_tradelines(reports, keep_history=True)))
+
+
+def prefer_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary fields of every credit report, and the ones computed earlier for applications without a report."""
+    src = Sources(spark, source_dir)
+    primary = src.bureau_reports.select("report_id", "user_id", "loan_application_id", F.to_date("created_at").alias(
+        "as_of_date")).join(report_summary(src.bureau_reports), "report_id").withColumn("source", F.lit("report"))
+    score = F.when(F.col("bureau_score") >= 0, F.col("bureau_score")).cast("double")
+    fallback = src.bureau_fallback.withColumns({"bureau_score": score, "source": F.lit("fallback")}).withColumnsRenamed({
+        "accounts_total": "credit_account_total", "accounts_active": "credit_account_active",
+        "total_current_balance": "outstanding_balance_all"})
+    return prefer_rows(primary, fallback, "loan_application_id")
 
 
 DPD_THRESHOLDS = (30, 60, 90, 120)

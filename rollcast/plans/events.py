@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.bands import B3, Band
+from ..functions.bands import B3, B10, Band
 from ..functions.columns import json_str, local_date, phone10
 from ..operators import aggregates as A
 from ..operators import derived as D
@@ -20,6 +20,8 @@ from ..operators import normalize as N
 from ..operators import sequences as S
 from ..operators.cohort import key_spine as _key_spine
 from ..operators.setops import union_distinct as _union_distinct
+from ..session import source_path, work_path
+from ..sources import io
 from ..sources.tables import Sources
 
 
@@ -52,8 +54,8 @@ def extract_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed.select("user_id", "device_id", "date", *N.SMS_FIELDS)
 
 
-def _bank_daily(src: Sources) -> DataFrame:
-    bank = sms_typed(src).filter(F.col("category") == "bank_account")
+def _bank_daily(messages: DataFrame) -> DataFrame:
+    bank = messages.filter(F.col("category") == "bank_account")
     debit = F.when((F.col("label") == "debit"), F.col("debit_amount"))
     credit = F.when((F.col("label") == "credit"), F.col("credit_amount"))
     return bank.groupBy("user_id", "sms_day").agg(
@@ -72,7 +74,39 @@ def _bank_daily(src: Sources) -> DataFrame:
 
 def daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and day: count, sum, min, max and mean of bank SMS debits and credits."""
-    return _bank_daily(Sources(spark, source_dir))
+    return _bank_daily(sms_typed(Sources(spark, source_dir)))
+
+
+def refresh_sms_days(spark: SparkSession, source_dir: str, since: str = "2024-06-20 00:00:00") -> DataFrame:
+    """The stored daily bank SMS totals after taking in the messages received from ``since`` on.
+
+    The first run stores the totals of all earlier messages, one folder per day.  A refresh computes anew only the
+    user-days that late messages touch, from all of their messages, and replaces the folders of those days with the
+    untouched users' totals as they were.  It can be stopped and run again at any point: a message never counts twice.
+    ``refreshed`` marks the user-days that late bank messages touched.
+    """
+    messages = sms_typed(Sources(spark, source_dir))
+    late = F.coalesce(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    path, keys = source_path(spark, "sms_days", source_dir), ["user_id", "sms_day"]
+    if not io.path_exists(spark, f"{path}/_SUCCESS"):
+        io.write_parquet(_bank_daily(messages.filter(~late)).hint("rebalance", "sms_day"), path, partition_by=["sms_day"])
+    touched = messages.filter(late & (F.col("category") == "bank_account")).select(*keys).distinct()
+    stage = work_path(spark, "sms_days_touched")
+    io.write_parquet(touched, stage)
+    touched = spark.read.parquet(stage)
+    first = touched.agg(F.min("sms_day")).first()[0]
+    schema = _bank_daily(messages).schema
+    if first is not None:
+        fresh = _bank_daily(messages.filter(F.col("date") >= F.lit(first).cast("timestamp_ntz")).join(
+            touched, keys, "left_semi"))
+        days = touched.select("sms_day").distinct()
+        kept = spark.read.schema(schema).parquet(path).join(days, "sms_day", "left_semi").join(touched, keys, "left_anti")
+        stage = work_path(spark, "sms_days_renewed")
+        io.write_parquet(kept.unionByName(fresh), stage)
+        io.append_daily(spark.read.parquet(stage).hint("rebalance", "sms_day"), path, "sms_day")
+    marks = touched.withColumn("refreshed", F.lit(1))
+    return spark.read.schema(schema).parquet(path).join(marks, keys, "left").fillna(0, ["refreshed"]).select(
+        *keys, "debit_count", "debit_sum", "credit_count", "credit_sum", "refreshed")
 
 
 AMOUNT_EDGES = (1.0, 100.0, 500.0, 2000.0, 5000.0, 10000.0)
@@ -170,6 +204,35 @@ def dominant_device(spark: SparkSession, source_dir: str) -> DataFrame:
     return dominant_device_frame(Sources(spark, source_dir))
 
 
+# Signals of distress: category and label of the messages, and the fact fields of which one must be given.
+DISTRESS_SIGNALS = {
+    "loan_overdue": ("loan", "reminder", ("emi_overdue", "late_fee", "overdue_amount", "days_past_due")),
+    "loan_default": ("loan", None, ("loan_default", "legal_action_taken")),
+    "card_overdue": ("credit_card", "reminder", ("bill_overdue", "days_past_due")),
+    "card_default": ("credit_card", None, ("loan_default", "legal_action_taken")),
+    "low_balance": ("bank_account", None, ("min_balance", "min_balance_breach")),
+}
+
+
+def sms_distress_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, cutoff and lookback band: messages on the dominant device about overdue loans and cards, defaults, legal
+    action and low balances.  Counts are NULL in a band without any message from the device."""
+    src = Sources(spark, source_dir)
+    fields = dict.fromkeys(["category", "label", *[f for s in DISTRESS_SIGNALS.values() for f in s[2]]], "string")
+    messages = N.extract_json(src.sms_facts, "fact", fields, prefix="f_")
+    signals = []
+    for name, (category, label, given) in DISTRESS_SIGNALS.items():
+        hit = (F.col("f_category") == category) & F.coalesce(*[F.col(f"f_{f}") for f in given]).isNotNull()
+        signals.append(F.count_if(hit & (F.col("f_label") == label) if label else hit).alias(name))
+    daily = messages.groupBy("user_id", device_key().alias("device_key"), F.to_date("date").alias("sms_day")).agg(*signals)
+    spine = dominant_device_frame(src).select("user_id", device_key().alias("device_key"), "cutoff_date")
+    joined = J.lookback_join(spine, daily, ["user_id", "device_key"], "sms_day")
+    bands = F.array(*[F.struct(F.lit(f"{b.lo}-{b.hi}").alias("band"), *[
+        F.sum(F.when(b.contains("lag"), F.col(s))).alias(s) for s in DISTRESS_SIGNALS]) for b in B10])
+    return joined.groupBy("user_id", "cutoff_date").agg(bands.alias("bands")).select(
+        "user_id", "cutoff_date", F.inline("bands"))
+
+
 def null_safe_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-device SMS day counts of each user's dominant devices, a NULL device matching a NULL device."""
     src = Sources(spark, source_dir)

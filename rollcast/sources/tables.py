@@ -67,6 +67,18 @@ SCHEMAS: dict[str, str] = {
         "notice_row_id BIGINT, log_source STRING, payload STRING, issuance_date DATE, loan_id BIGINT, "
         "notice_type STRING"
     ),
+    "leads": (
+        "lead_id BIGINT, phone STRING, product STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, "
+        "calling_type STRING"
+    ),
+    "bureau_fallback": (
+        "loan_application_id STRING, user_id STRING, as_of_date DATE, bureau_score INT, accounts_total INT, "
+        "accounts_active INT, total_current_balance DOUBLE, total_amount_past_due DOUBLE, enquiries_7d INT, "
+        "enquiries_30d INT, enquiries_90d INT, enquiries_180d INT"
+    ),
+    "bureau_updates": (
+        "report_id STRING, user_id STRING, loan_application_id STRING, created_at TIMESTAMP_NTZ, report STRING"
+    ),
     "calling_rules": (
         "rule_id BIGINT, start_dpd INT, end_dpd INT, start_date DATE, end_date DATE, cohort_size DOUBLE, "
         "call_type STRING, risk_bucket STRING, language STRING, nps STRING"
@@ -86,6 +98,9 @@ REQUIRED_KEYS: dict[str, tuple[str, ...]] = {
     "mandates": ("mandate_id", "loan_id"),
     "mandate_history": ("history_id", "mandate_id"),
     "notice_log": ("notice_row_id",),
+    "leads": ("lead_id", "phone"),
+    "bureau_fallback": ("loan_application_id",),
+    "bureau_updates": ("report_id", "user_id"),
     "calling_rules": ("rule_id",),
 }
 

@@ -13,6 +13,7 @@ from rollcast.session import build_session
 TABLES = (
     "loans", "loan_daily", "repayments", "sms_facts", "app_events", "ledger_entries", "bank_statements",
     "bureau_reports", "mandates", "mandate_history", "notice_log", "calling_rules",
+    "leads", "bureau_fallback", "bureau_updates",
 )
 
 
