@@ -13,8 +13,10 @@ import logging
 import random
 import statistics
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,16 +131,17 @@ def prior_importance_frame(train: DataFrame, features: Sequence[str], trees: int
     """Two quick seeded fits on a share of the rows: total gain per feature from the first, split counts
     from the second.  Features never used score 0."""
     spark = train.sparkSession
-    out = []
-    for i, s in enumerate((seed, seed + 1)):
+
+    def splits(s: int) -> DataFrame:
         params = B.BoostParams(max_iter=trees, max_depth=depth, subsampling_rate=fraction, seed=s)
         result = B.fit(train, None, features, params)
         path = work_path(spark, "priors")
         result.model.write().overwrite().save(path)
-        gains = B.split_gain(spark, path, B.input_names(result))
-        out.append(gains.select("feature", "importance_gain").withColumnRenamed("importance_gain", "gain") if i == 0
-                   else gains.select("feature", "splits"))
-    return out[0].join(out[1], "feature")
+        return B.split_gain(spark, path, B.input_names(result))
+
+    by_gain, by_splits = side_by_side(spark, splits, (seed, seed + 1))
+    return by_gain.select("feature", F.col("importance_gain").alias("gain")).join(
+        by_splits.select("feature", "splits"), "feature")
 
 
 def prior_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,6 +199,13 @@ SEARCH_SPACE = {
 TRIALS = 8
 
 
+def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """Results of independent jobs, a few submitted at once: growing trees takes many short passes, which leave most
+    executors idle when they run alone."""
+    with ThreadPool(8) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), items, chunksize=1)
+
+
 def fold_ks(train: DataFrame, validation: DataFrame, features: Sequence[str], params: B.BoostParams) -> float:
     """KS at 50% coverage on ``validation`` of trees grown on ``train``.
 
@@ -216,8 +226,8 @@ def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS,
                ) -> tuple[DataFrame, B.BoostParams]:
     """Seeded random search maximising the mean fold KS at 50% coverage over expanding time folds.
 
-    After each fold a trial whose running mean falls below the median of earlier trials at the same fold
-    is pruned.  Each fit and metric is a Spark job; the fold frame is stored once.
+    The trials still running are fitted side by side on one fold after another; after each fold but the last, those
+    whose mean so far is below the median of all running trials are pruned.  The fold frame is stored once.
     """
     spark = train.sparkSession
     path = work_path(spark, "folds")
@@ -225,27 +235,23 @@ def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS,
     io.write_sized(M.time_series_folds(train.select(*columns), folds), path)
     fold_rows = spark.read.parquet(path)
     rng = random.Random(seed)
-    history: list[list[float]] = []
-    records = []
-    best, best_ks = B.BoostParams(), -1.0
-    for t in range(trials):
-        params = B.BoostParams(seed=seed + t, **{k: rng.choice(v) for k, v in SEARCH_SPACE.items()})
-        scores: list[float] = []
-        pruned = False
-        for f in range(1, folds + 1):
-            fold = fold_rows.filter(F.col("fold") == f)
-            scores.append(fold_ks(fold.filter("role = 'train'"), fold.filter("role = 'validate'"), features, params))
-            at_fold = [statistics.mean(h[:len(scores)]) for h in history if len(h) >= len(scores)]
-            if at_fold and statistics.mean(scores) < statistics.median(at_fold):
-                pruned = True
-                break
-        history.append(scores)
-        mean_ks = statistics.mean(scores)
-        log.info("trial %d: %s, KS %.4f over %d folds", t, params, mean_ks, len(scores))
-        records.append((t, params.max_iter, params.max_depth, params.step_size, params.subsampling_rate,
-                        params.min_instances_per_node, len(scores), mean_ks, pruned))
-        if not pruned and mean_ks > best_ks:
-            best, best_ks = params, mean_ks
+    settings = [B.BoostParams(seed=seed + t, **{k: rng.choice(v) for k, v in SEARCH_SPACE.items()})
+                for t in range(trials)]
+    scores: list[list[float]] = [[] for _ in settings]
+    running = list(range(trials))
+    for f in range(1, folds + 1):
+        fold = fold_rows.filter(F.col("fold") == f)
+        fit_rows, held = fold.filter("role = 'train'"), fold.filter("role = 'validate'")
+        found = side_by_side(spark, lambda t: fold_ks(fit_rows, held, features, settings[t]), running)
+        for t, ks in zip(running, found):
+            scores[t].append(ks)
+        if f < folds:
+            middle = statistics.median(statistics.mean(scores[t]) for t in running)
+            running = [t for t in running if statistics.mean(scores[t]) >= middle]
+        log.info("fold %d: trials %s go on", f, running)
+    best = settings[max(running, key=lambda t: statistics.mean(scores[t]))]
+    records = [(t, p.max_iter, p.max_depth, p.step_size, p.subsampling_rate, p.min_instances_per_node, len(scores[t]),
+                statistics.mean(scores[t]), t not in running) for t, p in enumerate(settings)]
     table = spark.createDataFrame(records, "trial int, max_iter int, max_depth int, step_size double, "
                                            "subsampling_rate double, min_instances_per_node int, folds int, "
                                            "mean_ks double, pruned boolean")
