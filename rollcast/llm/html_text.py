@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped and every block of a page becomes one line.  Each line weighs as much as its text outside links;
-lines of menus, adverts and other furniture weigh nothing.  Weights are summed over a sliding window of lines: where the
-sum surges the article begins, where it dives it ends, and the lines between are its text.
+lines of menus, adverts and other furniture weigh nothing, and lines of a marked article weigh more.  Weights are summed
+over a sliding window of lines: a stretch of the article begins where the sum rises from nothing and ends where it dives to
+nothing again, and it is text of the article if the sum surges in it.
 """
 
 from __future__ import annotations
@@ -41,19 +42,19 @@ FURNITURE_WORDS = frozenset((
 MAIN = frozenset(("article", "main"))
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """Text, weight and main element (0: none) of each line outside page furniture."""
-    lines: list[tuple[str, int, int]] = []
+def page_lines(page: str) -> list[tuple[str, int, bool]]:
+    """Text, weight and whether a main element holds it, of each line outside page furniture."""
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     open_tags: list[str] = []
-    hidden = main = links = mains = weight = 0  # hidden, main: stack depth at which furniture or a main element began
+    hidden = main = links = weight = 0  # hidden, main: stack depth at which furniture or a main element began
     at = 0
 
     def end_line() -> None:
         nonlocal weight
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, weight, mains if main else 0))
+            lines.append((text, weight, main > 0))
         parts.clear()
         weight = 0
 
@@ -107,35 +108,31 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
             if name in FURNITURE or name == "header" and not main or words & FURNITURE_WORDS:
                 hidden = len(open_tags)
             elif not main and (name in MAIN or "main" in words and "role" in tag[3].lower()):
-                main, mains = len(open_tags), mains + 1
+                main = len(open_tags)
     add(page[at:])
     end_line()
     return lines
 
 
 def main_text(page: str | None) -> str:
-    """Lines between the surge and the dive point, joined by line breaks; empty if there are none."""
+    """Lines of every stretch in which the window sums surge, joined by line breaks; empty if there are none."""
     lines = page_lines(page or "")
     if not lines:
         return ""
     weights = np.array([w for _, w, _ in lines])
-    inside = np.array([m for _, _, m in lines])
-    if inside.any():
-        # A marked article is bounded by its element: all else weighs nothing, and any text at all is a surge.
-        best = np.bincount(inside, weights + 1e-9)[1:].argmax() + 1
-        kept = np.flatnonzero(inside == best)
-        return "\n".join(lines[i][0] for i in kept)
+    marked = np.array([m for _, _, m in lines])
+    if marked.any():
+        # Any line of a marked article is a surge; beside one, only whole paragraphs weigh anything.
+        weights = np.where(marked, weights + SURGE, np.where(weights >= SURGE, weights, 0))
+    # Sum of each line and those after it: it dives to nothing right after the last line with weight.
     sums = np.convolve(weights, np.ones(WINDOW, int))[WINDOW - 1:]
-    dense = np.concatenate([[False], sums >= min(SURGE, sums.max()), [False]]) & (np.concatenate([[0], sums, [0]]) > 0)
-    edges = np.flatnonzero(dense[1:] != dense[:-1])
-    if not len(edges):
-        return ""
-    total = np.concatenate([[0], np.cumsum(weights)])
-    start, end = max(zip(edges[::2], edges[1::2]), key=lambda r: total[min(r[1] + WINDOW - 1, len(weights))] - total[r[0]])
-    end = min(end + WINDOW - 1, len(lines))
-    # The window reaches past the text on both sides: lines without weight at either end are not part of it.
-    own = np.flatnonzero(weights[start:end]) + start
-    return "\n".join(lines[i][0] for i in range(own[0], own[-1] + 1))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
+    kept: list[str] = []
+    for start, end in zip(edges[::2], edges[1::2]):
+        if sums[start:end].max() >= min(SURGE, sums.max()):
+            start += np.flatnonzero(weights[start:end])[0]  # the window reaches ahead of the text
+            kept += [text for text, _, _ in lines[start:end]]
+    return "\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from rollcast.llm.html_text import extract_main_text, main_text
 
 LONG = "A sentence that is long enough to be told from the furniture of a page, by far."
+PARAGRAPH = f"{LONG} {LONG}"
 
 
 def test_marked_article():
@@ -22,6 +23,20 @@ def test_surge_and_dive_without_marked_article():
     assert main_text(page) == f"Title\n{LONG}\nShort.\n{LONG}"
 
 
+def test_short_paragraphs_and_menus_do_not_cut_the_article():
+    short = "".join(f"<p>{word}</p>" for word in ("Yes.", "No.", "Why?", "So.", "Oh."))
+    menu = "".join(f"<div><a href='{i}'>Item {i}</a></div>" for i in range(5))
+    page = f"<body>{menu}<p>{PARAGRAPH}</p>{short}<p>{PARAGRAPH}</p>{menu}<p>{PARAGRAPH}</p>{menu}<p>Top</p>{menu}</body>"
+    assert main_text(page) == "\n".join([PARAGRAPH, "Yes.", "No.", "Why?", "So.", "Oh.", PARAGRAPH, PARAGRAPH])
+
+
+def test_marks_are_weights_only():
+    siblings = f"<p>Above</p><article><p>One.</p></article><p>x</p><p>y</p><p>z</p><article><p>{PARAGRAPH}</p></article><p>Below</p>"
+    assert main_text(siblings) == f"One.\n{PARAGRAPH}"
+    teaser = f"<article><a href='x'>Teaser</a></article><p>a</p><p>b</p><p>c</p><div>{PARAGRAPH}</div>"
+    assert main_text(teaser) == f"Teaser\n{PARAGRAPH}"
+
+
 def test_open_paragraph_ends_at_next_block():
     assert main_text("<article><p class='notice'>Sign up<p>One<b> two<p>Three</article>") == "One two\nThree"
 
