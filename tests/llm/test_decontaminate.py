@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from rollcast.llm.decontaminate import benchmark_overlaps, decontaminated
+import numpy as np
+import pyarrow as pa
+
+from rollcast.llm.decontaminate import Benchmark, benchmark_overlaps, copied_part, decontaminated
 
 
 def made_up(rng, n):
@@ -35,3 +39,34 @@ def test_planted_passages(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5, 6]
     assert decontaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def items_table(*items):
+    return pa.table({"item_id": list(range(len(items))), "text": [" ".join(i) for i in items]})
+
+
+def test_short_items_are_found_wherever_words_were_replaced():
+    """Every way to replace up to a fifth of the words of made-up items of 5 to 18 words."""
+    for n in range(5, 19):
+        item = [f"i{k}" for k in range(n)]
+        most = n // 5 if n > 8 else 0
+        copies = [["x", *("new" if k in gone else w for k, w in enumerate(item)), "y"]
+                  for r in range(most + 2) for gone in combinations(range(n), r)]
+        found = {row[0] for row in Benchmark(items_table(item)).overlaps(pa.array([" ".join(c) for c in copies]))}
+        allowed = {i for i, c in enumerate(copies) if c.count("new") <= most}
+        assert allowed <= found and (n > 13 or found == allowed), n
+
+
+def test_parts_of_long_items_are_found_whenever_verification_accepts_them():
+    """Made-up copies of parts of an item, with few to very many replaced words."""
+    rng = random.Random(4)
+    item = [f"i{k}" for k in range(45)]
+    docs, expected = [], set()
+    for i in range(3000):
+        low, rate = rng.randrange(30), rng.choice([0.1, 0.25, 0.35, 0.45])
+        same = np.array([rng.random() > rate for _ in item[low:low + rng.randrange(13, 40)]])
+        docs.append(" ".join(w if s else "new" for w, s in zip(item[low:], same)))
+        if copied_part(same, len(item)):
+            expected.add(i)
+    found = {row[0] for row in Benchmark(items_table(item)).overlaps(pa.array(docs))}
+    assert found == expected and 500 < len(found) < 2900
