@@ -1,14 +1,14 @@
 """Katz backoff bigram model: corpus counts, Good-Turing discounts, exact backoff weights and document scores.
 
-Tokens are words (runs without ASCII white space, A-Z read as a-z) and one end per document.  The most frequent words, as
-many as fit ``VOCABULARY``, are classes of their own; all others, also unseen ones, share one rare class and are told
-apart inside it by their own counts.
+Tokens are words (runs without ASCII white space, A-Z read as a-z) and one end per document.  Every word has its own pair
+counts, however rare it is; words that training never saw share one unigram weight.
 
     P(w | h) = d(r) r / c(h)     where the pair was seen r > 0 times, d being Good-Turing discounts up to r = 5
              = a(h) P(w)         elsewhere, with a(h) such that the probabilities after h add up to one
 
 Pair counts are a table of buckets by history; a history too frequent for one bucket is spread over several by its next
-word.  Scores are computed the same way round: the most frequent pairs are looked up where the text is, and all others
+word.  The most frequent words, as many as fit ``VOCABULARY``, are known to every task and written as small numbers; all
+others are written as their hashes, and what belongs to them as histories lies in their bucket.  Scores are computed the same way round: the most frequent pairs are looked up where the text is, and all others
 travel once, packed by bucket, to the counts that they need; only sums per document come back.
 """
 
@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ FREQUENT_PAIRS = 1 << 19
 BUCKET_TOKENS = 1 << 19
 DISCOUNTED = 5
 END = np.uint64(0)
-
+_WORD = np.uint64(1 << 63)  # set in every word's hash, so that hashes are negative numbers and classes are not
 
 _CODEC = pa.Codec("zstd")
 
@@ -53,7 +54,7 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for _, part in slices(texts):
         n, hashes = word_hashes(part)
         counts.append(n)
-        words.append(np.insert(hashes, np.cumsum(n), END))
+        words.append(np.insert(hashes | _WORD, np.cumsum(n), END))
     return np.concatenate([np.zeros(0, np.int64), *counts]) + 1, np.concatenate([np.zeros(0, np.uint64), *words])
 
 
@@ -78,15 +79,19 @@ def good_turing(pairs_seen: dict[int, int]) -> np.ndarray:
     return out
 
 
+def pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair."""
+    return mix(mix(histories.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + mix(words.view(np.uint64) + np.uint64(1)))
+
+
 @dataclass
 class Model:
-    """What scoring needs besides the table of pair counts; its size is bounded by the vocabulary."""
+    """What every task knows besides the table of pair counts; its size is bounded by the vocabulary."""
 
-    words: np.ndarray  # sorted hashes of the words with a class of their own
-    counts: np.ndarray  # their counts, then the rare class's
+    words: np.ndarray  # sorted hashes of the frequent words; a word's place is its class
+    counts: np.ndarray
     total: int  # all tokens
     types: int  # distinct tokens
-    rare_weight: int  # sum of count + 1 over rare words, and 1 for unseen ones
     buckets: int
     discounts: np.ndarray = field(default_factory=lambda: np.ones(DISCOUNTED + 2))
     scale: np.ndarray = field(default_factory=lambda: np.zeros(0))  # what pair counts of a history are divided by
@@ -95,48 +100,59 @@ class Model:
     pair_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def __post_init__(self):
-        self.rare = len(self.words)
-        weights = np.append(self.counts[:-1] + 1, self.rare_weight)
-        self.unigram = weights / (self.total + self.types + 1)
+        self.weight = self.total + self.types + 1  # of all words: each count and one, and one for unseen words
         # Parts of a history's pairs, so that none exceeds the fair share of a bucket.
         self.parts = (self.counts * self.buckets // max(1, self.total) + 1).astype(np.int64)
 
     def classes(self, words: np.ndarray) -> np.ndarray:
+        """Classes of frequent words, and the hashes of others as negative numbers."""
         distinct, where = np.unique(words, return_inverse=True)
         at = np.searchsorted(self.words, distinct)
-        known = at < self.rare
+        known = at < len(self.words)
         known[known] = self.words[at[known]] == distinct[known]
-        return np.where(known, at, self.rare)[where]
+        return np.where(known, at, distinct.view(np.int64))[where]
 
-    def pair_codes(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """One code for each token and the one before it; a text begins after an end."""
+    def histories(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The token before each one; a text begins after an end."""
         before = np.empty_like(classes)
         before[1:] = classes[:-1]
         before[np.cumsum(counts) - counts] = self.classes(np.array([END]))[0]
-        return before * (self.rare + 1) + classes
+        return before
 
-    def bucket(self, codes: np.ndarray) -> np.ndarray:
-        history, word = codes // (self.rare + 1), codes % (self.rare + 1)
-        spread = history * np.int64(1 << 32) + word % self.parts[history]
-        return (mix(spread.view(np.uint64)) % np.uint64(self.buckets)).astype(np.int64)
+    def bucket(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+        parts = np.where(histories >= 0, self.parts[np.maximum(histories, 0)], 1)
+        spread = mix(histories.view(np.uint64)) + (words % parts).view(np.uint64)
+        return (mix(spread) % np.uint64(self.buckets)).astype(np.int64)
 
-    def log_probability(self, codes: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """log10 P(class | history) of pairs seen so many times."""
-        history, word = codes // (self.rare + 1), codes % (self.rare + 1)
-        direct = self.discounts[np.minimum(seen, DISCOUNTED + 1)] * seen / self.scale[history]
-        return np.log10(np.where(seen > 0, direct, self.backoff[history] * self.unigram[word]))
+    def seen_log(self, seen: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """log10 P(word | history) of pairs seen so many times."""
+        return np.log10(self.discounts[np.minimum(seen, DISCOUNTED + 1)] * seen / scale)
 
 
-def _by_bucket(model: Model, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the codes of each bucket, in the order of their codes."""
-    buckets = model.bucket(codes)
-    order = np.lexsort((codes, buckets))
+def _by_bucket(model: Model, histories: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of the pairs of each bucket, in order."""
+    buckets = model.bucket(histories, words)
+    order = np.lexsort((words, histories, buckets))
     edges = np.flatnonzero(np.diff(buckets[order])) + 1
     for part in np.split(order, edges) if len(order) else ():
         yield int(buckets[part[0]]), part
 
 
-PAIRS = "bucket long, codes binary, counts binary"
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted are among the sorted keys, and the places of those."""
+    at = np.searchsorted(keys, wanted)
+    found = at < len(keys)
+    found[found] = keys[at[found]] == wanted[found]
+    return found, at[found]
+
+
+def _column(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """All packed values of a column."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpack(x) for x in table.column(name).to_pylist())])
+
+
+PAIRS = "bucket long, histories binary, words binary, counts binary"
+_PAIRS_SCHEMA = pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in ("histories", "words", "counts"))])
 
 
 def _pair_counts(texts: DataFrame, model: Model) -> DataFrame:
@@ -145,22 +161,60 @@ def _pair_counts(texts: DataFrame, model: Model) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         model = shared.value
-        numbers, words = token_stream(batch.column("text"))
-        codes, times = np.unique(model.pair_codes(numbers, model.classes(words)), return_counts=True)
-        rows = [(b, pack(codes[at]), pack(times[at])) for b, at in _by_bucket(model, codes)]
-        return pa.RecordBatch.from_pylist([dict(zip(("bucket", "codes", "counts"), r)) for r in rows], schema)
+        numbers, tokens = token_stream(batch.column("text"))
+        words = model.classes(tokens)
+        histories = model.histories(numbers, words)
+        _, first, times = np.unique(pair_keys(histories, words), return_index=True, return_counts=True)
+        histories, words = histories[first], words[first]
+        return pa.RecordBatch.from_pylist(
+            [{"bucket": b, "histories": pack(histories[at]), "words": pack(words[at]), "counts": pack(times[at])}
+             for b, at in _by_bucket(model, histories, words)], _PAIRS_SCHEMA)
 
     def merge(table: pa.Table) -> pa.Table:
-        codes = np.concatenate([unpack(c) for c in table.column("codes").to_pylist()])
-        times = np.concatenate([unpack(c) for c in table.column("counts").to_pylist()])
-        codes, at = np.unique(codes, return_inverse=True)
+        histories, words, times = (_column(table, n) for n in ("histories", "words", "counts"))
+        _, first, at = np.unique(pair_keys(histories, words), return_index=True, return_inverse=True)
         times = np.bincount(at, times).astype(np.int64)
-        return pa.table([[table.column("bucket")[0].as_py()], [pack(codes)], [pack(times)]], schema=schema)
+        histories, words = histories[first], words[first]
+        order = np.lexsort((words, histories))
+        return pa.table([[table.column("bucket")[0].as_py()], *([pack(x[order])] for x in (histories, words, times))],
+                        schema=_PAIRS_SCHEMA)
 
-    schema = pa.schema([("bucket", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())])
     return stored(map_batches(texts, count, PAIRS).groupBy("bucket").applyInArrow(merge, PAIRS), "pair_counts")
 
 
+def _histories(pairs: DataFrame, words: DataFrame, model: Model) -> DataFrame:
+    """``history, bucket, scale, backoff`` of every word that another one follows."""
+    shared = pairs.sparkSession.sparkContext.broadcast(model)
+
+    def sums(batch: pa.RecordBatch) -> pa.RecordBatch:
+        model, out = shared.value, []
+        for row in batch.to_pylist():
+            history, at = np.unique(unpack(row["histories"]), return_inverse=True)
+            word, counts = unpack(row["words"]), unpack(row["counts"])
+            weights = np.where(word >= 0, model.counts[np.maximum(word, 0)] + 1, 0)
+            out.append((np.full(len(history), row["bucket"]), history, np.bincount(at, counts),
+                        np.bincount(at, model.discounts[np.minimum(counts, DISCOUNTED + 1)] * counts),
+                        np.bincount(at, weights).astype(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
+                                          ["bucket", "history", "count", "mass", "weight"])
+
+    def rare_followers(batch: pa.RecordBatch) -> pa.RecordBatch:
+        history, word = _column(batch, "histories"), _column(batch, "words")
+        return pa.RecordBatch.from_arrays([pa.array(history[word < 0]), pa.array(word[word < 0])], ["history", "word"])
+
+    rare = map_batches(pairs, rare_followers, "history long, word long").join(words, "word").groupBy("history").agg(
+        F.sum(F.col("count") + 1).alias("weight"))
+    known = map_batches(pairs, sums, "bucket long, history long, count double, mass double, weight long")
+    after = known.unionByName(rare, allowMissingColumns=True).groupBy("history").agg(
+        F.min("bucket").alias("bucket"), *[F.sum(c).alias(c) for c in ("count", "mass", "weight")])
+    # Where all counts are high and nothing is left for unseen words, one count is.
+    short = F.when(F.col("count") - F.col("mass") < 1e-9, 1.0).otherwise(0.0)
+    scale = F.col("count") + short
+    unseen = (F.lit(model.weight) - F.col("weight")) / F.lit(float(model.weight))
+    return stored(after.select("history", "bucket", scale.alias("scale"),
+                               ((scale - F.col("mass")) / scale / unseen).alias("backoff")), "histories")
+
+
 def _least_count(histogram: dict[int, int], most: int) -> int:
     """The smallest count such that at most ``most`` entries have it or a higher one."""
     held, least = 0, max(histogram, default=0) + 1
@@ -174,7 +228,10 @@ def _least_count(histogram: dict[int, int], most: int) -> int:
 
 def fit(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: int = VOCABULARY,
         frequent_pairs: int = FREQUENT_PAIRS, bucket_tokens: int = BUCKET_TOKENS) -> tuple[Model, DataFrame, DataFrame]:
-    """Learn from every text of ``training``; returns the model, its word counts and its table of pair counts."""
+    """Learn from every text of ``training``; returns the model, its word counts and its table of pair counts.
+
+    The last three arguments bound memory and do not change any score.
+    """
     texts = id_text(training, id_col, text_col)
     words = stored(map_batches(texts, _count_words, "word long, count long").groupBy("word").agg(
         F.sum("count").alias("count")), "word_counts")
@@ -186,9 +243,7 @@ def fit(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", voc
     if not len(hashes):
         hashes, counts = np.array([END]), np.zeros(1, np.int64)
     order = np.argsort(hashes)
-    rare = total - int(counts.sum())
-    model = Model(hashes[order], np.append(counts[order], rare), total, types, rare + types - len(own) + 1,
-                  -(-total // bucket_tokens) or 1)
+    model = Model(hashes[order], counts[order], total, types, -(-total // bucket_tokens) or 1)
     pairs = _pair_counts(texts, model)
 
     def seen(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -200,40 +255,28 @@ def fit(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", voc
     model.discounts = good_turing(histogram)
     least = _least_count(histogram, frequent_pairs)
 
-    def by_history(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = []
-        for codes, counts in zip(batch.column("codes").to_pylist(), batch.column("counts").to_pylist()):
-            codes, counts = unpack(codes), unpack(counts)
-            history, at = np.unique(codes // (model.rare + 1), return_inverse=True)
-            mass = model.discounts[np.minimum(counts, DISCOUNTED + 1)] * counts
-            parts.append((history, np.bincount(at, counts), np.bincount(at, mass),
-                          np.bincount(at, model.unigram[codes % (model.rare + 1)])))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)],
-                                          ["history", "count", "mass", "unigram"])
-
     def frequent(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codes, counts = (np.concatenate([unpack(c) for c in batch.column(n).to_pylist()]) for n in ("codes", "counts"))
-        kept = counts >= least
-        return pa.RecordBatch.from_arrays([pa.array(codes[kept]), pa.array(counts[kept])], ["code", "count"])
-
-    after = map_batches(pairs, by_history, "history long, count double, mass double, unigram double").groupBy(
-        "history").agg(*[F.sum(c).alias(c) for c in ("count", "mass", "unigram")]).toArrow()
-    history, count, mass, unigram = (after.column(c).to_numpy() for c in ("history", "count", "mass", "unigram"))
-    left, unseen = count - mass, 1 - unigram
-    closed = unseen < 1e-9  # every class was seen after this history
-    short = ~closed & (left < 1e-9)  # all counts are high and nothing is left for unseen classes: one count is
-    model.scale, model.backoff = np.ones(model.rare + 1), np.ones(model.rare + 1)
-    model.scale[history] = np.where(closed, mass, count + short)
-    model.backoff[history] = np.where(closed, 0, (left + short) / (count + short) / np.where(closed, 1, unseen))
+        history, word, counts = (_column(batch, n) for n in ("histories", "words", "counts"))
+        kept = (counts >= least) & (history >= 0) & (word >= 0)
+        return pa.RecordBatch.from_arrays([pa.array(history[kept] * len(model.words) + word[kept]), pa.array(counts[kept])],
+                                          ["code", "count"])
+
     top = map_batches(pairs, frequent, "code long, count long").toArrow()
+    histories = _histories(pairs, words, model)
+    own = histories.where("history >= 0").toArrow()
+    model.scale, model.backoff = np.ones(len(model.words)), np.ones(len(model.words))
+    model.scale[own.column("history").to_numpy()] = own.column("scale").to_numpy()
+    model.backoff[own.column("history").to_numpy()] = own.column("backoff").to_numpy()
     order = np.argsort(top.column("code").to_numpy())
     model.pairs, model.pair_counts = top.column("code").to_numpy()[order], top.column("count").to_numpy()[order]
-    return model, words, pairs
+    return model, words, pairs.unionByName(histories.where("history < 0"), allowMissingColumns=True)
 
 
-HOME = ("batch long, bucket long, codes binary, docs binary, doc_ids binary, n_tokens binary, n_known binary, "
+HOME = ("batch long, bucket long, histories binary, words binary, docs binary, doc_ids binary, n_tokens binary, n_known binary, "
         "base binary, score binary")
+PARTS = "batch long, docs binary, score binary, rare_docs binary, rare_words binary, backed binary"
 _HOME_SCHEMA = pa.schema([(n, pa.int64() if k == "long" else pa.binary()) for n, k in map(str.split, HOME.split(", "))])
+_PARTS_SCHEMA = pa.schema([(n, pa.int64() if k == "long" else pa.binary()) for n, k in map(str.split, PARTS.split(", "))])
 NO_ID = -(1 << 63)
 
 
@@ -247,78 +290,83 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def local(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """One row with what a batch can sum itself (bucket -1), its rare words (-2), and its pairs for each bucket."""
+        """One row with what a batch can sum itself (bucket -1), and its other pairs for each bucket."""
         model = shared.value
         ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
         numbers, tokens = token_stream(batch.column("text"))
-        classes = model.classes(tokens)
-        codes = model.pair_codes(numbers, classes)
+        words = model.classes(tokens)
+        histories = model.histories(numbers, words)
         doc = np.repeat(np.arange(len(ids)), numbers)
-        add = lambda at, values=None: np.bincount(doc[at], values, len(ids))
-        rare = classes == model.rare
-        weights = np.where(rare, 1, model.counts[classes] + 1)
-        at = np.searchsorted(model.pairs, codes)
-        found = at < len(model.pairs)
-        found[found] = model.pairs[at[found]] == codes[found]
-        known = model.log_probability(codes[found], model.pair_counts[at[found]])
+        own = words >= 0
+        counts = model.counts[words[own]]
+        found, at = _find(model.pairs, np.where(own & (histories >= 0), histories * len(model.words) + words, -1))
+        known = model.seen_log(model.pair_counts[at], model.scale[histories[found]])
         key = int.from_bytes(np.random.bytes(8), "little", signed=True)
+        base = np.bincount(doc[own], np.log10(counts + 1), len(ids)) - numbers * np.log10(model.weight)
         rows = [{"batch": key, "bucket": -1, "doc_ids": ids.tobytes(), "n_tokens": numbers.tobytes(),
-                 "n_known": add(~rare & (weights > 1)).tobytes(),
-                 "base": (add(slice(None), np.log10(weights)) - numbers * np.log10(model.total + model.types + 1)).tobytes(),
-                 "score": (add(found, known) - add(rare) * np.log10(model.rare_weight)).tobytes()},
-                {"batch": key, "bucket": -2, "codes": pack(tokens[rare]), "docs": pack(doc[rare])}]
-        codes, doc = codes[~found], doc[~found]
-        rows += [{"batch": key, "bucket": b, "codes": pack(codes[part]), "docs": pack(doc[part])}
-                 for b, part in _by_bucket(model, codes)]
+                 "n_known": np.bincount(doc[own][counts > 0], minlength=len(ids)).tobytes(), "base": base.tobytes(),
+                 "score": np.bincount(doc[found], known, len(ids)).tobytes()}]
+        histories, words, doc = histories[~found], words[~found], doc[~found]
+        rows += [{"batch": key, "bucket": b, "histories": pack(histories[part]), "words": pack(words[part]),
+                  "docs": pack(doc[part])} for b, part in _by_bucket(model, histories, words)]
         return pa.RecordBatch.from_pylist(rows, _HOME_SCHEMA)
 
-    def rare_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codes = [unpack(c) for c in batch.column("codes").to_pylist()]
-        docs = [unpack(d) for d in batch.column("docs").to_pylist()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(batch.column("batch").to_numpy(), [len(c) for c in codes])),
-             pa.array(np.concatenate(docs)), pa.array(np.concatenate(codes))], ["batch", "doc", "word"])
-
     def by_pair(asked: pa.Table, held: pa.Table) -> pa.Table:
+        """Sums by document, without the unigram counts of rare words, and those words (backed: the sum needs the count)."""
         model, out = shared.value, []
-        codes, counts = (np.concatenate([np.zeros(0, np.int64), *map(unpack, held.column(n).to_pylist())])
-                         for n in ("codes", "counts"))
+        table = held.filter(pc.is_valid(held.column("counts")))
+        keys, counts = pair_keys(_column(table, "histories"), _column(table, "words")), _column(table, "counts")
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        rare = held.filter(pc.is_valid(held.column("history"))).sort_by("history")
+        rare, rare_scale, rare_backoff = (rare.column(n).to_numpy() for n in ("history", "scale", "backoff"))
         for row in asked.to_pylist():
-            wanted, doc = unpack(row["codes"]), unpack(row["docs"])
-            at = np.searchsorted(codes, wanted)
-            found = at < len(codes)
-            found[found] = codes[at[found]] == wanted[found]
-            seen = np.zeros(len(wanted), np.int64)
-            seen[found] = counts[at[found]]
-            out.append((row["batch"], np.bincount(doc, model.log_probability(wanted, seen)).tobytes()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), parts.types)] if out else
-                        [pa.array([], t) for t in parts.types], schema=parts)
+            history, word, doc = unpack(row["histories"]), unpack(row["words"]), unpack(row["docs"])
+            scale, backoff = (x[np.maximum(history, 0)] for x in (model.scale, model.backoff))
+            scale[history < 0] = backoff[history < 0] = 1  # after a word that training never saw, the unigram counts
+            found, at = _find(rare, history)
+            scale[found], backoff[found] = rare_scale[at], rare_backoff[at]
+            found, at = _find(keys, pair_keys(history, word))
+            score = np.log10(backoff * np.where(word >= 0, model.counts[np.maximum(word, 0)] + 1, 1) / model.weight)
+            score[found] = model.seen_log(counts[at], scale[found])
+            docs = np.flatnonzero(np.bincount(doc))
+            out.append({"batch": row["batch"], "docs": docs.astype(np.int32).tobytes(),
+                        "score": np.bincount(doc, score)[docs].tobytes(), "rare_docs": pack(doc[word < 0]),
+                        "rare_words": pack(word[word < 0]), "backed": pack(~found[word < 0])})
+        return pa.Table.from_pylist(out, _PARTS_SCHEMA)
+
+    def rare_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        docs = [unpack(d) for d in batch.column("rare_docs").to_pylist()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("batch").to_numpy(), [len(d) for d in docs])), pa.array(np.concatenate(docs)),
+             pa.array(_column(batch, "rare_words")), pa.array(_column(batch, "backed"))], ["batch", "doc", "word", "backed"])
 
     def finish(home: pa.Table, sums: pa.Table) -> pa.Table:
         rows = home.to_pylist()
         row = next(r for r in rows if r["doc_ids"] is not None)
         total = np.frombuffer(row["score"]).copy()
-        for part in (np.frombuffer(r["score"]) for r in rows if r["doc_ids"] is None):
-            total[:len(part)] += part
+        for part in rows:
+            if part["doc_ids"] is None:
+                total[np.frombuffer(part["docs"], np.int32)] += np.frombuffer(part["score"])
         base, known = np.frombuffer(row["base"]).copy(), np.frombuffer(row["n_known"], np.int64).copy()
         doc = sums.column("doc").to_numpy()
         base[doc] += sums.column("weight").to_numpy()
-        total[doc] += sums.column("weight").to_numpy()
+        total[doc] += sums.column("backed").to_numpy()
         known[doc] += sums.column("known").to_numpy()
         ids = np.frombuffer(row["doc_ids"], np.int64)
         return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_tokens": np.frombuffer(row["n_tokens"], np.int64),
                          "n_known": known, "base_score": base, "score": total})
 
-    parts = pa.schema([("batch", pa.int64()), ("score", pa.binary())])
     split = stored(map_batches(id_text(docs, id_col, text_col), local, HOME), "score_parts")
-    sums = split.where("bucket >= 0").select("bucket", "batch", "codes", "docs").groupBy("bucket").cogroup(
-        pairs.groupBy("bucket")).applyInArrow(by_pair, "batch long, score binary")
-    rare = map_batches(split.where("bucket = -2").select("batch", "codes", "docs"), rare_words,
-                       "batch long, doc long, word long")
+    parts = stored(split.where("bucket >= 0").select("bucket", "batch", "histories", "words", "docs").groupBy(
+        "bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(by_pair, PARTS), "pair_scores")
+    rare = map_batches(parts.select("batch", "rare_docs", "rare_words", "backed"), rare_words,
+                       "batch long, doc long, word long, backed long")
+    weight = F.log10(F.col("count") + 1)
     rare = rare.join(words, "word").groupBy("batch", "doc").agg(
-        F.sum(F.log10(F.col("count") + 1)).alias("weight"), F.count("*").alias("known"))
+        F.sum(weight).alias("weight"), F.sum(weight * F.col("backed")).alias("backed"), F.count("*").alias("known"))
     home = split.where("bucket = -1").select("batch", "score", "doc_ids", "n_tokens", "n_known", "base")
-    home = home.unionByName(sums, allowMissingColumns=True)
+    home = home.unionByName(parts.select("batch", "docs", "score"), allowMissingColumns=True)
     return home.groupBy("batch").cogroup(rare.groupBy("batch")).applyInArrow(
         finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 

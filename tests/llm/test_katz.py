@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from rollcast.llm import katz
@@ -23,39 +22,50 @@ def texts():
     return [" ".join(rng.choices(words, [1 / (i + 1) for i in range(40)], k=rng.randrange(0, 60))) for _ in range(200)]
 
 
-@pytest.mark.parametrize("vocabulary,frequent,bucket", [(1000, 5, 300), (12, 20, 500), (1000, 0, 10**6)])
+def definition(train):
+    """Probability of any word after any history, from plain counts."""
+    words, pairs = Counter(t for x in train for t in tokens(x)), Counter()
+    for x in train:
+        pairs.update(zip(["</end>", *tokens(x)], tokens(x)))
+    discounts = katz.good_turing(Counter(pairs.values()))
+    weight = sum(words.values()) + len(words) + 1
+    unigram = lambda w: (words[w] + 1) / weight
+    after = {}
+    for (h, w), r in pairs.items():
+        after.setdefault(h, {})[w] = r
+
+    def probability(h, w):
+        seen = after.get(h)
+        if not seen:
+            return unigram(w)
+        count, mass = sum(seen.values()), sum(r * discounts[min(r, 6)] for r in seen.values())
+        count += count - mass < 1e-9
+        if w in seen:
+            return discounts[min(seen[w], 6)] * seen[w] / count
+        return (count - mass) / count / (1 - sum(map(unigram, seen))) * unigram(w)
+
+    return words, probability
+
+
+@pytest.mark.parametrize("vocabulary,frequent,bucket", [(1000, 5, 300), (12, 20, 500), (0, 20, 400), (1000, 0, 10**6)])
 def test_scores_follow_the_definition(spark, texts, vocabulary, frequent, bucket):
     train, held = texts[:150], texts[150:] + [None, "", "unseen words w1", "W1 w1 " * 20000]
     frame = lambda rows: spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(rows)], "doc_id long, text string, score double")
     model, words, pairs = katz.fit(frame(train).repartition(3), vocabulary=vocabulary, frequent_pairs=frequent, bucket_tokens=bucket)
-    counts = Counter(t for x in train for t in tokens(x))
+    counts, probability = definition(train)
     total, types = sum(counts.values()), len(counts)
     assert (model.total, model.types) == (total, types)
-
-    # After every history the probabilities of all classes add up to one.
-    size = model.rare + 1
-    table = {}
-    for row in pairs.collect():
-        table.update(zip(katz.unpack(row.codes).tolist(), katz.unpack(row.counts).tolist()))
-    codes = np.arange(size * size)
-    seen = np.array([table.get(c, 0) for c in codes.tolist()])
-    with np.errstate(divide="ignore"):
-        sums = (10 ** model.log_probability(codes, seen)).reshape(size, size).sum(axis=1)
-    assert np.allclose(sums, 1) and math.isclose(model.unigram.sum(), 1)
+    # After every history the probabilities of all words, with one for unseen ones, add up to one.
+    assert all(math.isclose(sum(probability(h, w) for w in [*counts, "unseen"]), 1) for h in [*counts, "unseen"])
 
     got = {r.doc_id: r for r in katz.score(frame(held), model, words, pairs).collect()}
     assert len(got) == len(held)
-    hashed = {w: katz.token_stream(katz.pa.array([w]))[1][0] for w in {t for x in [*train, *held] for t in tokens(x)} - {"</end>"}}
-    hashed["</end>"] = katz.END
     for i, text in enumerate(held):
         own = tokens(text)
         base = sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in own)
         assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(counts[t] > 0 for t in own))
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
-        classes = model.classes(np.array([hashed[t] for t in ["</end>", *own]], np.uint64))
-        codes = classes[:-1] * size + classes[1:]
-        expected = model.log_probability(codes, np.array([table.get(c, 0) for c in codes.tolist()])).sum()
-        expected += sum(math.log10((counts[t] + 1) / model.rare_weight) for t, c in zip(own, classes[1:]) if c == model.rare)
+        expected = sum(n * math.log10(probability(*p)) for p, n in Counter(zip(["</end>", *own], own)).items())
         assert math.isclose(got[i].score, expected, rel_tol=1e-9)
 
 
