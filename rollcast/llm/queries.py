@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcast.llm import (
-    byte_bpe, decontaminate, html_text, katz, language_id, near_duplicates, token_counts, token_files, toxicity)
+    byte_bpe, decontaminate, exact_copies, fill_middle, html_text, katz, language_id, near_duplicates,
+    token_counts, token_files, toxicity)
 from rollcast.session import work_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -97,3 +98,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Katz backoff and unigram scores of every document, by counts of six of seven folds."""
     return katz.held_out_scores(table(spark, folder, "documents"), fold(7) == 2)
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, white space aside, and the document of it that stays."""
+    return exact_copies.exact_copies(table(spark, folder, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form, part lengths and digests of every document, arranged and restored."""
+    arranged = fill_middle.restored_texts(fill_middle.fill_in_middle(table(spark, folder, "documents")))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
