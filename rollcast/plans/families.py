@@ -9,16 +9,18 @@ bands).  Only events strictly before the cutoff day enter an event feature.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from ..functions.bands import B3, B4, B10, B10_LOAN, FULL30, Band
 from ..functions.columns import json_str, local_date
 from ..functions.division import divide
+from ..model import prepare as M
 from ..operators import aggregates as A
 from ..operators import derived as D
 from ..operators import joins as J
@@ -734,6 +736,7 @@ LOAN_FAMILIES = ("renewal", "legal", "mandate")
 
 ALL_FAMILIES = (*USER_FAMILIES, *LOAN_FAMILIES)
 SMS_FAMILIES = ("transactional", "loan_sms", "bank_sms", "inapp")
+LONGEST_FIRST = ("bureau", "bank_sms", "loan_sms", "inapp", "statement", "activity", "transactional")
 
 
 def _grain(name: str) -> tuple[str, str]:
@@ -764,15 +767,15 @@ def prefixed(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys, *[F.col(f"`{c}`").alias(f"{name}__{c}") for c in df.columns if c not in keys])
 
 
-def training_matrix_frame(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None,
-                          path: str | None = None, refresh: bool = False) -> DataFrame:
-    """The cohort left-joined to every family on that family's grain (users on (user_id, cutoff_date),
-    loans on (loan_id, cutoff_date)); family spines are the cohort's own keys, so no feature is computed
-    for a cutoff outside the cohort.
+def family_tables(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None, path: str | None = None,
+                  refresh: bool = False, form: Callable[[str, DataFrame], DataFrame] = lambda name, df: df
+                  ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cohort and each family over the cohort's own keys, so no feature is computed for a cutoff outside it.
 
-    The cohort and each family are stored as tables of their own below ``path`` (a fresh folder when none is given) and
-    read back: every family is its own job with a small plan, and a failed join never recomputes a family.  Tables that
-    ``path`` already holds are used as they are, also when the sources have changed since, until a ``refresh``.
+    Both are stored as tables of their own below ``path`` (a fresh folder when none is given) and read back: every family
+    is its own job with a small plan, and a failed join never recomputes a family.  Tables that ``path`` already holds
+    are used as they are, also when the sources have changed since, until a ``refresh``.  ``form`` changes a family's
+    frame before it is stored.
     """
     spark = src.spark
     path = path or work_path(spark, "matrix")
@@ -785,20 +788,59 @@ def training_matrix_frame(src: Sources, cohort: DataFrame, families: Sequence[st
     def stored(name: str) -> DataFrame:
         keys = _grain(name)
         spine = rows.select(*keys).dropna().distinct()
-        return io.cached_dataset(spark, f"{path}/{name}", lambda: N.scrub_non_finite(
-            prefixed(name, family_frame(src, name, spine), keys)), refresh)
-
-    # The families do not depend on each other: a few are submitted side by side, so that one is planned or finishes its
-    # last tasks while others keep the executors busy.
-    with ThreadPool(4) as pool:
-        parts = pool.map(inheritable_thread_target(spark)(stored), names, chunksize=1)
-    out = rows
-    for name, part in zip(names, parts):
+        return io.cached_dataset(spark, f"{path}/{name}", lambda: form(name, N.scrub_non_finite(
+            prefixed(name, family_frame(src, name, spine), keys))), refresh)
+
+    # The families do not depend on each other: they are submitted side by side, so that one is planned or finishes its
+    # last tasks while others keep the executors busy.  Those that take longest start first.
+    order = sorted(names, key=lambda n: LONGEST_FIRST.index(n) if n in LONGEST_FIRST else len(LONGEST_FIRST))
+    with ThreadPool(8) as pool:
+        parts = dict(zip(order, pool.map(inheritable_thread_target(spark)(stored), order, chunksize=1)))
+    for name in names:
         log.info("family %s: %s", name, "built" if name in missing else "reused")
-        out = out.join(part, list(_grain(name)), "left")
+    return rows, {name: parts[name] for name in names}
+
+
+def training_matrix_frame(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None,
+                          path: str | None = None, refresh: bool = False, features: Sequence[str] | None = None
+                          ) -> DataFrame:
+    """The cohort left-joined to every family on that family's grain (users on (user_id, cutoff_date),
+    loans on (loan_id, cutoff_date)), with all family columns or only those named in ``features``."""
+    out, parts = family_tables(src, cohort, families, path, refresh)
+    for name, part in parts.items():
+        keys = _grain(name)
+        if features is not None:
+            part = part.select(*keys, *[c for c in part.columns if c in set(features)])
+        if len(part.columns) > len(keys):
+            out = out.join(part, list(keys), "left")
     return out
 
 
+def feature_vectors_frame(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None
+                          ) -> tuple[DataFrame, list[str]]:
+    """Labelled cohort rows with all numeric features of cohort and families in one array ``x``, and its names in order.
+
+    Thousands of features are one column here, so that joins, splits and fits stay as cheap to plan as over a few.  Keys,
+    label and categorical columns stay as they are.
+    """
+    names: dict[str, list[str]] = {}
+
+    def packed(name: str, df: DataFrame, fixed: Sequence[str] = ()) -> DataFrame:
+        fixed = fixed or _grain(name)
+        names[name] = [f.name for f in df.schema.fields
+                       if isinstance(f.dataType, (NumericType, BooleanType)) and f.name not in fixed]
+        return df.select(*fixed, F.array(*[F.col(f"`{c}`").cast("double") for c in names[name]]).alias(name))
+
+    rows, parts = family_tables(src, cohort, families, form=packed)
+    rows = M.prepare_matrix(rows)
+    fixed = [*M.KEYS, M.LABEL, *[c for c, t in rows.dtypes if t == "string" and c not in M.KEYS]]
+    out = packed("x", rows, fixed)
+    for name, part in parts.items():
+        out = out.join(part, list(_grain(name)), "left")
+    vectors = [F.coalesce(name, F.array_repeat(F.lit(None).cast("double"), len(names[name]))) for name in ("x", *parts)]
+    return out.select(*fixed, F.concat(*vectors).alias("x")), [c for name in ("x", *parts) for c in names[name]]
+
+
 def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labelled cohort joined with every feature family into one wide matrix (one row per cohort row)."""
     from ..operators.cohort import labelled_cohort

@@ -1,29 +1,33 @@
 """Model jobs: quick and full boosted-tree fits, priors, feature selection, tuning, bundles, importances,
 attributions, batch scoring, feature logs and the daily scoring run.
 
-All fitting and scoring runs on MLlib over the distributed rows; only trees, per-feature figures and
-metrics reach the driver.  The time-ordered split decides every role: train rows fit, validation rows stop
-the trees and pick the threshold, test rows are only scored.
+Models are fitted and scored by MLlib over all rows.  Priors and the search of settings, hundreds of fits that only
+guide the model, grow their trees on a bounded sample of the train rows, each in a task of its own.  The time-ordered
+split decides every role: train rows fit, validation rows pick the threshold, test rows are only scored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 import random
 import statistics
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import boosting as B
 from ..model import evaluation as E
 from ..model import prepare as M
+from ..model import registry
+from ..model import trials as T
 from ..operators import cohort as C
 from ..session import source_path, work_path
 from ..sources import io
@@ -126,22 +130,31 @@ def shap_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- priors, selection and tuning
 
 
-def prior_importance_frame(train: DataFrame, features: Sequence[str], trees: int = 100, depth: int = 5,
-                           fraction: float = 0.3, seed: int = 7) -> DataFrame:
-    """Two quick seeded fits on a share of the rows: total gain per feature from the first, split counts
-    from the second.  Features never used score 0."""
-    spark = train.sparkSession
+#: Most train rows that the priors and the search of settings look at.
+PRIOR_ROWS = 10_000
+TUNING_ROWS = 100_000
 
-    def splits(s: int) -> DataFrame:
-        params = B.BoostParams(max_iter=trees, max_depth=depth, subsampling_rate=fraction, seed=s)
-        result = B.fit(train, None, features, params)
-        path = work_path(spark, "priors")
-        result.model.write().overwrite().save(path)
-        return B.split_gain(spark, path, B.input_names(result))
 
-    by_gain, by_splits = side_by_side(spark, splits, (seed, seed + 1))
-    return by_gain.select("feature", F.col("importance_gain").alias("gain")).join(
-        by_splits.select("feature", "splits"), "feature")
+def prior_importance_frame(train: DataFrame, features: Sequence[str], values: Column | None = None, trees: int = 100,
+                           depth: int = 5, fraction: float = 0.3, seed: int = 7, max_rows: int = PRIOR_ROWS) -> DataFrame:
+    """Two quick seeded fits on a share of the rows: total gain per feature from the first, split counts
+    from the second.  Features never used score 0.
+
+    ``values`` is an array column with the features' values, by default made of the columns they name.  Of more than
+    ``max_rows`` rows a sample with the same class ratio is used.
+    """
+    spark = train.sparkSession
+    values = F.array(*[F.col(f"`{c}`").cast("float") for c in features]) if values is None else values
+    sample = T.sample_of(train, values, max_rows, seed, max_bins=16)
+    params = [B.BoostParams(max_iter=trees, max_depth=depth, subsampling_rate=fraction, seed=seed + k)
+              for k in (0, 1)]
+    gain, splits = [0.0] * len(features), [0] * len(features)
+    for r in T.split_totals(spark, sample, enumerate(params)).collect():
+        if r["trial"] == 0:
+            gain[r["feature_index"]] = r["gain"]
+        else:
+            splits[r["feature_index"]] = r["splits"]
+    return spark.createDataFrame(list(zip(features, gain, splits)), "feature string, gain double, splits bigint")
 
 
 def prior_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,19 +164,19 @@ def prior_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return prior_importance_frame(rows, nums)
 
 
-def select_features_frame(priors: DataFrame, train: DataFrame, top_n: int = 50, bins: int = 8) -> DataFrame:
+def select_features_frame(priors: DataFrame, train: Callable[[list[str]], DataFrame], top_n: int = 50, bins: int = 8
+                          ) -> DataFrame:
     """Shortlist the top max(4N, 200) of each prior, add information value, min-max scale the three scores
-    over the shortlist and rank by 0.45 gain + 0.45 splits + 0.10 IV (ties by name)."""
+    over the shortlist and rank by 0.45 gain + 0.45 splits + 0.10 IV (ties by name).
+
+    ``train`` gives the train rows with the label and the features that it is asked for.
+    """
     k = max(4 * top_n, 200)
     by_gain = priors.orderBy(F.col("gain").desc(), "feature").limit(k).select("feature")
     by_splits = priors.orderBy(F.col("splits").desc(), "feature").limit(k).select("feature")
     short = by_gain.union(by_splits).distinct().join(priors, "feature")
     names = [r[0] for r in short.select("feature").collect()]
-    types = dict(train.dtypes)
-    numeric = [n for n in names if types.get(n) not in ("string", None)]
-    iv = M.information_value(train, numeric, bins=bins) if numeric else None
-    short = short.join(iv, "feature", "left") if iv is not None else short.withColumn("iv", F.lit(None))
-    short = short.fillna(0.0, subset=["iv"])
+    short = short.join(M.information_value(train(names), names, bins=bins), "feature")
     scaled = {}
     for c in ("gain", "splits", "iv"):
         lo, hi = F.min(c).over(_all()), F.max(c).over(_all())
@@ -186,76 +199,72 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top 50 cohort measures by a blend of the two priors and information value."""
     rows = quick_split(spark, source_dir).filter(F.col("split") == "train")
     nums = [c for c in COHORT_FEATURES if c != "loan_status"]
-    return select_features_frame(prior_importance_frame(rows, nums), rows, 50)
+    return select_features_frame(prior_importance_frame(rows, nums), lambda names: rows.select(M.LABEL, *names), 50)
 
 
 SEARCH_SPACE = {
-    "max_iter": (50, 100, 150, 200),
     "max_depth": (2, 3, 4, 5, 6),
     "step_size": (0.03, 0.05, 0.1, 0.2),
     "subsampling_rate": (0.6, 0.8, 1.0),
     "min_instances_per_node": (1, 5, 10, 20),
 }
-TRIALS = 8
+#: Numbers of trees at which every setting is scored while its trees grow.
+STAGES = (25, 50, 100, 200, 400)
+TRIALS = 150
 
 
 def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
-    """Results of independent jobs, a few submitted at once: growing trees takes many short passes, which leave most
-    executors idle when they run alone."""
+    """Results of independent jobs, a few submitted at once: short jobs leave most executors idle when they run alone."""
     with ThreadPool(8) as pool:
         return pool.map(inheritable_thread_target(spark)(job), items, chunksize=1)
 
 
-def fold_ks(train: DataFrame, validation: DataFrame, features: Sequence[str], params: B.BoostParams) -> float:
-    """KS at 50% coverage on ``validation`` of trees grown on ``train``.
+def tuning_values(train: DataFrame, features: Sequence[str]) -> Column:
+    """All features as one array of numbers; a categorical one by its level's place in the sorted train levels."""
+    nums, cats = B.split_features(train, features)
+    levels = {c: M.fit_levels(train, c) for c in cats}
+    return F.array(*[F.col(f"`{c}`").cast("float") for c in nums],
+                   *[F.array_position(F.array(*map(F.lit, levels[c])), M.encode_level(c, levels[c])).cast("float")
+                     for c in cats])
 
-    Trees need more rows than a categorical has levels; a fold with fewer grows none and scores every row alike, so
-    each trial is judged on the same folds whatever the size of the data.
-    """
-    _, cats = B.split_features(train, features)
-    most_levels = max((len(M.fit_levels(train, c)) for c in cats), default=0)
-    if train.count() > most_levels + 1:
-        scored = B.score(B.fit(train, None, features, params).model, validation)
-    else:
-        scored = validation.withColumn("p", F.lit(0.5))
-    return float(E.ks_at_coverage(scored.select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date"), 0.5)
-                 .first()["ks"])
-
-
-def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS, seed: int = 11, folds: int = 4
-               ) -> tuple[DataFrame, B.BoostParams]:
-    """Seeded random search maximising the mean fold KS at 50% coverage over expanding time folds.
-
-    The trials still running are fitted side by side on one fold after another; after each fold but the last, those
-    whose mean so far is below the median of all running trials are pruned.  The fold frame is stored once.
+
+def tune_frame(train: DataFrame, features: Sequence[str], trials: int = TRIALS, seed: int = 11, folds: int = 4,
+               max_rows: int = TUNING_ROWS) -> tuple[DataFrame, B.BoostParams]:
+    """Seeded random search for the best mean fold KS at 50% coverage over expanding time folds.
+
+    Each trial is a setting without its number of trees: one fit scores all ``STAGES`` on its way, and the best of them
+    counts.  Folds follow one after another.  After each but the last, the worse half of the trials still running is
+    pruned.  Of more than ``max_rows`` train rows a sample with the same class ratio is used.
     """
     spark = train.sparkSession
-    path = work_path(spark, "folds")
-    columns = dict.fromkeys([*KEYS, M.LABEL, *features])
-    io.write_sized(M.time_series_folds(train.select(*columns), folds), path)
-    fold_rows = spark.read.parquet(path)
-    rng = random.Random(seed)
-    settings = [B.BoostParams(seed=seed + t, **{k: rng.choice(v) for k, v in SEARCH_SPACE.items()})
-                for t in range(trials)]
-    scores: list[list[float]] = [[] for _ in settings]
-    running = list(range(trials))
-    for f in range(1, folds + 1):
-        fold = fold_rows.filter(F.col("fold") == f)
-        fit_rows, held = fold.filter("role = 'train'"), fold.filter("role = 'validate'")
-        found = side_by_side(spark, lambda t: fold_ks(fit_rows, held, features, settings[t]), running)
-        for t, ks in zip(running, found):
-            scores[t].append(ks)
-        if f < folds:
-            middle = statistics.median(statistics.mean(scores[t]) for t in running)
-            running = [t for t in running if statistics.mean(scores[t]) >= middle]
-        log.info("fold %d: trials %s go on", f, running)
-    best = settings[max(running, key=lambda t: statistics.mean(scores[t]))]
-    records = [(t, p.max_iter, p.max_depth, p.step_size, p.subsampling_rate, p.min_instances_per_node, len(scores[t]),
-                statistics.mean(scores[t]), t not in running) for t, p in enumerate(settings)]
+    sample = T.sample_of(train, tuning_values(train, features), max_rows, seed)
+    grid = list(itertools.product(*SEARCH_SPACE.values()))
+    picked = random.Random(seed).sample(grid, min(trials, len(grid)))
+    settings = [B.BoostParams(seed=seed + t, **dict(zip(SEARCH_SPACE, values))) for t, values in enumerate(picked)]
+    scores: dict[tuple[int, int], list[float]] = {(t, trees): [] for t in range(len(settings)) for trees in STAGES}
+
+    def best_stage(trial: int) -> tuple[float, int]:
+        """Mean KS and number of trees (of equal ones the fewest, as a negative) of a trial's best stage."""
+        return max((statistics.mean(scores[trial, trees]), -trees) for trees in STAGES)
+
+    running = list(range(len(settings)))
+    for fold in range(1, folds + 1):
+        for r in T.staged_ks(spark, sample, [(t, settings[t]) for t in running], fold, folds, STAGES).collect():
+            scores[r["trial"], r["trees"]].append(r["ks"])
+        if fold < folds:
+            running = sorted(running, key=best_stage, reverse=True)[:-(-len(running) // 2)]
+        log.info("fold %d: %d trials go on", fold, len(running))
+    best = max(running, key=best_stage)
+    records = []
+    for t, p in enumerate(settings):
+        ks, trees = best_stage(t)
+        p.max_iter = -trees
+        records.append((t, p.max_iter, p.max_depth, p.step_size, p.subsampling_rate, p.min_instances_per_node,
+                        len(scores[t, STAGES[0]]), ks, t not in running))
     table = spark.createDataFrame(records, "trial int, max_iter int, max_depth int, step_size double, "
                                            "subsampling_rate double, min_instances_per_node int, folds int, "
                                            "mean_ks double, pruned boolean")
-    return table, best
+    return table, settings[best]
 
 
 def tune_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,70 +290,105 @@ def split_metrics(scored: DataFrame, split: str, threshold: float) -> dict:
             "ks_at_50": float(ks), "threshold": threshold}
 
 
-def bundle_path(spark: SparkSession, source_dir: str) -> str:
-    return work_path(spark, "bundles", _bundle_key(source_dir, "full"), unique=False)
-
-
 # Band pairs compared by ratio a / (|b| + 1) and difference a - b.
 WINDOW_PAIRS = (("max_dpd_w1", "max_dpd_w2"), ("max_dpd_w1", "max_dpd_w3"), ("max_dpd_w1", "max_dpd_w4"),
                 ("max_dpd_w2", "max_dpd_w3"), ("max_dpd_w3", "max_dpd_w4"), ("days_w1", "days_w2"),
                 ("days_w1", "days_w4"), ("days_w2", "days_w3"))
 
 
+def model_cohort(src: Sources, cohort: DataFrame) -> DataFrame:
+    """Cohort rows with their DPD profile and its band-pair ratios and differences."""
+    return M.window_pair_features(quick_rows(src, cohort), WINDOW_PAIRS)
+
+
 def feature_rows(src: Sources, cohort: DataFrame, family_names: Sequence[str] = families.ALL_FAMILIES,
-                 path: str | None = None, refresh: bool = False) -> DataFrame:
-    """Model inputs of cohort rows: the cohort, its DPD profile, band-pair ratios and differences, and the feature
-    families, whose tables are kept below ``path``."""
-    rows = M.window_pair_features(quick_rows(src, cohort), WINDOW_PAIRS)
-    return families.training_matrix_frame(src, rows, family_names, path, refresh)
+                 path: str | None = None, refresh: bool = False, features: Sequence[str] | None = None) -> DataFrame:
+    """Model inputs of cohort rows by name: the cohort, its DPD profile and the feature families (all their columns, or
+    those in ``features``), whose tables are kept below ``path``."""
+    return families.training_matrix_frame(src, model_cohort(src, cohort), family_names, path, refresh, features)
 
 
-def train_pipeline(spark: SparkSession, source_dir: str, top_n: int = 50, tune_trials: int = TRIALS,
-                   prior_trees: int = 100, family_names: Sequence[str] = families.ALL_FAMILIES) -> DataFrame:
-    """Prepare, split by time, prune null-heavy columns, select features, tune, fit, pick the threshold
-    on validation, evaluate every split and save the bundle with its reports.
+@dataclass(frozen=True)
+class TrainingRows:
+    """The stored feature vectors of every labelled cohort row, which all fits of all versions read."""
 
-    The candidates are the cohort's own columns and those of every family in ``family_names``; scoring rebuilds exactly
-    the same inputs.
-    """
+    vectors: DataFrame
+    names: list[str]
+    families: list[str]
+
+    def named(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """``rows`` of the vectors with the given features as columns of their own."""
+        at = {name: i for i, name in enumerate(self.names)}
+        fixed = [c for c in rows.columns if c != "x"]
+        return rows.select(*fixed, *[F.col("x")[at[c]].alias(c) for c in features if c in at])
+
+
+def training_rows(spark: SparkSession, source_dir: str, family_names: Sequence[str] = families.ALL_FAMILIES) -> TrainingRows:
+    """Vectors of the labelled cohort, with the features of every family in ``family_names``."""
     src = Sources(spark, source_dir)
-    cohort = C.labelled_cohort(src.loan_daily, src.repayments)
-    # Stored once: every later fit and metric reads the few columns it needs from a plain table.
-    path = work_path(spark, "prepared")
-    io.write_sized(M.temporal_split(M.prepare_matrix(feature_rows(src, cohort, family_names))), path)
+    cohort = model_cohort(src, C.labelled_cohort(src.loan_daily, src.repayments))
+    vectors, names = families.feature_vectors_frame(src, cohort, family_names)
+    path = work_path(spark, "vectors")
+    io.write_sized(vectors, path)
+    return TrainingRows(spark.read.parquet(path), names, list(family_names))
+
+
+def filled_features(train: DataFrame, names: Sequence[str], threshold: float = 0.8) -> list[str]:
+    """The features whose share of NULL in the vectors of ``train`` is at most ``threshold``."""
+    known = train.select(F.posexplode("x")).groupBy("pos").agg(F.avg(F.col("col").isNull().cast("int")).alias("share"))
+    return [names[r["pos"]] for r in known.where(F.col("share") <= threshold).orderBy("pos").collect()]
+
+
+def train_version(spark: SparkSession, source_dir: str, data: TrainingRows, until: dt.date | None = None,
+                  top_n: int = 50, trials: int = TRIALS) -> tuple[str, list[dict]]:
+    """Train a model on the cohort rows with a cutoff before ``until`` (all, if None) and register it.
+
+    Split by time, prune null-heavy features, select, tune, fit, pick the threshold on validation, evaluate every split
+    and save the bundle with its reports.  The version's date is the first day after the last label was known.  Returns
+    the bundle's path and the metrics of each split.
+    """
+    rows = data.vectors if until is None else data.vectors.where(F.col("cutoff_date") < F.lit(until))
+    version = (until or rows.agg(F.max("cutoff_date")).first()[0] + dt.timedelta(days=1)) + dt.timedelta(days=1)
+    keys = ["loan_id", "cutoff_date"]
+    rows = rows.join(M.temporal_split(rows.select(*keys)), keys)
+    train = rows.where("split = 'train'")
+    kept = filled_features(train, data.names)
+    place = {name: i for i, name in enumerate(data.names)}
+    priors = prior_importance_frame(train, kept, F.transform(F.lit([place[c] for c in kept]), lambda i: F.get("x", i)))
+    categorical = [c for c, t in rows.dtypes if t == "string" and c in M.CATEGORICALS]
+    chosen = select_features_frame(priors, lambda names: data.named(train, names), top_n - len(categorical))
+    chosen = [r["feature"] for r in chosen.collect()] + categorical
+    path = work_path(spark, "model_rows")
+    io.write_sized(data.named(rows, chosen).select(*KEYS, M.LABEL, "split", *chosen), path)
     rows = spark.read.parquet(path)
-    train = rows.filter(F.col("split") == "train")
-    candidates = M.feature_columns(rows)
-    kept = [r["feature"] for r in M.drop_high_null(train, candidates).filter("kept").collect()]
-    types = dict(rows.dtypes)
-    numeric = [c for c in kept if types[c] != "string"]
-    priors = prior_importance_frame(train, numeric, trees=prior_trees)
-    categorical = [c for c in kept if types[c] == "string" and c in M.CATEGORICALS]
-    chosen = [r["feature"] for r in select_features_frame(priors, train, top_n - len(categorical)).collect()] + categorical
-    rows = rows.select(*KEYS, M.LABEL, "split", *chosen)
-    train, val = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
-    trials, best = tune_frame(train, chosen, tune_trials)
-    result = B.fit(train, val, chosen, best)
-    scored = B.score(result.model, rows)
-    sweep = E.threshold_sweep(scored.filter(F.col("split") == "validation").select(
-        F.col(M.LABEL).alias("y"), "p"))
+
+    train = rows.where("split = 'train'")
+    table, best = tune_frame(train, chosen, trials)
+    # The search has found the number of trees, so validation rows are left for the threshold alone.
+    result = B.fit(train, None, chosen, best)
+    path = work_path(spark, "scored")
+    io.write_sized(B.score(result.model, rows).select(*KEYS, M.LABEL, "split", "p"), path)
+    scored = spark.read.parquet(path)
+    sweep = E.threshold_sweep(scored.where("split = 'validation'").select(F.col(M.LABEL).alias("y"), "p"))
     threshold = float(E.best_threshold(sweep, 0.2).first()["threshold"])
-    metrics = [split_metrics(scored.filter(F.col("split") == s), s, threshold) for s in M.SPLITS]
-    path = bundle_path(spark, source_dir)
-    B.save_bundle(spark, path, result, threshold, {m["split"]: m for m in metrics},
-                  {"dpd": 3, "families": list(family_names), "trials": [r.asDict() for r in trials.collect()]})
-    io.write_report(sweep, f"{path}/reports/threshold_sweep")
-    test = scored.filter(F.col("split") == "test").select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date")
-    io.write_report(E.decile_lift_ks(test), f"{path}/reports/decile_lift_ks")
-    names = B.input_names(result)
-    io.write_report(B.split_gain(spark, f"{path}/model", names), f"{path}/reports/feature_importance")
-    return spark.createDataFrame(metrics, "split string, rows bigint, positives bigint, roc_auc double, "
-                                          "average_precision double, ks_at_50 double, threshold double")
+    metrics = side_by_side(spark, lambda s: split_metrics(scored.where(F.col("split") == s), s, threshold), M.SPLITS)
+    bundle = work_path(spark, "bundles", _bundle_key(source_dir, "full"))
+    B.save_bundle(spark, bundle, result, threshold, {m["split"]: m for m in metrics},
+                  {"dpd": 3, "families": data.families, "version": version.isoformat(),
+                   "trials": [r.asDict() for r in table.collect()]})
+    io.write_report(sweep, f"{bundle}/reports/threshold_sweep")
+    test = scored.where("split = 'test'").select(F.col(M.LABEL).alias("y"), "p", "loan_id", "cutoff_date")
+    io.write_report(E.decile_lift_ks(test), f"{bundle}/reports/decile_lift_ks")
+    io.write_report(B.split_gain(spark, f"{bundle}/model", B.input_names(result)), f"{bundle}/reports/feature_importance")
+    registry.register(spark, source_dir, version, bundle)
+    return bundle, metrics
 
 
 def train_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The next-day roll model trained end to end on the full feature matrix; one row of metrics per split."""
-    return train_pipeline(spark, source_dir)
+    """The next-day roll model trained end to end on all feature families; one row of metrics per split."""
+    _, metrics = train_version(spark, source_dir, training_rows(spark, source_dir))
+    return spark.createDataFrame(metrics, "split string, rows bigint, positives bigint, roc_auc double, "
+                                          "average_precision double, ks_at_50 double, threshold double")
 
 
 # ---------------------------------------------------------------- scoring
@@ -375,22 +419,26 @@ def log_features(spark: SparkSession, source_dir: str, run_date: str = "2024-06-
 
 
 def score_day(spark: SparkSession, source_dir: str, run_date: str, refresh: bool) -> DataFrame:
-    """Score the run date's cohort with the saved full model (trained first when no bundle exists) and publish the day.
+    """Score the run date's cohort and publish the day.
+
+    The newest registered model dated on or before the cutoff scores it.  When there is none, one is trained on the rows
+    whose labels were known by then.
 
     The day's cohort and each of its feature families are stored as tables of their own.  Tables already stored for the
     day are used as they are and only missing ones are built; ``refresh`` builds all anew.  Predictions and the exact
     model inputs replace the day's earlier ones, also when the cohort is empty.
     """
-    path = bundle_path(spark, source_dir)
-    if not io.path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        train_pipeline(spark, source_dir)
+    cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
+    path = registry.newest(spark, source_dir, cutoff)
+    if path is None:
+        path, _ = train_version(spark, source_dir, training_rows(spark, source_dir), cutoff - dt.timedelta(days=1))
     model, meta = B.load_bundle(spark, path)
     src = Sources(spark, source_dir)
     day = C.scoring_cohort(src.loan_daily, src.repayments, run_date, dpd=int(meta.get("dpd", 3)), full=True)
     day = day.select(*KEYS, *[c for c in day.columns if c not in KEYS and c != M.LABEL])
     out_root = source_path(spark, "scoring", source_dir)
-    cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
-    matrix = feature_rows(src, day, meta["families"], f"{out_root}/families/{cutoff.isoformat()}", refresh)
+    matrix = feature_rows(src, day, meta["families"], f"{out_root}/families/{cutoff.isoformat()}", refresh,
+                          meta["features"])
     preds = B.score_with_bundle(model, meta, matrix)
     io.append_daily(preds, f"{out_root}/predictions", day=cutoff)
     types = {c: "double" for c in meta["numeric"]}

@@ -1,18 +1,71 @@
-"""Pruning and the pick of the settings search, with fold scores made up for the test."""
+"""The settings search and its learner on made-up rows with a planted signal."""
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from rollcast.model import boosting as B
+from rollcast.model import evaluation as E
+from rollcast.model import prepare as M
+from rollcast.model import trials as T
 from rollcast.plans import training
 
 
-def test_weak_trials_stop_early_and_the_best_wins(spark, monkeypatch):
-    monkeypatch.setattr(training, "fold_ks", lambda fit, held, features, params: params.max_depth / 10)
-    rows = spark.range(60).selectExpr(
-        "cast(id AS string) AS user_id", "id AS loan_id", "date_add(date'2024-01-01', cast(id AS int)) AS cutoff_date",
-        "cast(id % 2 AS int) AS target_risk_bucket_3d", "cast(id AS double) AS x")
-    table, best = training.tune_frame(rows, ["x"])
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Made up for the test: the label follows x with noise, z is noise, kind is a category with gaps."""
+    rng = np.random.default_rng(2)
+    x, z = rng.normal(size=400), rng.normal(size=400)
+    y = (x + 0.5 * rng.normal(size=400) > 0).astype(int)
+    data = [(str(i), i, float(x[i]) if i % 9 else None, float(z[i]), "ab"[i % 2] if i % 7 else None, int(y[i]))
+            for i in range(400)]
+    frame = spark.createDataFrame(data, "user_id string, loan_id long, x double, z double, kind string, "
+                                        "target_risk_bucket_3d int")
+    return frame.withColumn("cutoff_date", F.expr("date_add(date'2024-01-01', cast(loan_id div 4 AS int))"))
+
+
+def test_search_tries_every_setting_and_prunes_the_worse_half(rows, monkeypatch):
+    monkeypatch.setattr(training, "STAGES", (5, 20))
+    table, best = training.tune_frame(rows, ["x", "z", "kind"], trials=24)
     trials = table.collect()
-    assert len(trials) == training.TRIALS
-    assert best.max_depth == max(t["max_depth"] for t in trials)
-    assert all(t["pruned"] == (t["folds"] < 4) for t in trials)
-    assert any(t["pruned"] for t in trials)
+    assert len({(t.max_depth, t.step_size, t.subsampling_rate, t.min_instances_per_node) for t in trials}) == 24
+    assert sorted(t.folds for t in trials) == [1] * 12 + [2] * 6 + [3] * 3 + [4] * 3
+    assert all(t.pruned == (t.folds < 4) for t in trials)
+    top = max((t for t in trials if not t.pruned), key=lambda t: t.mean_ks)
+    assert top.mean_ks > 0.3 and {t.max_iter for t in trials} <= {5, 20}
+    assert best.max_iter in {5, 20} and best.max_depth in {t.max_depth for t in trials if t.mean_ks == top.mean_ks}
+
+
+def test_roles_and_scores_equal_the_distributed_ones(rows):
+    folds = M.time_series_folds(rows, 4, floor_rows=100).select("loan_id", "fold", "role").collect()
+    for fold in range(1, 5):
+        fitted, held = T.fold_roles(400, fold, 4, floor_rows=100)
+        assert {r.loan_id for r in folds if r.fold == fold and r.role == "train"} == set(np.flatnonzero(fitted))
+        assert {r.loan_id for r in folds if r.fold == fold and r.role == "validate"} == set(np.flatnonzero(held))
+    scored = rows.select(F.col(M.LABEL).alias("y"), F.round("z", 1).alias("p"), "loan_id", "cutoff_date")
+    local = scored.toPandas()
+    expected = E.ks_at_coverage(scored, 0.5).first()["ks"]
+    assert T.ks_at_coverage(local.y.to_numpy() == 1, local.p.to_numpy(), np.arange(400)) == pytest.approx(expected)
+
+
+def test_trees_rank_rows_as_the_model_over_all_rows_does(rows):
+    params = B.BoostParams(max_iter=20, max_depth=3, step_size=0.1)
+    known = B.score(B.fit(rows, None, ["x", "z"], params).model, rows).orderBy("cutoff_date", "loan_id").toPandas()["p"]
+    sample = T.sample_of(rows, F.array("x", "z"), 1000)
+    *_, (margin, _) = T.boost(sample, np.ones(400, bool), params)
+    assert np.corrcoef(known.rank(), margin.argsort().argsort())[0, 1] > 0.95
+
+
+def test_priors_find_the_signal_and_list_every_feature(rows):
+    rows = rows.withColumn("constant", F.lit(1.0)).withColumn("empty", F.lit(None).cast("double"))
+    priors = {r.feature: r for r in training.prior_importance_frame(rows, ["z", "x", "constant", "empty"]).collect()}
+    assert priors["x"].gain > priors["z"].gain > 0 and priors["x"].splits > 0
+    assert (priors["constant"].gain, priors["constant"].splits, priors["empty"].gain) == (0, 0, 0)
+
+
+def test_samples_are_bounded_and_keep_the_class_ratio(rows):
+    sample = T.sample_of(rows, F.array("x"), 100)
+    share = rows.where(f"{M.LABEL} = 1").count() / 400
+    assert len(sample.bins) == 100 and sample.positive.mean() == pytest.approx(share, abs=0.01)
