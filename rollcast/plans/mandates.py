@@ -190,51 +190,72 @@ def incremental_build(spark: SparkSession, source_dir: str, output: str | None =
     return stored.select("loan_id", "cutoff_date", "mandates_created", "modes_tried")
 
 
-def lifecycle(hist: DataFrame, keys: tuple[str, ...] = ("mandate_id",)) -> DataFrame:
-    """One row per ``keys`` group of status events: last attributes, milestones, pre-success counts,
-    retries, day durations and friction counts.  ``hist`` needs status, updated_at, history_id and
-    raw_response; the attribute fields are read from the payload once per event."""
-    fields = N.extract_json(hist, "raw_response", {"status_desc": "string"}, prefix="p_")
-    fields = fields.withColumns({
-        "auth_sub_mode": json_str("raw_response", "$.raw_response.auth_sub_mode"),
-        "account_type": F.lower(F.trim(json_str("raw_response", "$.raw_response.mandate_details.customer_account_type"))),
-        "status_desc": json_str("raw_response", "$.raw_response.status_desc"),
-    })
-    w = Window.partitionBy(*keys)
-    fields = fields.withColumn("first_success", F.min(F.when(F.col("status") == "ACTIVE", F.col("updated_at"))).over(w))
-    gaps = Window.partitionBy(*keys).orderBy("updated_at", "history_id")
-    fields = fields.withColumn("gap", F.timestamp_diff("SECOND", F.lag("updated_at").over(gaps), F.col("updated_at")))
-    before = F.col("first_success").isNull() | (F.col("updated_at") < F.col("first_success"))
-    order = F.struct("updated_at", "history_id")
-
-    def last_non_null(c: str) -> F.Column:
-        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"last_{c}")
-
-    agg = fields.groupBy(*keys).agg(
-        last_non_null("auth_sub_mode"), last_non_null("account_type"), last_non_null("status_desc"),
-        F.min("updated_at").alias("first_event"),
-        F.max("updated_at").alias("last_event"),
-        F.first("first_success", ignorenulls=True).alias("first_success"),
-        F.min(F.when(F.col("status") == "CANCELLED", F.col("updated_at"))).alias("first_cancel"),
-        F.count_if(before & (F.col("status") == "PENDING")).alias("pending_before_success"),
-        F.count_if(before & (F.col("status") == "IN_PROGRESS")).alias("in_progress_before_success"),
-        F.count_if(before & (F.col("status") == "CREATE_SUCCESS")).alias("create_success_before_success"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("gap") < 60).alias("rapid_events"),
-        F.count_if(F.col("gap") > 86400).alias("slow_events"),
-        F.count_if(F.hour("updated_at").between(9, 18)).alias("business_hour_events"),
-    )
-    retries = (F.greatest(F.col("pending_before_success") - 1, F.lit(0)) + F.col("in_progress_before_success")
-               + F.col("create_success_before_success"))
+def mandate_states_frame(src: Sources) -> DataFrame:
+    """One row per mandate and moment with status events, valid from then until just before the next such moment.
+
+    Every figure counts the events up to and including that moment, so a mandate's whole past at any cutoff is one row,
+    however many cutoffs ask.  Payloads are parsed once per event.
+    """
+    events = src.mandate_history.select(
+        "mandate_id", "history_id", "status", "updated_at",
+        json_str("raw_response", "$.raw_response.auth_sub_mode").alias("auth_sub_mode"),
+        F.lower(F.trim(json_str("raw_response", "$.raw_response.mandate_details.customer_account_type")))
+        .alias("account_type"),
+        json_str("raw_response", "$.raw_response.status_desc").alias("status_desc"))
+    by_mandate = Window.partitionBy("mandate_id")
+    in_order = by_mandate.orderBy("updated_at", "history_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def first_time(status: str) -> F.Column:
+        return F.min(F.when(F.col("status") == status, F.col("updated_at")))
+
+    def count(condition: F.Column) -> F.Column:
+        return F.count_if(condition).over(so_far)
+
+    gap = F.timestamp_diff("SECOND", F.lag("updated_at").over(in_order), F.col("updated_at"))
+    rules = F.array(*map(F.lit, N.REASON_BUCKETS))
+    events = events.withColumns({
+        "gap": gap, "activation": first_time("ACTIVE").over(by_mandate), "valid_to": F.lead("updated_at").over(in_order),
+        "reason_rule": F.array_position(rules, N.classify_reason("status_desc"))})
+    before = F.col("activation").isNull() | (F.col("updated_at") < F.col("activation"))
+    states = events.select(
+        "mandate_id", F.col("updated_at").alias("valid_from"), "valid_to", "status",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(f"last_{c}") for c in ("auth_sub_mode", "account_type", "status_desc")],
+        F.min("reason_rule").over(so_far).alias("reason_rule"),
+        F.min("updated_at").over(so_far).alias("first_event"),
+        first_time("ACTIVE").over(so_far).alias("first_success"),
+        first_time("CANCELLED").over(so_far).alias("first_cancel"),
+        F.count(F.lit(1)).over(so_far).alias("events"),
+        *[count(F.col("status") == status).alias(name) for status, name in (
+            ("PENDING", "pending"), ("ACTIVE", "activations"), ("CANCELLED", "cancellations"))],
+        *[count(before & (F.col("status") == status)).alias(f"{status.lower()}_before_success")
+          for status in ("PENDING", "IN_PROGRESS", "CREATE_SUCCESS")],
+        count(F.col("gap") < 60).alias("rapid_events"), count(F.col("gap") > 86400).alias("slow_events"),
+        count(F.hour("updated_at").between(9, 18)).alias("business_hour_events"))
+    # Of the events of one moment the last one has counted all.
+    return states.where("valid_to IS NULL OR valid_to > valid_from")
+
+
+def mandate_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every mandate's states with the time each was valid, its running event counts and first activation."""
+    src = Sources(spark, source_dir)
+    return mandate_states_frame(src).join(src.mandates.select("mandate_id", "loan_id", "mode"), "mandate_id", "left").select(
+        "mandate_id", "loan_id", "mode", "valid_from", "valid_to", "status", "events", "pending", "activations",
+        "cancellations", F.col("first_success").alias("first_active"))
+
 
+def lifecycle(states: DataFrame) -> DataFrame:
+    """``states`` with retries, durations in days (NULL while an end is missing, never negative) and milestone flags."""
     def days(a: str, b: str) -> F.Column:
-        return F.greatest(F.datediff(F.to_date(b), F.to_date(a)), F.lit(0))
+        between = F.datediff(F.to_date(b), F.to_date(a))
+        return F.when(between < 0, 0).otherwise(between)
 
-    return agg.withColumns({
-        "retries": retries,
+    return states.withColumns({
+        "retries": (F.greatest(F.col("pending_before_success") - 1, F.lit(0)) + F.col("in_progress_before_success")
+                    + F.col("create_success_before_success")),
         "days_to_success": days("first_event", "first_success"),
         "days_success_to_cancel": days("first_success", "first_cancel"),
-        "days_active_span": days("first_event", "last_event"),
+        "days_active_span": days("first_event", "valid_from"),
         "ever_active": F.col("first_success").isNotNull().cast("int"),
         "ever_cancelled": F.col("first_cancel").isNotNull().cast("int"),
         "cancel_after_active": F.coalesce(F.col("first_cancel") > F.col("first_success"), F.lit(False)).cast("int"),
@@ -245,10 +266,21 @@ def lifecycle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per mandate over its whole history: last attributes, milestones, retries and durations,
     with the mandate's mode, loan and reason bucket."""
     src = Sources(spark, source_dir)
-    life = lifecycle(src.mandate_history)
+    life = lifecycle(mandate_states_frame(src).where("valid_to IS NULL")).withColumnRenamed("valid_from", "last_event")
     m = src.mandates.select("mandate_id", "loan_id", "mode", N.classify_reason("mandate_status_reason")
                             .alias("reason_bucket"))
-    return m.join(life, "mandate_id", "left")
+    return m.join(life.drop("valid_to", "status", "reason_rule", "pending", "activations", "cancellations"), "mandate_id",
+                  "left")
+
+
+def lifecycles_as_of(src: Sources, spine: DataFrame) -> DataFrame:
+    """Per spine row: each mandate of the loan created by the cutoff's midnight, in the state valid at that midnight."""
+    states = src.derived("mandate_states", lambda: mandate_states_frame(src))
+    m = src.mandates.select("mandate_id", "loan_id", "mode", "mandate_created_at", "mandate_end_at", "bank_name",
+                            "mandate_status_reason")
+    created = spine.join(m, "loan_id").where(F.col("mandate_created_at") <= midnight())
+    valid = (F.col("valid_from") <= midnight()) & (F.col("valid_to").isNull() | (F.col("valid_to") > midnight()))
+    return lifecycle(created.join(states, "mandate_id").where(valid))
 
 
 STRATIFIED_METRICS = ("attempts", "successes", "cancels", "retries", "events", "rapid_events",
@@ -256,12 +288,7 @@ STRATIFIED_METRICS = ("attempts", "successes", "cancels", "retries", "events", "
                       "banks", "auth_modes")
 
 
-def stratified_rollup_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    hist = history_until_cutoff_frame(src, spine, extra=("bank_name",))
-    life = lifecycle(hist, ("loan_id", "cutoff_date", "mandate_id"))
-    meta = hist.select("loan_id", "cutoff_date", "mandate_id", "mode", "bank_name").dropDuplicates(
-        ["loan_id", "cutoff_date", "mandate_id"])
-    per = life.join(meta, ["loan_id", "cutoff_date", "mandate_id"])
+def stratified_rollup_frame(per: DataFrame) -> DataFrame:
     agg = per.groupBy("loan_id", "cutoff_date", "mode").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum("ever_active").alias("successes"),
@@ -269,7 +296,7 @@ def stratified_rollup_frame(src: Sources, spine: DataFrame) -> DataFrame:
         F.sum("retries").alias("retries"),
         F.sum("events").alias("events"),
         F.sum("rapid_events").alias("rapid_events"),
-        F.avg(F.when(F.col("ever_active") == 1, F.col("days_to_success"))).alias("avg_days_to_success"),
+        F.avg("days_to_success").alias("avg_days_to_success"),
         F.max("days_success_to_cancel").alias("max_days_success_to_cancel"),
         (F.sum("business_hour_events") / F.sum("events")).alias("business_hour_share"),
         F.count_distinct(F.lower(F.trim("bank_name"))).alias("banks"),
@@ -286,23 +313,19 @@ def stratified_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loan-day at 3 DPD: friction, cancel, timing, bank and auth aggregates for each mandate mode,
     as ``<mode>__<metric>`` columns (NULL for a mode the loan never tried)."""
     src = Sources(spark, source_dir)
-    return stratified_rollup_frame(src, loan_spine(src))
+    return stratified_rollup_frame(lifecycles_as_of(src, loan_spine(src)))
 
 
-def concurrency_as_of(hist: DataFrame) -> DataFrame:
+def concurrency_as_of(per: DataFrame) -> DataFrame:
     """Per loan-day: peak mandates alive at once, from creation and from activation, overall and per mode.
 
     Only what is known at the cutoff counts: an interval ends at the mandate's end time, else its last
-    event so far, else the cutoff's midnight, and never after that midnight.
+    event so far, and never after the cutoff's midnight.
     """
-    per = hist.groupBy("loan_id", "cutoff_date", "mandate_id", "mode").agg(
-        F.first("mandate_created_at").alias("created"), F.max("updated_at").alias("last_event"),
-        F.min(F.when(F.col("status") == "ACTIVE", F.col("updated_at"))).alias("activated"),
-        F.first("mandate_end_at").alias("end_at"))
-    end = F.least(F.coalesce("end_at", "last_event", midnight()), midnight())
+    end = F.least(F.coalesce("mandate_end_at", "valid_from"), midnight())
     basis = F.explode(F.array(
-        F.struct(F.lit("created").alias("basis"), F.col("created").alias("start")),
-        F.struct(F.lit("activated").alias("basis"), F.col("activated").alias("start"))))
+        F.struct(F.lit("created").alias("basis"), F.col("mandate_created_at").alias("start")),
+        F.struct(F.lit("activated").alias("basis"), F.col("first_success").alias("start"))))
     iv = per.select("loan_id", "cutoff_date", "mode", end.alias("end"), basis.alias("b")).select(
         "loan_id", "cutoff_date", "mode", "b.basis", "b.start", "end").filter(F.col("start").isNotNull())
     iv = iv.withColumn("end", F.greatest("end", "start"))
@@ -317,33 +340,31 @@ def concurrency_as_of(hist: DataFrame) -> DataFrame:
 
 
 def mandate_features_frame(src: Sources, spine: DataFrame) -> DataFrame:
-    hist = history_until_cutoff_frame(src, spine, extra=("mandate_status_reason", "mandate_end_at"))
-    ent = entity_rollup_frame(hist)
-    life = lifecycle(hist, ("loan_id", "cutoff_date", "mandate_id"))
-    # An empty reason falls back to the mandate's status descriptions logged so far, joined in time order.
-    desc = json_str("raw_response", "$.raw_response.status_desc")
-    texts = hist.groupBy("loan_id", "cutoff_date", "mandate_id").agg(
-        F.first("mandate_status_reason").alias("reason"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("updated_at", "history_id", desc.alias("d")))),
-                                 lambda x: x.getField("d")), " ").alias("payloads"))
-    reasons = texts.select("loan_id", "cutoff_date", "mandate_id",
-                           N.classify_reason("reason", fallbacks=["payloads"]).alias("bucket"))
-    per = life.join(reasons, ["loan_id", "cutoff_date", "mandate_id"])
+    per = lifecycles_as_of(src, spine)
+    # An empty reason falls back to the first rule that any status description logged so far meets.
+    logged = F.element_at(F.array(*map(F.lit, N.REASON_BUCKETS)), F.col("reason_rule").cast("int"))
+    blank = F.coalesce(F.trim("mandate_status_reason"), F.lit("")) == ""
+    per = per.withColumn("bucket", F.when(blank, logged).otherwise(N.classify_reason("mandate_status_reason")))
     cancel = F.col("cancel_after_active") == 1
     timing = per.groupBy("loan_id", "cutoff_date").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.sum("ever_active").alias("successes"),
+        F.avg("ever_active").alias("success_rate"),
+        F.count_distinct("mode").alias("modes_tried"),
+        F.sum("events").alias("events"),
         F.sum("retries").alias("total_retries"),
         F.max("retries").alias("max_retries"),
-        F.avg(F.when(F.col("ever_active") == 1, F.col("days_to_success"))).alias("avg_days_to_success"),
+        F.avg("days_to_success").alias("avg_days_to_success"),
         F.sum("rapid_events").alias("rapid_events"),
         F.sum("slow_events").alias("slow_events"),
         F.count_if(F.col("ever_cancelled") == 1).alias("cancelled_mandates"),
         *[F.count_if(cancel & (F.col("bucket") == b)).alias(f"cancel_{b.lower()}") for b in N.REASON_BUCKETS],
-        F.min(F.when(F.col("ever_active") == 1, F.col("first_success"))).alias("__first_success"),
+        F.min("first_success").alias("__first_success"),
         F.count_if(F.col("ever_active") == 0).alias("never_active_mandates"),
     )
-    out = spine.join(ent, ["loan_id", "cutoff_date"], "left").join(timing, ["loan_id", "cutoff_date"], "left")
-    out = out.join(stratified_rollup_frame(src, spine), ["loan_id", "cutoff_date"], "left")
-    out = out.join(concurrency_as_of(hist), ["loan_id", "cutoff_date"], "left")
+    out = spine.join(timing, ["loan_id", "cutoff_date"], "left")
+    out = out.join(stratified_rollup_frame(per), ["loan_id", "cutoff_date"], "left")
+    out = out.join(concurrency_as_of(per), ["loan_id", "cutoff_date"], "left")
     out = out.withColumn("days_since_first_success",
                          F.datediff(F.col("cutoff_date"), F.to_date("__first_success"))).drop("__first_success")
     return N.scrub_non_finite(out)
