@@ -23,6 +23,7 @@ from ..operators.setops import union_distinct as _union_distinct
 from ..session import source_path, work_path
 from ..sources import io
 from ..sources.tables import Sources
+from . import sms_store
 
 
 def user_spine(src: Sources) -> DataFrame:
@@ -37,12 +38,10 @@ def sms_typed(src: Sources) -> DataFrame:
 
 
 def sms_messages(src: Sources) -> DataFrame:
-    """Every SMS with all fact fields typed and without its payload, stored once for all SMS families."""
-    def build() -> DataFrame:
-        typed = N.extract_json(src.sms_facts, "fact", N.MESSAGE_FIELDS)
-        return typed.select("user_id", "device_id", "sender_group", "template_matched", "date",
-                            F.to_date("date").alias("sms_day"), *N.MESSAGE_FIELDS)
-    return src.derived("sms_messages", build)
+    """Every SMS with all fact fields typed, from the lasting table that all SMS families share."""
+    stored = src.once("sms_messages", lambda: sms_store.stored_messages(src.spark, src.base_dir))
+    return stored.withColumns({c: F.col(c).try_cast(t) for c, t in N.MESSAGE_FIELDS.items()
+                               if sms_store.FACT_FIELDS[c] != t})
 
 
 # ---------------------------------------------------------------- SMS

@@ -185,14 +185,20 @@ class Sources:
             self._cache[name] = scan_table(self.spark, name, self.base_dir)
         return self._cache[name]
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """What ``build`` returned on the first use of ``name``."""
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table built from the sources, written once as Parquet below the shared work folder and read back by every
         later use of this object, so that jobs sharing it parse their source once."""
-        if name not in self._cache:
+        def written() -> DataFrame:
             path = work_path(self.spark, "derived", name)
             build().write.parquet(path)
-            self._cache[name] = self.spark.read.parquet(path)
-        return self._cache[name]
+            return self.spark.read.parquet(path)
+        return self.once(name, written)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
