@@ -170,15 +170,9 @@ def app_local_date(ts="event_time") -> Column:
 
 def scrub_non_finite(df: DataFrame) -> DataFrame:
     """Infinity, -infinity and NaN become NULL in every float and double column, in one projection."""
-    cols = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.col(f.name)
-            bad = F.isnan(c) | (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
-            cols.append(F.when(~bad, c).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    # NaN is larger than infinity in comparisons.  SQL text costs one call for each column, however long it is.
+    return df.selectExpr(*[f"CASE WHEN abs(`{f.name}`) < double('infinity') THEN `{f.name}` END AS `{f.name}`"
+                           if isinstance(f.dataType, (DoubleType, FloatType)) else f"`{f.name}`" for f in df.schema.fields])
 
 
 def decrypt_payload(df: DataFrame, payload: str, key: str, out: str = "decrypted") -> DataFrame:

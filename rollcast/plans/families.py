@@ -764,7 +764,7 @@ def family_frame(src: Sources, name: str, spine: DataFrame) -> DataFrame:
 
 def prefixed(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Feature columns prefixed with the family name, so equal names from two families never collide."""
-    return df.select(*keys, *[F.col(f"`{c}`").alias(f"{name}__{c}") for c in df.columns if c not in keys])
+    return df.selectExpr(*keys, *[f"`{c}` AS `{name}__{c}`" for c in df.columns if c not in keys])
 
 
 def family_tables(src: Sources, cohort: DataFrame, families: Sequence[str] | None = None, path: str | None = None,
@@ -829,7 +829,8 @@ def feature_vectors_frame(src: Sources, cohort: DataFrame, families: Sequence[st
         fixed = fixed or _grain(name)
         names[name] = [f.name for f in df.schema.fields
                        if isinstance(f.dataType, (NumericType, BooleanType)) and f.name not in fixed]
-        return df.select(*fixed, F.array(*[F.col(f"`{c}`").cast("double") for c in names[name]]).alias(name))
+        values = ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in names[name])
+        return df.selectExpr(*fixed, f"array({values}) AS {name}")
 
     rows, parts = family_tables(src, cohort, families, form=packed)
     rows = M.prepare_matrix(rows)

@@ -468,3 +468,56 @@ def score_day_reuse(spark: SparkSession, source_dir: str, run_date: str = "2024-
     again = score_day(spark, source_dir, run_date, refresh=False)
     return spark.read.parquet(path).join(again, KEYS).select(
         *KEYS, "first_probability", "risk_probability", "risk_label", "threshold_used")
+
+
+# ---------------------------------------------------------------- models over time
+
+
+def scored_after(spark: SparkSession, data: TrainingRows, bundle: str, first: dt.date, name: str) -> tuple[DataFrame, float]:
+    """Labelled cohort rows from ``first`` on with a saved model's scores ``p``, stored, and the model's threshold."""
+    model, meta = B.load_bundle(spark, bundle)
+    rows = data.named(data.vectors.where(F.col("cutoff_date") >= F.lit(first)), meta["features"])
+    path = work_path(spark, name)
+    io.write_sized(B.score(model, rows).select(*KEYS, F.col(M.LABEL).alias("y"), "p"), path)
+    return spark.read.parquet(path), float(meta["threshold"])
+
+
+def scoring_backtest(spark: SparkSession, source_dir: str, start: str = "2024-06-01", trials: int = TRIALS) -> DataFrame:
+    """Daily scoring replayed from ``start`` on by a model that knows only earlier cohort days: what it flagged on each
+    day, and how much of it rolled."""
+    first = dt.date.fromisoformat(start)
+    data = training_rows(spark, source_dir)
+    bundle, _ = train_version(spark, source_dir, data, first, trials=trials)
+    scored, threshold = scored_after(spark, data, bundle, first, "backtest")
+    io.write_report(E.roc_auc_and_ap(scored), f"{bundle}/reports/backtest")
+    flagged = F.col("p") >= F.lit(threshold)
+    days = scored.groupBy("cutoff_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("y") == 1).alias("positives"), F.count_if(flagged).alias("flagged"),
+        F.count_if(flagged & (F.col("y") == 1)).alias("caught"))
+    return days.withColumns({
+        "precision": F.coalesce(F.try_divide("caught", "flagged"), F.lit(0.0)),
+        "recall": F.coalesce(F.try_divide("caught", "positives"), F.lit(0.0)), "threshold": F.lit(threshold)})
+
+
+def model_decay(spark: SparkSession, source_dir: str, dates: Sequence[str] = ("2024-04-01", "2024-05-01", "2024-06-01"),
+                trials: int = TRIALS) -> DataFrame:
+    """A version of the model for each date, trained on the labels known by then, and how well it does in every later month."""
+    data = training_rows(spark, source_dir)
+    months = []
+    for version in map(dt.date.fromisoformat, dates):
+        bundle, _ = train_version(spark, source_dir, data, version - dt.timedelta(days=1), trials=trials)
+        scored, threshold = scored_after(spark, data, bundle, version, "decay")
+        scored = scored.withColumn("month", F.trunc("cutoff_date", "month"))
+        months += [(version, r["month"], scored, threshold) for r in scored.select("month").distinct().collect()]
+
+    def measured(item: tuple) -> tuple:
+        version, month, scored, threshold = item
+        m = split_metrics(scored.where(F.col("month") == F.lit(month)).withColumnRenamed("y", M.LABEL), "", threshold)
+        both = 0 < m["positives"] < m["rows"]
+        age = 12 * (month.year - version.year) + month.month - version.month
+        return (version, month, age, m["rows"], m["positives"],
+                *(m[c] if both else None for c in ("roc_auc", "average_precision", "ks_at_50")))
+
+    return spark.createDataFrame(side_by_side(spark, measured, months),
+                                 "version date, month date, age_months int, rows bigint, positives bigint, "
+                                 "roc_auc double, average_precision double, ks_at_50 double")

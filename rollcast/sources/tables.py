@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import work_path
+from ..session import work_path, without_call_sites
 
 # Declared schemas of the raw sources (lower-case names, Spark DDL types).
 SCHEMAS: dict[str, str] = {
@@ -176,6 +176,7 @@ class Sources:
     """Lazy, cached access to the source tables of one data folder: ``Sources(spark, path).loan_daily``."""
 
     def __init__(self, spark: SparkSession, base_dir: str | None):
+        without_call_sites(spark)
         self.spark = spark
         self.base_dir = base_dir
         self._cache: dict[str, DataFrame] = {}
