@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from rollcast.llm.html_text import extract_main_text, main_text
 
 LONG = "A sentence that is long enough to be told from the furniture of a page, by far."
@@ -37,6 +39,35 @@ def test_marks_are_weights_only():
     assert main_text(teaser) == f"Teaser\n{PARAGRAPH}"
 
 
+def test_names_of_wrappers_hide_no_page():
+    article = f"<article><p>{PARAGRAPH}</p></article>"
+    related = f"<div class='related'><article><p>{PARAGRAPH} Elsewhere.</p></article></div>"
+    for tag in ("<body class='no-sidebar'>", "<div class='has-menu'>", "<form action='/'>"):
+        assert main_text(f"{tag}{article}") == PARAGRAPH
+        assert main_text(f"{tag}<div><p>{PARAGRAPH}</p></div>") == PARAGRAPH
+    assert main_text(article + related) == PARAGRAPH
+
+
+def test_comments_beside_and_inside_the_article_are_left_out():
+    comment = f"<p>I do not agree. {PARAGRAPH}</p>"
+    assert main_text(f"<article><p>{PARAGRAPH}</p></article><section>{comment}</section>") == PARAGRAPH
+    assert main_text(f"<article><p>{PARAGRAPH}</p><div class='comments'><article>{comment}</article></div></article>") == PARAGRAPH
+    assert main_text(f"<div><p>{PARAGRAPH}</p></div><div id='comments'>{comment * 5}</div>") == PARAGRAPH
+
+
+def test_links_before_the_last_sentence():
+    links = "".join(f"<p><a href='{i}'>Read on {i}</a></p>" for i in range(3))
+    page = f"<div><p>{PARAGRAPH}</p>{links}<p>That was all.</p></div>"
+    assert main_text(page) == f"{PARAGRAPH}\nThat was all."
+
+
+def test_time_grows_with_the_length_of_malformed_pages():
+    for part in ("<a", '<a "', "<a><div>x", "<p>x", "</b>", "<!x", "<a '\""):
+        start = time.process_time()
+        main_text(part * 100_000)
+        assert time.process_time() - start < 30
+
+
 def test_open_paragraph_ends_at_next_block():
     assert main_text("<article><p class='notice'>Sign up<p>One<b> two<p>Three</article>") == "One two\nThree"
 
