@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from rollcast.llm.text import bound_batches, map_batches, slices
+from rollcast.llm.text import bound_batches, drawn, map_batches, slices
 
 DIMENSIONS = 4096
 TRAINING_DOCS = 2000
@@ -114,12 +114,12 @@ def fit_profiles(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) ->
     """Learn a prototype for each non-null ``lang`` from its ``text``.
 
     ``docs_per_language`` bounds the sample: of a larger language about so many documents are taken, chosen by a hash
-    of the text.  Only one prototype a language comes to the driver.
+    of id and text.  Only one prototype a language comes to the driver.
     """
     bound_batches(labelled.sparkSession)
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = labelled.groupBy("lang").agg((F.lit(1e6 * docs_per_language) / F.count("*")).alias("share"))
-    sample = labelled.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    share = labelled.groupBy("lang").agg((F.lit(docs_per_language) / F.count("*")).alias("__share"))
+    sample = drawn(labelled.join(F.broadcast(share), "lang"), F.col("__share"))
     rows = sample.select("lang", "text").groupBy("lang").applyInArrow(_bundle, "lang string, prototype binary").collect()
     rows = sorted((r.lang, np.frombuffer(r.prototype)) for r in rows if any(np.frombuffer(r.prototype)))
     letters = _letter_vectors()

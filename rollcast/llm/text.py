@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(MAX_BATCH_ROWS))
 
 
+def drawn(docs: DataFrame, share: Column | float) -> DataFrame:
+    """About this ``share`` of the rows, drawn by a hash of ``doc_id`` (where there is one) and ``text``, so that copies
+    of a text are drawn one by one."""
+    keys = [c for c in ("doc_id", "text") if c in docs.columns]
+    return docs.where(F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) < share * 1e6)
+
+
 def id_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text (NULL read as empty), under fixed names, so other columns cannot clash."""
     bound_batches(docs.sparkSession)

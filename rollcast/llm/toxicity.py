@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from rollcast.llm.text import bound_batches, map_batches
+from rollcast.llm.text import bound_batches, drawn, map_batches
 
 TRAINING_DOCS = 10_000
 NEGATION_REACH = 3
@@ -179,12 +179,11 @@ def choose_insults(words: dict[str, tuple[int, int]], stems: dict[str, tuple[int
 def fit_grammar(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Grammar:
     """Learn insults and weights from ``text`` and ``toxic`` (0 or 1); rows with a NULL in either are left out.
 
-    ``training_docs`` bounds the sample: of more rows about so many are taken, chosen by a hash of the text.
+    ``training_docs`` bounds the sample: of more rows about so many are taken, chosen by a hash of id and text.
     """
     bound_batches(labelled.sparkSession)
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int"))
-    share = min(1.0, training_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1e6)
+    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
+    sample = drawn(labelled, min(1.0, training_docs / max(1, labelled.count()))).select("text", F.col("toxic").cast("int"))
 
     pairs = map_batches(sample, _contexts, "word string, next string, toxic int").distinct()
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))

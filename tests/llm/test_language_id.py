@@ -35,6 +35,13 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert li.identify_languages(spark.createDataFrame(odd, schema), nothing).where("lang_pred = 'und'").count() == 5
 
 
+def test_languages_of_repeated_texts_are_learned(spark):
+    """Every language has one text, made up for the test, under 60 ids."""
+    rows = [(k * 100 + i, f"{chr(97 + k) * 3} {chr(98 + k) * 4} words", f"l{k}") for k in range(8) for i in range(60)]
+    profiles = li.fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)
+    assert profiles.languages == [f"l{k}" for k in range(8)]
+
+
 def test_cosine_equals_written_out_vectors():
     import pyarrow as pa
 
