@@ -83,6 +83,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = stored(named_documents(named_blocks(texts)).join(texts.drop("parts", "sums"), "row"), "identities")
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id"))
     groups = found.groupBy("blocks", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
+    # Written down first, so that the join has a shuffle of its own, in which a group of many copies can be split.
+    groups = stored(groups, "groups")
     out = found.join(groups, ["blocks", "name"])
     kept = (F.col("chars") == -F.col("best.col1")) & F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
     return out.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256")
