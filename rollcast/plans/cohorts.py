@@ -29,7 +29,7 @@ def training_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = Sources(spark, source_dir)
     cohort = C.labelled_cohort(src.loan_daily, src.repayments)
-    table = io.replace_table(cohort, "cohort_base", database=work_database(spark))
+    table = io.replace_table(cohort, "cohort_base", database=work_database(spark, source_dir))
     stored = spark.table(table)
     for row in C.class_distribution(stored).collect():
         log.info("label %s: %s rows (%.2f%%)", row[0], row[1], row[2])
@@ -54,8 +54,8 @@ def scoring_cohort(spark: SparkSession, source_dir: str, run_date: str = "2024-0
     history = history or source_path(spark, "scoring_cohorts", source_dir)
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
     io.append_daily(day, history, day=cutoff)
-    sliced = io.day_slice(spark, history, cutoff, schema=day.schema).select(*day.columns)
-    table = io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark))
+    sliced = io.daily_history(spark, history, day.schema, day=cutoff)
+    table = io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark, source_dir))
     return spark.table(table)
 
 
@@ -243,6 +243,55 @@ def roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("roll_rate", F.col("rolled") / F.col("loan_days"))
 
 
+# Days past due whose first time marks how far a loan has fallen behind.
+SERIOUS_DPD = (4, 15, 30)
+
+
+def vintage_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of disbursal and age in blocks of 30 days: the loans, and how many had been 4, 15 and 30 days past due.
+
+    Only loans whose days are all on record count, and only ages that every loan of the month has reached.
+    """
+    src = Sources(spark, source_dir)
+    first, last = src.loan_daily.agg(F.min("collect_date"), F.max("collect_date")).first()
+    reached = {dpd: F.min(F.when(F.col("tilldate_max_dpd") >= dpd, F.col("collect_date"))) for dpd in SERIOUS_DPD}
+    behind = src.loan_daily.groupBy("loan_id").agg(*[day.alias(f"day_{dpd}") for dpd, day in reached.items()])
+    loans = src.loans.where(F.col("loan_disbursed_date") >= F.lit(first)).select(
+        "loan_id", "loan_disbursed_date", F.trunc("loan_disbursed_date", "month").alias("vintage"))
+    oldest_age = F.floor(F.datediff(F.lit(last), F.max("loan_disbursed_date")) / 30).cast("int")
+    ages = loans.groupBy("vintage").agg(F.count(F.lit(1)).alias("loans"), oldest_age.alias("ages")).where("ages > 0")
+    ages = ages.select("vintage", "loans", F.explode(F.sequence(F.lit(1), "ages")).alias("age"))
+    # The age at which each loan reached each level, counted per month: the running totals need no loan again.
+    age_at = lambda day: F.ceil(F.datediff(day, "loan_disbursed_date") / 30)
+    levels = F.explode(F.array(*[F.struct(F.lit(dpd).alias("dpd"), age_at(f"day_{dpd}").alias("at")) for dpd in SERIOUS_DPD]))
+    counts = loans.join(behind, "loan_id").select("vintage", levels.alias("level")).select("vintage", "level.*").where(
+        "at IS NOT NULL").groupBy("vintage", "dpd", "at").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda dpd: F.coalesce(F.sum(F.when((F.col("dpd") == dpd) & (F.col("at") <= F.col("age")), F.col("n"))), F.lit(0))
+    out = ages.join(counts, "vintage", "left").groupBy("vintage", "age", "loans").agg(
+        *[total(dpd).alias(f"reached_{dpd}") for dpd in SERIOUS_DPD])
+    return out.select("vintage", "age", "loans", *[f"reached_{dpd}" for dpd in SERIOUS_DPD],
+                      (F.col("reached_30") / F.col("loans")).alias("share_30"))
+
+
+def delinquency_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spell of a loan past due: first and last late day, depth, the day it was cured and the money collected
+    until then.
+
+    Late days belong to the spell that ends with the loan's next day on time, so the number of on-time days before a day
+    names its spell: one window and one aggregation over the same shuffle by loan.
+    """
+    days = C.dedupe_loan_days(Sources(spark, source_dir).loan_daily.select(
+        "loan_id", "collect_date", "actual_dpd", "collected_amount"))
+    late, day = F.col("actual_dpd") > 0, F.col("collect_date")
+    before = Window.partitionBy("loan_id").orderBy("collect_date").rowsBetween(Window.unboundedPreceding, -1)
+    spells = days.withColumn("spell", F.count_if(~late).over(before)).groupBy("loan_id", "spell").agg(
+        F.min(F.when(late, day)).alias("started"), F.max(F.when(late, day)).alias("last_late"),
+        F.count_if(late).alias("late_days"), F.min_by("actual_dpd", "collect_date").alias("opening_dpd"),
+        F.max("actual_dpd").alias("peak_dpd"), F.max(F.when(~late, day)).alias("cured_on"),
+        F.coalesce(F.sum("collected_amount"), F.lit(0.0)).alias("collected"))
+    return spells.where("late_days > 0").drop("spell")
+
+
 def repayment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loan-days where the money booked on the loan differs from the repayments received, in rupees.
 
@@ -266,7 +315,7 @@ def repayment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     out = sides.filter(F.col("booked") != F.col("received")).select(
         "loan_id", "collect_date", rupees(F.col("booked")).alias("booked"), rupees(F.col("received")).alias("received"),
         rupees(F.col("received") - F.col("booked")).alias("difference"), issue.alias("issue"))
-    return spark.table(io.replace_table(out, "repayment_differences", database=work_database(spark)))
+    return spark.table(io.replace_table(out, "repayment_differences", database=work_database(spark, source_dir)))
 
 
 def predecessor_join(spark: SparkSession, source_dir: str) -> DataFrame:

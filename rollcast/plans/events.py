@@ -79,32 +79,31 @@ def daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_sms_days(spark: SparkSession, source_dir: str, since: str = "2024-06-20 00:00:00") -> DataFrame:
     """The stored daily bank SMS totals after taking in the messages received from ``since`` on.
 
-    The first run stores the totals of all earlier messages, one folder per day.  A refresh computes anew only the
-    user-days that late messages touch, from all of their messages, and replaces the folders of those days with the
-    untouched users' totals as they were.  It can be stopped and run again at any point: a message never counts twice.
+    The first run stores the totals of all earlier messages by day.  A refresh computes anew only the user-days that late
+    messages touch, from all of their messages, and publishes those days together with the untouched users' totals as
+    they were.  It can be stopped and run again at any point: a message never counts twice and no total is lost.
     ``refreshed`` marks the user-days that late bank messages touched.
     """
     messages = sms_typed(Sources(spark, source_dir))
     late = F.coalesce(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(False))
     path, keys = source_path(spark, "sms_days", source_dir), ["user_id", "sms_day"]
-    if not io.path_exists(spark, f"{path}/_SUCCESS"):
-        io.write_parquet(_bank_daily(messages.filter(~late)).hint("rebalance", "sms_day"), path, partition_by=["sms_day"])
+    schema = _bank_daily(messages).schema
+    if not io.has_days(spark, path):
+        io.append_daily(_bank_daily(messages.filter(~late)).hint("rebalance", "sms_day"), path, "sms_day")
     touched = messages.filter(late & (F.col("category") == "bank_account")).select(*keys).distinct()
     stage = work_path(spark, "sms_days_touched")
     io.write_parquet(touched, stage)
     touched = spark.read.parquet(stage)
     first = touched.agg(F.min("sms_day")).first()[0]
-    schema = _bank_daily(messages).schema
     if first is not None:
         fresh = _bank_daily(messages.filter(F.col("date") >= F.lit(first).cast("timestamp_ntz")).join(
             touched, keys, "left_semi"))
         days = touched.select("sms_day").distinct()
-        kept = spark.read.schema(schema).parquet(path).join(days, "sms_day", "left_semi").join(touched, keys, "left_anti")
-        stage = work_path(spark, "sms_days_renewed")
-        io.write_parquet(kept.unionByName(fresh), stage)
-        io.append_daily(spark.read.parquet(stage).hint("rebalance", "sms_day"), path, "sms_day")
+        kept = io.daily_history(spark, path, schema, "sms_day").join(days, "sms_day", "left_semi").join(
+            touched, keys, "left_anti")
+        io.append_daily(kept.unionByName(fresh).hint("rebalance", "sms_day"), path, "sms_day")
     marks = touched.withColumn("refreshed", F.lit(1))
-    return spark.read.schema(schema).parquet(path).join(marks, keys, "left").fillna(0, ["refreshed"]).select(
+    return io.daily_history(spark, path, schema, "sms_day").join(marks, keys, "left").fillna(0, ["refreshed"]).select(
         *keys, "debit_count", "debit_sum", "credit_count", "credit_sum", "refreshed")
 
 

@@ -54,7 +54,7 @@ def cached_dataset(spark: SparkSession, source_dir: str, path: str | None = None
 def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace cohort_base with the training cohort and cohort_base_scoring with the scoring cohort."""
     src = Sources(spark, source_dir)
-    db = work_database(spark)
+    db = work_database(spark, source_dir)
     train = C.labelled_cohort(src.loan_daily, src.repayments)
     score = C.scoring_cohort(src.loan_daily, src.repayments)
     name = io.replace_table(train, "cohort_base", database=db)
@@ -66,7 +66,7 @@ def write_table_modes(spark: SparkSession, source_dir: str) -> DataFrame:
     """A new table written in overwrite, then append, then error-if-exists mode (which fails and changes
     nothing); returns the table's content."""
     m = Sources(spark, source_dir).mandates.select("mandate_id", "loan_id", "mode", "status")
-    table = f"{work_database(spark)}.mandates_copy_{uuid.uuid4().hex[:12]}"
+    table = f"{work_database(spark, source_dir)}.mandates_copy_{uuid.uuid4().hex[:12]}"
     io.write_table(m, table, "overwrite")
     io.write_table(m, table, "append")
     try:
@@ -91,10 +91,9 @@ def append_daily(spark: SparkSession, source_dir: str, run_dates=("2024-06-29",
         day = C.scoring_cohort(src.loan_daily, src.repayments, run_date).select(*cols)
         cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
         io.append_daily(day, history, day=cutoff)
-        sliced = io.day_slice(spark, history, cutoff, schema=day.schema).select(*cols)
-        io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark))
-    return spark.read.schema(day.schema).parquet(history).select(*cols) if io.path_exists(spark, history) \
-        else spark.createDataFrame([], day.schema)
+        sliced = io.daily_history(spark, history, day.schema, day=cutoff)
+        io.replace_table(sliced, "cohort_day", scoring=True, database=work_database(spark, source_dir))
+    return io.daily_history(spark, history, day.schema)
 
 
 def write_report_csv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -415,7 +415,7 @@ def log_features(spark: SparkSession, source_dir: str, run_date: str = "2024-06-
     log_path = log_path or source_path(spark, "feature_log", source_dir)
     cutoff = dt.date.fromisoformat(run_date) - dt.timedelta(days=1)
     io.append_daily(aligned, log_path, day=cutoff)
-    return io.day_slice(spark, log_path, cutoff, schema=aligned.schema).select(*aligned.columns)
+    return io.daily_history(spark, log_path, aligned.schema, day=cutoff)
 
 
 def score_day(spark: SparkSession, source_dir: str, run_date: str, refresh: bool) -> DataFrame:
@@ -444,7 +444,7 @@ def score_day(spark: SparkSession, source_dir: str, run_date: str, refresh: bool
     types = {c: "double" for c in meta["numeric"]}
     types.update({c: "string" for c in meta["categorical"]})
     io.append_daily(M.align_schema(matrix, meta["features"], KEYS, types), f"{out_root}/feature_log", day=cutoff)
-    stored = io.day_slice(spark, f"{out_root}/predictions", cutoff, schema=preds.schema).select(*preds.columns)
+    stored = io.daily_history(spark, f"{out_root}/predictions", preds.schema, day=cutoff)
     # A day's predictions grow with the cohort, so the CSV is written by every task, not funnelled into one file.
     io.write_csv(stored, f"{out_root}/reports/{cutoff.isoformat()}")
     summary = E.score_summary(stored).first()

@@ -74,8 +74,9 @@ def source_path(spark: SparkSession, name: str, source_dir: str) -> str:
     return work_path(spark, name, uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex, unique=False)
 
 
-def work_database(spark: SparkSession, name: str = "rollcast_work") -> str:
-    """A catalog database whose tables are stored below the checkpoint root."""
+def work_database(spark: SparkSession, source_dir: str) -> str:
+    """The catalog database of one source folder's outputs, stored below the checkpoint root; sources never share a table."""
+    name = f"rollcast_{uuid.uuid5(uuid.NAMESPACE_URL, source_dir).hex}"
     location = "/".join([checkpoint_root(spark), "rollcast", "warehouse", name])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -88,28 +89,57 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format("parquet").saveAsTable(name)
 
 
-def append_daily(df: DataFrame, path: str, date_col: str = "cutoff_date", day: dt.date | None = None) -> None:
-    """Add the days present in ``df`` to a history folder partitioned by ``date_col``.
+#: Folder name, and so partition column, of the run that wrote a day.
+RUN = "written_by"
+PUBLISHED = "version int, day date, run string, filled boolean"
+
+
+def _published(spark: SparkSession, path: str) -> DataFrame:
+    """One row per day and run that published it; small, as it grows by days and not by rows."""
+    if not _exists(spark, f"{path}/published"):
+        return spark.createDataFrame([], PUBLISHED)
+    return spark.read.schema(PUBLISHED).parquet(f"{path}/published")
 
-    Dynamic partition overwrite replaces only the partitions being written, so re-running a day replaces it
-    instead of adding duplicates, and other days stay untouched.  With ``day``, exactly that day is replaced,
-    also when ``df`` has no rows of it.
-    """
-    if day is not None:
-        df.where(F.col(date_col) == F.lit(day)).drop(date_col).write.mode("overwrite").parquet(f"{path}/{date_col}={day}")
-        return
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
 
+def has_days(spark: SparkSession, path: str) -> bool:
+    """Whether any run has published days in the history at ``path``."""
+    return not _published(spark, path).isEmpty()
 
-def day_slice(spark: SparkSession, path: str, day, date_col: str = "cutoff_date", schema: StructType | None = None
-              ) -> DataFrame:
-    """One day of a partitioned history; the filter prunes to that partition folder.
 
-    With ``schema`` (the written frame's schema) an empty history reads as an empty frame.
+def append_daily(df: DataFrame, path: str, date_col: str = "cutoff_date", day: dt.date | None = None) -> None:
+    """Add the days present in ``df`` to the history at ``path``, replacing those that it already has.
+
+    The rows go to a folder of this run.  Only then does one small file name the run's days, and from that moment
+    readers find them there.  A run stopped at any point leaves every day as it was, and frames read before keep their
+    rows.  Replaced folders stay until someone removes them.  With ``day``, exactly that day is replaced, also when
+    ``df`` has no rows of it.  One run at a time may write to a history.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    rows = df if day is None else df.where(F.col(date_col) == F.lit(day))
+    write_parquet(rows, f"{path}/days/{RUN}={run}", partition_by=[date_col])
+    written = spark.read.schema(df.schema).parquet(f"{path}/days/{RUN}={run}").select(date_col).distinct()
+    filled = {r[0] for r in written.collect()}
+    version = (_published(spark, path).agg(F.max("version")).first()[0] or 0) + 1
+    days = [(version, d, run, d in filled) for d in (filled if day is None else {day})]
+    if days:
+        write_parquet(spark.createDataFrame(days, PUBLISHED).coalesce(1), f"{path}/published", "append")
+
+
+def daily_history(spark: SparkSession, path: str, schema: StructType, date_col: str = "cutoff_date",
+                  day: dt.date | None = None) -> DataFrame:
+    """The newest version of every day of a history, or of one ``day``; ``schema`` is that of the written frame.
+
+    Only the folders of those days are read.  A history without days is an empty frame.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).filter(F.col(date_col) == F.lit(day))
+    known = _published(spark, path)
+    known = known if day is None else known.where(F.col("day") == F.lit(day))
+    newest = known.groupBy("day").agg(F.max_by(F.struct("run", "filled"), "version").alias("at")).select("day", "at.*")
+    folders = [f"{path}/days/{RUN}={r['run']}/{date_col}={r['day'] or '__HIVE_DEFAULT_PARTITION__'}"
+               for r in newest.where("filled").collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(StructType([*schema.fields, StructField(RUN, StringType())]))
+    return reader.option("basePath", f"{path}/days").parquet(*folders).select(*schema.names)
 
 
 def cached_dataset(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False

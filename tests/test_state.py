@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollcast.operators import nested
 from rollcast.operators.cohort import modes_used
-from rollcast.plans import cohorts, mandates, outputs
-from rollcast.session import checkpoint_root, source_path
+from rollcast.plans import cohorts, events, mandates, outputs
+from rollcast.session import checkpoint_root, source_path, work_database
 from rollcast.sources import io
 
 DAY, OTHER = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
@@ -21,10 +22,55 @@ def test_a_day_is_replaced_also_by_no_rows(spark, tmp_path):
     rows = spark.createDataFrame([(1, DAY), (2, OTHER)], "loan_id int, cutoff_date date")
     io.append_daily(rows, path, day=DAY)
     io.append_daily(rows, path, day=OTHER)
-    read = lambda: sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(path).collect())
+    read = lambda: sorted(tuple(r) for r in io.daily_history(spark, path, rows.schema).collect())
     assert read() == [(1, DAY), (2, OTHER)]
     io.append_daily(rows.limit(0), path, day=DAY)
     assert read() == [(2, OTHER)]
+    assert io.daily_history(spark, path, rows.schema, day=DAY).isEmpty()
+
+
+@pytest.mark.parametrize("stopped_at", ["the rows", "the list of days"])
+def test_a_stopped_run_leaves_every_day_as_it_was(spark, tmp_path, monkeypatch, stopped_at):
+    path = str(tmp_path / "days")
+    rows = lambda loan: spark.createDataFrame([(loan, DAY), (loan + 1, OTHER)], "loan_id int, cutoff_date date")
+    io.append_daily(rows(1), path)
+    before = io.daily_history(spark, path, rows(1).schema)
+    write = io.write_parquet
+
+    def stop(df, target, *args, **kwargs):
+        if stopped_at == "the rows" or target.endswith("/published"):
+            raise InterruptedError
+        write(df, target, *args, **kwargs)
+
+    monkeypatch.setattr(io, "write_parquet", stop)
+    with pytest.raises(InterruptedError):
+        io.append_daily(rows(5), path)
+    monkeypatch.undo()
+    read = lambda df: sorted(tuple(r) for r in df.collect())
+    assert read(io.daily_history(spark, path, rows(1).schema)) == [(1, DAY), (2, OTHER)]
+    io.append_daily(rows(5), path)
+    assert read(io.daily_history(spark, path, rows(1).schema)) == [(5, DAY), (6, OTHER)]
+    assert read(before) == [(1, DAY), (2, OTHER)]
+
+
+def test_a_stopped_refresh_ends_in_the_same_totals(spark, small_dir, tmp_path, monkeypatch):
+    source = str(tmp_path / "source")
+    os.symlink(small_dir, source)
+    expected = sorted(map(tuple, events.refresh_sms_days(spark, small_dir).collect()))
+    append, calls = io.append_daily, []
+
+    def stop_second(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 2:
+            raise InterruptedError
+        append(*args, **kwargs)
+
+    monkeypatch.setattr(io, "append_daily", stop_second)
+    with pytest.raises(InterruptedError):
+        events.refresh_sms_days(spark, source)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert sorted(map(tuple, events.refresh_sms_days(spark, source).collect())) == expected
 
 
 def test_second_runs_update_the_same_output(spark, small_dir):
@@ -32,8 +78,8 @@ def test_second_runs_update_the_same_output(spark, small_dir):
     assert sorted(map(tuple, mandates.incremental_build(spark, small_dir).collect())) == first
     cohorts.scoring_cohort(spark, small_dir, "2024-06-29")
     cohorts.scoring_cohort(spark, small_dir, "2024-06-30")
-    cohorts.scoring_cohort(spark, small_dir, "2024-06-30")
-    history = spark.read.parquet(source_path(spark, "scoring_cohorts", small_dir))
+    second = cohorts.scoring_cohort(spark, small_dir, "2024-06-30")
+    history = io.daily_history(spark, source_path(spark, "scoring_cohorts", small_dir), second.schema)
     assert history.groupBy("cutoff_date", "loan_id").count().where("count > 1").count() == 0
     assert source_path(spark, "x", small_dir) != source_path(spark, "x", "elsewhere")
 
@@ -41,7 +87,7 @@ def test_second_runs_update_the_same_output(spark, small_dir):
 def test_cohort_table_keeps_its_columns(spark, small_dir):
     columns = cohorts.training_cohort(spark, small_dir).columns
     assert len(outputs.replace_table(spark, small_dir).columns) == 4
-    assert spark.table("rollcast_work.cohort_base").columns == columns
+    assert spark.table(f"{work_database(spark, small_dir)}.cohort_base").columns == columns
 
 
 def test_statement_times_are_utc_in_any_session_zone(spark):
