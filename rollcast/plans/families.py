@@ -26,11 +26,11 @@ from ..operators import derived as D
 from ..operators import joins as J
 from ..operators import normalize as N
 from ..operators import sequences as S
-from ..operators.cohort import dedupe_loan_days
+from ..operators.cohort import dedupe_loan_days, labelled_cohort
 from ..session import work_path
 from ..sources import io
 from ..sources.tables import Sources
-from . import documents, events, legal, mandates
+from . import core_features, documents, events, legal, mandates
 
 log = logging.getLogger(__name__)
 
@@ -843,8 +843,12 @@ def feature_vectors_frame(src: Sources, cohort: DataFrame, families: Sequence[st
 
 
 def training_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The labelled cohort joined with every feature family into one wide matrix (one row per cohort row)."""
-    from ..operators.cohort import labelled_cohort
+    """The labelled cohort joined with every feature family into one wide matrix (one row per cohort row).
 
+    The core features, whose meaning is fixed, take the place of a family's columns of the same name.
+    """
     src = Sources(spark, source_dir)
-    return training_matrix_frame(src, labelled_cohort(src.loan_daily, src.repayments))
+    cohort = labelled_cohort(src.loan_daily, src.repayments)
+    core = core_features.core_matrix(src, cohort).drop("user_id")
+    wide = training_matrix_frame(src, cohort)
+    return wide.drop(*[c for c in core.columns if c not in LOAN_KEYS]).join(core, list(LOAN_KEYS), "left")
