@@ -57,9 +57,8 @@ B10_LOAN = (
     Band(22, 30, "_4week"),
 )
 
-# 24 monthly bands (30(k-1), 30k] of the last 720 days and 24 cumulative horizons <= 30k (bureau grids).
+# 24 monthly bands (30(k-1), 30k] of the last 720 days (bureau grids).
 MONTH24 = tuple(Band(30 * (k - 1) + 1, 30 * k, f"_{30 * (k - 1)}_to_{30 * k}_days") for k in range(1, 25))
-CUM24 = tuple(Band(1, 30 * k, f"_last_{30 * k}_days") for k in range(1, 25))
 
 FULL30 = Band(1, 30, "_30d")
 

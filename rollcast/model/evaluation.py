@@ -1,8 +1,8 @@
 """Model evaluation over distributed scored rows: threshold sweep, best threshold, KS at coverage,
 classification metrics, gains table and score summaries.
 
-Scored rows carry a label ``y`` (0/1) and a score ``p``.  Rank-based metrics use the exact distributed
-rank of :mod:`rollcast.operators.rank`; threshold metrics reduce the rows to at most 362 grid cells first.
+Scored rows carry a label ``y`` (0/1) and a score ``p``.  Rank-based metrics find exact cuts of the order by
+score with :mod:`rollcast.operators.rank`; threshold metrics reduce the rows to at most 362 grid cells first.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.rank import row_positions, running_totals
+from ..operators.rank import GlobalOrder, running_totals
 
 N_THRESHOLDS = 361
 
@@ -71,14 +71,13 @@ def ks_at_coverage(scored: DataFrame, coverage: float = 0.5, y: str = "y", p: st
                    tie: tuple[str, ...] = ("loan_id", "cutoff_date")) -> DataFrame:
     """KS = |TP_top / P - FP_top / N| within the top ``ceil(n * coverage)`` rows by descending score."""
     spark = scored.sparkSession
-    n = scored.count()
-    if n == 0:
+    ranked = GlobalOrder(scored, [-F.col(p), *tie])
+    if ranked.rows == 0:
         return spark.createDataFrame([(0, 0.0)], "rows_covered bigint, ks double")
-    top = int(math.ceil(n * coverage))
-    ranked = row_positions(scored, [F.col(p).desc(), *[F.col(c).asc() for c in tie]], "__pos")
-    agg = ranked.agg(
-        F.count_if((F.col("__pos") < top) & (F.col(y) == 1)).alias("tp"),
-        F.count_if((F.col("__pos") < top) & (F.col(y) != 1)).alias("fp"),
+    top = int(math.ceil(ranked.rows * coverage))
+    covered = ranked.band([top]) == 0
+    agg = scored.agg(
+        F.count_if(covered & (F.col(y) == 1)).alias("tp"), F.count_if(covered & (F.col(y) != 1)).alias("fp"),
         F.count_if(F.col(y) == 1).alias("P"), F.count_if(F.col(y) != 1).alias("N"))
     ks = F.abs(_ratio(F.col("tp"), F.col("P")) - _ratio(F.col("fp"), F.col("N")))
     return agg.select(F.lit(top).cast("bigint").alias("rows_covered"), ks.alias("ks"))
@@ -133,14 +132,9 @@ def decile_ends(n: int, buckets: int = 10) -> list[int]:
 def decile_lift_ks(scored: DataFrame, y: str = "y", p: str = "p", tie: tuple[str, ...] = ("loan_id", "cutoff_date"),
                    buckets: int = 10) -> DataFrame:
     """Gains table by descending score in ``buckets`` position buckets."""
-    n = scored.count()
-    ends = decile_ends(n, buckets)
-    ranked = row_positions(scored, [F.col(p).desc(), *[F.col(c).asc() for c in tie]], "__pos")
-    r = F.col("__pos") + 1
-    dec = None
-    for d, e in enumerate(ends, start=1):
-        dec = F.when(r <= e, F.lit(d)) if dec is None else dec.when(r <= e, F.lit(d))
-    per = ranked.withColumn("decile", dec).groupBy("decile").agg(
+    ranked = GlobalOrder(scored, [-F.col(p), *tie])
+    decile = ranked.band(decile_ends(ranked.rows, buckets)[:-1]) + 1
+    per = scored.withColumn("decile", decile).groupBy("decile").agg(
         F.max(p).alias("score_max"), F.min(p).alias("score_min"), F.count(F.lit(1)).alias("count"),
         F.count_if(F.col(y) == 1).alias("events"), F.count_if(F.col(y) != 1).alias("non_events"))
     # At most ``buckets`` rows from here on.
@@ -167,15 +161,13 @@ def decile_lift_ks(scored: DataFrame, y: str = "y", p: str = "p", tie: tuple[str
 def score_summary(scored: DataFrame, p: str = "risk_probability", label: str = "risk_label") -> DataFrame:
     """Rows, risky count and share, and the minimum, median (mean of the middle two) and maximum score.
 
-    The median is read at the middle positions of a distributed rank instead of buffering every score of
-    the batch in one aggregate.
+    The median is read at the middle positions of the order by score instead of buffering every score of the batch in
+    one aggregate.
     """
-    n = scored.count()
-    mids = ((n - 1) // 2, n // 2) if n else (-1, -1)
-    ranked = row_positions(scored.select(p, label), [F.col(p).asc()], "__pos")
-    agg = ranked.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("risky"),
-                     F.min(p).alias("min_p"), F.avg(F.when(F.col("__pos").isin(*mids), F.col(p))).alias("__m"),
-                     F.count_if(F.col("__pos").isin(*mids)).alias("__k"), F.max(p).alias("max_p"))
-    # avg over the distinct middle positions: one row when n is odd, two when even.
+    ranked = GlobalOrder(scored, [p])
+    n = ranked.rows
+    middle = sum(ranked.key_at(k)[0] for k in ((n - 1) // 2, n // 2)) / 2 if n else None
+    agg = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("risky"), F.min(p).alias("min_p"),
+                     F.max(p).alias("max_p"))
     return agg.select("rows", "risky", _ratio(F.col("risky"), F.col("rows")).alias("risky_share"), "min_p",
-                      F.col("__m").alias("median_p"), "max_p")
+                      F.lit(middle).cast("double").alias("median_p"), "max_p")

@@ -7,7 +7,6 @@ feature) reach the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import StringIndexerModel
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
                                NumericType, ShortType, StringType)
 
-from ..operators.rank import row_positions
+from ..operators.rank import GlobalOrder, row_positions
 
 KEYS = ("user_id", "loan_id", "cutoff_date")
 LABEL = "target_risk_bucket_3d"
@@ -90,15 +89,11 @@ def temporal_split(df: DataFrame, order: Sequence[str] = ("cutoff_date", "loan_i
                    validation: float = 0.2, out: str = "split") -> DataFrame:
     """Train, validation and test by row position in time order: cuts at ``int(0.6 n)`` and ``int(0.8 n)``.
 
-    Positions come from a distributed rank, so one date may straddle two splits exactly as a row cut does.
+    One date may straddle two splits exactly as a row cut does.
     """
-    n = df.count()
-    cut1 = int(train * n)
-    cut2 = int((train + validation) * n)
-    ranked = row_positions(df, [F.col(c).asc() for c in order], "__pos")
-    split = (F.when(F.col("__pos") < cut1, F.lit(SPLITS[0]))
-             .when(F.col("__pos") < cut2, F.lit(SPLITS[1])).otherwise(F.lit(SPLITS[2])))
-    return ranked.withColumn(out, split).drop("__pos")
+    ranked = GlobalOrder(df, order)
+    cuts = [int(train * ranked.rows), int((train + validation) * ranked.rows)]
+    return df.withColumn(out, F.array(*map(F.lit, SPLITS))[ranked.band(cuts)])
 
 
 def clean_category(c) -> F.Column:
@@ -290,20 +285,13 @@ def time_series_folds(train: DataFrame, k: int = 4, fraction: float = 0.8, floor
     Blocks of ``b = m // (k + 1)`` rows; fold f trains on positions before ``f * b`` and validates on
     ``f * b`` to ``(f + 1) * b - 1``.  One row per (kept row, fold) where the row has a role.
     """
-    m0 = train.count()
-    m = min(m0, max(int(fraction * m0), floor_rows))
-    ranked = row_positions(train, [F.col(c).asc() for c in order], "__pos")
-    kept = ranked.filter(F.col("__pos") >= m0 - m).withColumn("__p", F.col("__pos") - (m0 - m))
+    ranked = GlobalOrder(train, order)
+    m = min(ranked.rows, max(int(fraction * ranked.rows), floor_rows))
     b = m // (k + 1)
-    folds = kept.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
-    role = (F.when(F.col("__p") < F.col("fold") * b, F.lit("train"))
-            .when(F.col("__p") < (F.col("fold") + 1) * b, F.lit("validate")))
-    return folds.withColumn("role", role).filter(F.col("role").isNotNull()).drop("__pos", "__p")
-
-
-def round_half_even(x: float) -> int:
-    return int(round(x))
-
-
-def ceil_int(x: float) -> int:
-    return int(math.ceil(x))
+    # Block 0 holds the rows that are left out, block f + 1 those on which fold f validates.
+    block = ranked.band([ranked.rows - m + f * b for f in range(k + 2)])
+    folds = train.withColumn("__block", block).where(F.col("__block") > 0).withColumn(
+        "fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    role = (F.when(F.col("__block") <= F.col("fold"), F.lit("train"))
+            .when(F.col("__block") == F.col("fold") + 1, F.lit("validate")))
+    return folds.withColumn("role", role).filter(F.col("role").isNotNull()).drop("__block")

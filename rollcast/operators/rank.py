@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
-from rollcast.session import checkpoint_root
+from rollcast.session import checkpoint_root, work_path
+from rollcast.sources import io
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -60,3 +62,73 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Sequence[
     cols = {f"{prefix}{c}": F.col(f"__o_{c}") + F.col(f"__r_{c}") for c in sums}
     return joined.withColumns(cols).drop("__mid", "__part", "__off", *[f"__o_{c}" for c in sums],
                                          *[f"__r_{c}" for c in sums])
+
+
+class GlobalOrder:
+    """The rows at given positions of a global order, found without sorting the rows.
+
+    ``order`` are numbers or dates, ascending, NULL first, that together tell rows apart.  They alone are stored.  A
+    position is then narrowed down by histograms of at most ``cells`` ranges, until ``fetched`` keys or fewer are left to
+    look at.
+    """
+
+    def __init__(self, df: DataFrame, order: Sequence[Column | str], cells: int = 4096, fetched: int = 10_000):
+        columns = [F.col(c) if isinstance(c, str) else c for c in order]
+        types = [f.dataType for f in df.select(*[c.alias(f"k{i}") for i, c in enumerate(columns)]).schema.fields]
+        self.columns = [F.unix_date(c).cast("bigint") if isinstance(t, DateType)
+                        else c.cast("bigint" if isinstance(t, IntegralType) else "double") for c, t in zip(columns, types)]
+        self.names = [f"k{i}" for i in range(len(columns))]
+        path = work_path(df.sparkSession, "order")
+        io.write_parquet(df.select(*[c.alias(n) for c, n in zip(self.columns, self.names)]), path)
+        self.keys = df.sparkSession.read.parquet(path)
+        self.rows = self.keys.count()
+        self.cells, self.fetched = cells, fetched
+        self._known: dict[tuple, list] = {}  # what earlier searches have read, by the ranges they had come to
+
+    def _histogram(self, rows: DataFrame, name: str) -> list:
+        """``low, high, n`` of ranges of a column in order; NULL is a range of its own."""
+        low, high = rows.agg(F.min(name), F.max(name)).first()
+        if low is None or low == high:
+            cell = F.col(name).isNotNull().cast("bigint")
+        else:
+            exact = "double" if isinstance(low, float) else "decimal(20,0)"
+            share = (F.col(name).cast(exact) - F.lit(low).cast(exact)).cast("double") / float(high - low)
+            cell = F.when(F.col(name).isNotNull(), F.least(F.floor(share * self.cells), F.lit(self.cells - 1)))
+        counts = rows.groupBy(cell.alias("cell")).agg(F.min(name), F.max(name), F.count(F.lit(1)))
+        return [tuple(r)[1:] for r in counts.orderBy(F.col("cell").asc_nulls_first(), F.min(name).asc_nulls_first()).collect()]
+
+    def key_at(self, position: int) -> tuple:
+        """The order's values in the row at a 0-based position, dates as days since 1970."""
+        rows, left, seen, key = self.keys, self.rows, (), []
+        for name in self.names:
+            while True:
+                if left <= self.fetched:
+                    if seen not in self._known:
+                        self._known[seen] = [tuple(r) for r in rows.orderBy(*self.names).collect()]
+                    return self._known[seen][position]
+                if seen not in self._known:
+                    self._known[seen] = self._histogram(rows, name)
+                for low, high, left in self._known[seen]:
+                    if position < left:
+                        break
+                    position -= left
+                seen += ((name, low, high),)
+                if low == high:
+                    rows = rows.where(F.col(name).eqNullSafe(F.lit(low)))
+                    key.append(low)
+                    break
+                rows = rows.where(F.col(name).between(low, high))
+        return tuple(key)
+
+    def band(self, positions: Sequence[int]) -> Column:
+        """For rows of the ordered frame: how many of the ascending ``positions`` are at or before the row's own."""
+        return sum((F.when(self._before(p), 0).otherwise(1) for p in positions), F.lit(0))
+
+    def _before(self, position: int) -> Column:
+        if not 0 < position < self.rows:
+            return F.lit(position > 0)
+        before = F.lit(False)
+        for column, value in reversed(list(zip(self.columns, self.key_at(position)))):
+            same = column.eqNullSafe(F.lit(value)) & before
+            before = same if value is None else F.coalesce(column < F.lit(value), F.lit(True)) | same
+        return before

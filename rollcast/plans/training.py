@@ -59,7 +59,9 @@ def quick_rows(src: Sources, cohort: DataFrame) -> DataFrame:
 def quick_split(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     cohort = C.labelled_cohort(src.loan_daily, src.repayments)
-    return M.temporal_split(quick_rows(src, cohort))
+    path = work_path(spark, "quick_rows")
+    io.write_sized(quick_rows(src, cohort), path)
+    return M.temporal_split(spark.read.parquet(path))
 
 
 QUICK_FEATURES = COHORT_FEATURES + PROFILE_FEATURES

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from rollcast.operators import derived as D
 from rollcast.operators import joins as J
 from rollcast.operators import sequences as S
 from rollcast.operators.merge import combine_features, resolve_key
-from rollcast.operators.rank import row_positions, running_totals
+from rollcast.operators.rank import GlobalOrder, row_positions, running_totals
 from rollcast.plans import events
 from rollcast.sources.tables import scan_table
 
@@ -107,8 +108,6 @@ def test_disjoint_bands_sum_to_total(spark):
 
 
 def test_row_positions_and_running_totals(spark):
-    import random
-
     rnd = random.Random(3)
     data = [(i, rnd.randint(0, 20), rnd.randint(0, 3)) for i in range(500)]
     df = spark.createDataFrame(data, "id int, k int, v int").repartition(7)
@@ -122,6 +121,20 @@ def test_row_positions_and_running_totals(spark):
         assert cum[t[0]] == total
 
 
+@pytest.mark.parametrize("fetched", [0, 7, 10_000])
+def test_rows_at_positions_of_an_order(spark, fetched):
+    rnd = random.Random(5)
+    # Scores with many ties, missing ones among them, and ids that only exact arithmetic tells apart.
+    data = [(rnd.choice([None, 0.1, 0.25, rnd.random()]), (1 << 60) + i, day(i % 3)) for i in range(300)]
+    df = spark.createDataFrame(data, "p double, id long, d date").repartition(5)
+    order = GlobalOrder(df, ["d", "p", "id"], cells=4, fetched=fetched)
+    expect = sorted(data, key=lambda t: (t[2], t[0] is not None, t[0] or 0, t[1]))
+    assert [order.key_at(k)[1:] for k in (0, 150, 299)] == [expect[k][:2] for k in (0, 150, 299)]
+    cuts = [0, 40, 41, 299, 300]
+    bands = {r["id"]: r["band"] for r in df.withColumn("band", order.band(cuts)).collect()}
+    assert [bands[t[1]] for t in expect] == [sum(c <= k for c in cuts) for k in range(300)]
+
+
 def test_temporal_split_positions(spark):
     df = spark.createDataFrame([(i, day(i // 3)) for i in range(10)], "loan_id long, cutoff_date date")
     got = {r["loan_id"]: r["split"] for r in M.temporal_split(df).collect()}
