@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollcast.functions.columns import phone10
 from rollcast.plans import cohorts, documents, events
 from rollcast.session import source_path
+from rollcast.sources import io
 
 
 def test_newest_overlapping_lead(spark, mid_dir):
@@ -44,8 +45,10 @@ def test_refreshing_twice_counts_once_and_leaves_other_days(spark, small_dir, re
     first = refreshed()
     path = source_path(spark, "sms_days", small_dir)
     touched = {day for _, day, *_, mark in first if mark}
-    files = lambda: {(r[0], r[1]) for r in spark.read.parquet(path).select(
+    schema = spark.createDataFrame([], "user_id string, sms_day date").schema
+    files = lambda: {(r[0], r[1]) for r in io.daily_history(spark, path, schema, "sms_day").select(
         "sms_day", F.input_file_name()).distinct().collect() if r[0] not in touched}
     before = files()
+    assert before
     assert refreshed() == first
     assert files() == before
