@@ -12,9 +12,11 @@ to free slots.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,9 @@ from rollcast.operators.rank import running_totals
 SHARD_IDS = 1 << 21
 BUCKET_KEYS = 3
 NO_ID = -(1 << 63)
-HELD_WORDS = 500_000
-ENCODED_AT_ONCE = 4096
+HELD_WORDS = 1_000_000
+HELD_IDS = 8 * HELD_WORDS
+ENCODED_AT_ONCE = 512
 
 SHARDS = ("first_id long, first_copy long, last_id long, n_docs int, n_ids long, id_bytes int, doc_ids binary, "
           "displacements binary, fingerprints binary, begins binary, ends binary, payload binary")
@@ -87,8 +90,8 @@ class WordEncoder:
     """Token ids of whole texts by way of their distinct words.
 
     Neither the tokenizer's normaliser (which lower-cases) nor its split pattern looks past ASCII white space, which it
-    drops, so a text's ids are those of its words.  A Python worker remembers the ids of up to twice ``HELD_WORDS`` recent
-    words, over all of its tasks.
+    drops, so a text's ids are those of its words.  A Python worker remembers the ids of words over all of its tasks, and
+    starts afresh before a batch when it holds ``HELD_WORDS`` words or ``HELD_IDS`` ids.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -96,19 +99,17 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, with the end id, and all ids in order."""
-        # A full stop or comma that ends a word is a pre-token of its own; apart from it, more words are alike.
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([.,])([ \n]|$)", r"\1 \2\3")
+        # Punctuation that ends a word is a pre-token of its own; apart from it, more words are alike.
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([!-/:-@\[-`{-~]+)([ \n]|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = pc.dictionary_encode(words.flatten())
-        found = _word_ids(self.vocabulary)(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat = np.frombuffer(b"".join(found), np.uint32)
+        begins, sizes, flat = _word_ids(self.vocabulary)(coded.dictionary.to_pylist())
         # The end of a text is one more word, whose only id is the end id.
-        begins = np.append(np.cumsum(sizes) - sizes, len(flat))
-        sizes, flat = np.append(sizes, 1), np.append(flat, np.uint32(self.end_id))
+        begins, sizes = np.append(begins, len(flat)), np.append(sizes, 1)
+        flat = np.append(flat, np.uint32(self.end_id))
         ends = np.cumsum(per_text)
-        word = np.insert(coded.indices.to_numpy(), ends, len(found))
+        word = np.insert(coded.indices.to_numpy(), ends, len(sizes) - 1)
         lengths = sizes[word]
         stops = np.cumsum(lengths)
         ids = flat[np.repeat(begins[word] - (stops - lengths), lengths) + np.arange(int(lengths.sum()))]
@@ -116,28 +117,47 @@ class WordEncoder:
         return np.diff(np.concatenate([[0], stops[last]])), ids
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, encoded in one call, and their number for each word."""
+    coded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(coded.ids, np.uint32), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+
+
 @lru_cache(maxsize=1)
-def _word_ids(vocabulary: str) -> Callable[[list[str]], list[bytes]]:
-    """Encoder of single words to their ids as bytes, with its memory of recent words."""
+def _word_ids(vocabulary: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Encoder of distinct words, with its memory of earlier ones: where each word's ids begin, their number, all ids."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    recent: list[dict[str, bytes]] = [{}, {}]
-
-    def encode(words: list[str]) -> list[bytes]:
-        new, old = recent
-        out = [new.get(w) or old.get(w) for w in words]
-        missing = [i for i, ids in enumerate(out) if ids is None]
-        for low in range(0, len(missing), ENCODED_AT_ONCE):
-            part = missing[low:low + ENCODED_AT_ONCE]
-            for i, coded in zip(part, tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
-                out[i] = np.array(coded.ids, np.uint32).tobytes()
-        for word, ids in zip(words, out):
-            if len(new) >= HELD_WORDS:
-                recent[:] = new, old = {}, new
-            if len(word) <= 64:
-                new[word] = ids
-        return out
+    # Most new words are plain letters.  Where normaliser and split pattern leave those as they are, the model alone gives
+    # the same ids in a third of the time.
+    model, letters = tokenizer.model, string.ascii_lowercase
+    letters_stay_whole = tokenizer.encode(letters, add_special_tokens=False).ids == [t.id for t in model.tokenize(letters)]
+    known: dict[str, int] = {}
+    bounds, flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        nonlocal bounds, flat
+        if len(known) >= HELD_WORDS or len(flat) >= HELD_IDS:
+            known.clear()
+            bounds, flat = bounds[:1], flat[:0]
+        at = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        new = [words[i] for i in missing.tolist()]
+        plain = [w for w in new if letters_stay_whole and w.isascii() and w.isalpha() and w.islower()]
+        other = list(set(new).difference(plain))
+        coded = [[token.id for token in model.tokenize(word)] for word in plain]
+        ids = [flat, np.fromiter(chain.from_iterable(coded), np.uint32)]
+        sizes = [np.fromiter(map(len, coded), np.int64, len(coded))]
+        for low in range(0, len(other), ENCODED_AT_ONCE):
+            tokens, lengths = _encode_words(tokenizer, other[low:low + ENCODED_AT_ONCE])
+            ids.append(tokens)
+            sizes.append(lengths)
+        known.update(zip(chain(plain, other), range(len(known), len(known) + len(new))))
+        at[missing] = np.fromiter(map(known.get, new), np.int64, len(new))
+        bounds = np.concatenate([bounds, bounds[-1] + np.cumsum(np.concatenate(sizes))])
+        flat = np.concatenate(ids)
+        return bounds[at], bounds[at + 1] - bounds[at], flat
 
     return encode
 

@@ -21,13 +21,27 @@ with open(VOCABULARY, encoding="utf-8") as file:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(alphabet="aAé'sΣ1 \n\t\x1c ́<|endoftx>日-", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text(alphabet="aAé'sΣ1.& \n\t\x01\x1c ́<|endoftx>日-", max_size=40), min_size=1, max_size=5))
 def test_word_by_word_equals_whole_text(texts):
     counts, ids = ENCODER.encode(pa.array(texts, pa.string()))
     parts = np.split(ids, np.cumsum(counts)[:-1])
     assert [p.tolist() for p in parts] == [WHOLE.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    calls, encode_words = [], tf._encode_words
+    monkeypatch.setattr(tf, "_encode_words", lambda t, words: calls.append(len(words)) or encode_words(t, words))
+    monkeypatch.setattr(tf, "HELD_WORDS", 1000)
+    encode = tf._word_ids.__wrapped__(WHOLE.to_str())
+    words = [f"{i}th" for i in range(1000)]
+    for batch, encoded in ((words[:600], 600), (words[300:], 1000), (words, 2000), (words[::-1], 3000)):
+        begins, sizes, flat = encode(batch)
+        assert [flat[b:b + n].tolist() for b, n in zip(begins, sizes)] == [
+            WHOLE.encode(w, add_special_tokens=False).ids for w in batch]
+        assert sum(calls) == encoded
+    assert len(calls) < 20
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.integers(0, 3000), st.integers(0, 1 << 30))
 def test_hash_is_minimal_and_perfect(n, seed):
