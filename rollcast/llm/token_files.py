@@ -34,6 +34,8 @@ NO_ID = -(1 << 63)
 HELD_WORDS = 1_000_000
 HELD_IDS = 8 * HELD_WORDS
 ENCODED_AT_ONCE = 512
+#: Lower-case letters that no normal form and no change of case alters.
+LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 SHARDS = ("first_id long, first_copy long, last_id long, n_docs int, n_ids long, id_bytes int, doc_ids binary, "
           "displacements binary, fingerprints binary, begins binary, ends binary, payload binary")
@@ -100,11 +102,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, with the end id, and all ids in order."""
         # Punctuation that ends a word is a pre-token of its own; apart from it, more words are alike.
-        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([!-/:-@\[-`{-~]+)([ \n]|$)", r"\1 \2\3")
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9ß-öø-ÿ])([!-/:-@\[-`{-~]+)([ \n]|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = pc.dictionary_encode(words.flatten())
-        begins, sizes, flat = _word_ids(self.vocabulary)(coded.dictionary.to_pylist())
+        begins, sizes, flat = _word_ids(self.vocabulary)(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         # The end of a text is one more word, whose only id is the end id.
         begins, sizes = np.append(begins, len(flat)), np.append(sizes, 1)
         flat = np.append(flat, np.uint32(self.end_id))
@@ -129,10 +131,12 @@ def _word_ids(vocabulary: str) -> Callable[[list[str]], tuple[np.ndarray, np.nda
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    # Most new words are plain letters.  Where normaliser and split pattern leave those as they are, the model alone gives
-    # the same ids in a third of the time.
-    model, letters = tokenizer.model, string.ascii_lowercase
-    letters_stay_whole = tokenizer.encode(letters, add_special_tokens=False).ids == [t.id for t in model.tokenize(letters)]
+    # Most new words are plain letters.  Where normaliser and split pattern leave those whole, the model alone gives the
+    # same ids in a third of the time.
+    model, split = tokenizer.model, tokenizer.pre_tokenizer
+    spelt = str.maketrans({c: "".join(part for part, _ in split.pre_tokenize_str(c)) for c in LETTERS} if split else {})
+    whole = [token.id for token in model.tokenize(LETTERS.translate(spelt))]
+    letters = LETTERS if tokenizer.encode(LETTERS, add_special_tokens=False).ids == whole else ""
     known: dict[str, int] = {}
     bounds, flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
@@ -144,9 +148,9 @@ def _word_ids(vocabulary: str) -> Callable[[list[str]], tuple[np.ndarray, np.nda
         at = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(at < 0)
         new = [words[i] for i in missing.tolist()]
-        plain = [w for w in new if letters_stay_whole and w.isascii() and w.isalpha() and w.islower()]
+        plain = [w for w in new if w and not w.strip(letters)] if letters else []
         other = list(set(new).difference(plain))
-        coded = [[token.id for token in model.tokenize(word)] for word in plain]
+        coded = [[token.id for token in model.tokenize(word if word.isascii() else word.translate(spelt))] for word in plain]
         ids = [flat, np.fromiter(chain.from_iterable(coded), np.uint32)]
         sizes = [np.fromiter(map(len, coded), np.int64, len(coded))]
         for low in range(0, len(other), ENCODED_AT_ONCE):

@@ -21,7 +21,7 @@ with open(VOCABULARY, encoding="utf-8") as file:
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(alphabet="aAé'sΣ1.& \n\t\x01\x1c ́<|endoftx>日-", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text(alphabet="aAéÉößʼnİ'sΣ1.& \n\t\x01\x1c ́<|endoftx>日-", max_size=40), min_size=1, max_size=5))
 def test_word_by_word_equals_whole_text(texts):
     counts, ids = ENCODER.encode(pa.array(texts, pa.string()))
     parts = np.split(ids, np.cumsum(counts)[:-1])
@@ -42,6 +42,16 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     assert len(calls) < 20
 
 
+def test_accented_words_need_the_model_alone(monkeypatch):
+    calls, encode_words = [], tf._encode_words
+    monkeypatch.setattr(tf, "_encode_words", lambda t, words: calls.extend(words) or encode_words(t, words))
+    words = ["größe", "élève", "señor", "naïve", tf.LETTERS, "plain", "Élève", "ʼn"]
+    begins, sizes, flat = tf._word_ids.__wrapped__(WHOLE.to_str())(words)
+    assert [flat[b:b + n].tolist() for b, n in zip(begins, sizes)] == [
+        WHOLE.encode(w, add_special_tokens=False).ids for w in words]
+    assert sorted(calls) == sorted(["Élève", "ʼn"])
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.integers(0, 3000), st.integers(0, 1 << 30))
 def test_hash_is_minimal_and_perfect(n, seed):
