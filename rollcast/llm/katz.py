@@ -8,14 +8,16 @@ counts, however rare it is; words that training never saw share one unigram weig
 
 Pair counts are a table of buckets by history; a history too frequent for one bucket is spread over several by its next
 word.  The most frequent words, as many as fit ``VOCABULARY``, are known to every task and written as small numbers; all
-others are written as their hashes, and what belongs to them as histories lies in their bucket.  Scores are computed the same way round: the most frequent pairs are looked up where the text is, and all others
-travel once, packed by bucket, to the counts that they need; only sums per document come back.
+others are written as their hashes, and what belongs to them as histories lies in their bucket.  Scores are computed the
+same way round: the most frequent pairs are looked up where the text is, and all others travel once, packed by bucket, to
+the counts that they need; only sums per document come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +38,34 @@ _WORD = np.uint64(1 << 63)  # set in every word's hash, so that hashes are negat
 _CODEC = pa.Codec("zstd")
 
 
+def _planes(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers as compressed byte planes; sorted or small values take few bytes."""
-    planes = np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + _CODEC.compress(planes.tobytes(), asbytes=True)
+    """64-bit integers as compressed byte planes; sorted or small values take few bytes.
+
+    Ascending values are written as their steps, and negative ones (hashes) apart from the others.
+    """
+    values = np.ascontiguousarray(values, np.int64)
+    steps = bool((values[1:] >= values[:-1]).all())
+    if steps:
+        values = np.diff(values, prepend=0)
+    negative = values < 0
+    data = np.packbits(negative).tobytes() + _planes(values[negative]) + _planes(values[~negative])
+    return (2 * len(values) + steps).to_bytes(8, "little") + _CODEC.compress(data, asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(_CODEC.decompress(data[8:], 8 * size, asbytes=True), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+    size, steps = divmod(int.from_bytes(data[:8], "little"), 2)
+    mask = -(-size // 8)
+    planes = np.frombuffer(_CODEC.decompress(data[8:], mask + 8 * size, asbytes=True), np.uint8)
+    negative = np.unpackbits(planes[:mask], count=size).astype(bool)
+    edge = mask + 8 * int(negative.sum())
+    values = np.empty(size, np.int64)
+    for where, part in ((negative, planes[mask:edge]), (~negative, planes[edge:])):
+        values[where] = np.ascontiguousarray(part.reshape(8, -1).T).view(np.int64).ravel() if len(part) else 0
+    return np.cumsum(values) if steps else values
 
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +108,7 @@ def pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
 class Model:
     """What every task knows besides the table of pair counts; its size is bounded by the vocabulary."""
 
-    words: np.ndarray  # sorted hashes of the frequent words; a word's place is its class
+    words: np.ndarray  # hashes of the frequent words, the most frequent first; a word's place is its class
     counts: np.ndarray
     total: int  # all tokens
     types: int  # distinct tokens
@@ -103,14 +123,16 @@ class Model:
         self.weight = self.total + self.types + 1  # of all words: each count and one, and one for unseen words
         # Parts of a history's pairs, so that none exceeds the fair share of a bucket.
         self.parts = (self.counts * self.buckets // max(1, self.total) + 1).astype(np.int64)
+        self.by_hash = np.argsort(self.words)
+        self.hashes = self.words[self.by_hash]
 
     def classes(self, words: np.ndarray) -> np.ndarray:
         """Classes of frequent words, and the hashes of others as negative numbers."""
         distinct, where = np.unique(words, return_inverse=True)
-        at = np.searchsorted(self.words, distinct)
-        known = at < len(self.words)
-        known[known] = self.words[at[known]] == distinct[known]
-        return np.where(known, at, distinct.view(np.int64))[where]
+        found, at = _find(self.hashes, distinct)
+        out = distinct.view(np.int64)
+        out[found] = self.by_hash[at]
+        return out[where]
 
     def histories(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The token before each one; a text begins after an end."""
@@ -242,7 +264,7 @@ def fit(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", voc
     hashes, counts = own.column("word").to_numpy().view(np.uint64), own.column("count").to_numpy()
     if not len(hashes):
         hashes, counts = np.array([END]), np.zeros(1, np.int64)
-    order = np.argsort(hashes)
+    order = np.argsort(-counts)
     model = Model(hashes[order], counts[order], total, types, -(-total // bucket_tokens) or 1)
     pairs = _pair_counts(texts, model)
 
@@ -272,11 +294,11 @@ def fit(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", voc
     return model, words, pairs.unionByName(histories.where("history < 0"), allowMissingColumns=True)
 
 
-HOME = ("batch long, bucket long, histories binary, words binary, docs binary, doc_ids binary, n_tokens binary, n_known binary, "
-        "base binary, score binary")
-PARTS = "batch long, docs binary, score binary, rare_docs binary, rare_words binary, backed binary"
-_HOME_SCHEMA = pa.schema([(n, pa.int64() if k == "long" else pa.binary()) for n, k in map(str.split, HOME.split(", "))])
-_PARTS_SCHEMA = pa.schema([(n, pa.int64() if k == "long" else pa.binary()) for n, k in map(str.split, PARTS.split(", "))])
+_PER_DOC = "doc_ids binary, n_tokens binary, n_known binary, base binary, score binary"
+ASKED = f"batch long, bucket long, histories binary, words binary, docs binary, {_PER_DOC}"
+PARTS = f"batch long, docs binary, rare_docs binary, rare_words binary, backed binary, {_PER_DOC}"
+_ASKED_SCHEMA, _PARTS_SCHEMA = (pa.schema([(n, pa.int64() if k == "long" else pa.binary()) for n, k in map(
+    str.split, columns.split(", "))]) for columns in (ASKED, PARTS))
 NO_ID = -(1 << 63)
 
 
@@ -286,11 +308,14 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
 
     ``base_score`` adds log10((c + 1) / (N + V + 1)) over the tokens, ``score`` the model's log10 probabilities; ``n_known``
     counts tokens that training had.  A NULL or wordless text is its end alone.
+
+    What a batch of texts can sum itself goes along with its questions to some bucket and on from there, so that the
+    questions, the largest part of the work, are written once only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def local(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """One row with what a batch can sum itself (bucket -1), and its other pairs for each bucket."""
+        """One row with what a batch can sum itself, and its other pairs for each bucket."""
         model = shared.value
         ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
         numbers, tokens = token_stream(batch.column("text"))
@@ -301,15 +326,17 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
         counts = model.counts[words[own]]
         found, at = _find(model.pairs, np.where(own & (histories >= 0), histories * len(model.words) + words, -1))
         known = model.seen_log(model.pair_counts[at], model.scale[histories[found]])
-        key = int.from_bytes(np.random.bytes(8), "little", signed=True)
+        # The same whenever a lost task is repeated, and another one if its texts then come in another order.
+        key = blake2b(b"".join(x.tobytes() for x in (batch.column("row").to_numpy(), ids, tokens)), digest_size=8).digest()
+        key = int.from_bytes(key, "little", signed=True)
         base = np.bincount(doc[own], np.log10(counts + 1), len(ids)) - numbers * np.log10(model.weight)
-        rows = [{"batch": key, "bucket": -1, "doc_ids": ids.tobytes(), "n_tokens": numbers.tobytes(),
+        rows = [{"batch": key, "bucket": key % model.buckets, "doc_ids": ids.tobytes(), "n_tokens": numbers.tobytes(),
                  "n_known": np.bincount(doc[own][counts > 0], minlength=len(ids)).tobytes(), "base": base.tobytes(),
                  "score": np.bincount(doc[found], known, len(ids)).tobytes()}]
         histories, words, doc = histories[~found], words[~found], doc[~found]
         rows += [{"batch": key, "bucket": b, "histories": pack(histories[part]), "words": pack(words[part]),
                   "docs": pack(doc[part])} for b, part in _by_bucket(model, histories, words)]
-        return pa.RecordBatch.from_pylist(rows, _HOME_SCHEMA)
+        return pa.RecordBatch.from_pylist(rows, _ASKED_SCHEMA)
 
     def by_pair(asked: pa.Table, held: pa.Table) -> pa.Table:
         """Sums by document, without the unigram counts of rare words, and those words (backed: the sum needs the count)."""
@@ -321,6 +348,9 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
         rare = held.filter(pc.is_valid(held.column("history"))).sort_by("history")
         rare, rare_scale, rare_backoff = (rare.column(n).to_numpy() for n in ("history", "scale", "backoff"))
         for row in asked.to_pylist():
+            if row["doc_ids"] is not None:
+                out.append(row)
+                continue
             history, word, doc = unpack(row["histories"]), unpack(row["words"]), unpack(row["docs"])
             scale, backoff = (x[np.maximum(history, 0)] for x in (model.scale, model.backoff))
             scale[history < 0] = backoff[history < 0] = 1  # after a word that training never saw, the unigram counts
@@ -330,8 +360,8 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
             score = np.log10(backoff * np.where(word >= 0, model.counts[np.maximum(word, 0)] + 1, 1) / model.weight)
             score[found] = model.seen_log(counts[at], scale[found])
             docs = np.flatnonzero(np.bincount(doc))
-            out.append({"batch": row["batch"], "docs": docs.astype(np.int32).tobytes(),
-                        "score": np.bincount(doc, score)[docs].tobytes(), "rare_docs": pack(doc[word < 0]),
+            out.append({"batch": row["batch"], "docs": pack(docs),
+                        "score": pack(np.bincount(doc, score)[docs].view(np.int64)), "rare_docs": pack(doc[word < 0]),
                         "rare_words": pack(word[word < 0]), "backed": pack(~found[word < 0])})
         return pa.Table.from_pylist(out, _PARTS_SCHEMA)
 
@@ -347,7 +377,7 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
         total = np.frombuffer(row["score"]).copy()
         for part in rows:
             if part["doc_ids"] is None:
-                total[np.frombuffer(part["docs"], np.int32)] += np.frombuffer(part["score"])
+                total[unpack(part["docs"])] += unpack(part["score"]).view(np.float64)
         base, known = np.frombuffer(row["base"]).copy(), np.frombuffer(row["n_known"], np.int64).copy()
         doc = sums.column("doc").to_numpy()
         base[doc] += sums.column("weight").to_numpy()
@@ -357,16 +387,15 @@ def score(docs: DataFrame, model: Model, words: DataFrame, pairs: DataFrame, id_
         return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), "n_tokens": np.frombuffer(row["n_tokens"], np.int64),
                          "n_known": known, "base_score": base, "score": total})
 
-    split = stored(map_batches(id_text(docs, id_col, text_col), local, HOME), "score_parts")
-    parts = stored(split.where("bucket >= 0").select("bucket", "batch", "histories", "words", "docs").groupBy(
-        "bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(by_pair, PARTS), "pair_scores")
-    rare = map_batches(parts.select("batch", "rare_docs", "rare_words", "backed"), rare_words,
+    texts = id_text(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    parts = stored(map_batches(texts, local, ASKED).groupBy("bucket").cogroup(pairs.groupBy("bucket")).applyInArrow(
+        by_pair, PARTS), "pair_scores")
+    rare = map_batches(parts.where("docs IS NOT NULL").select("batch", "rare_docs", "rare_words", "backed"), rare_words,
                        "batch long, doc long, word long, backed long")
     weight = F.log10(F.col("count") + 1)
     rare = rare.join(words, "word").groupBy("batch", "doc").agg(
         F.sum(weight).alias("weight"), F.sum(weight * F.col("backed")).alias("backed"), F.count("*").alias("known"))
-    home = split.where("bucket = -1").select("batch", "score", "doc_ids", "n_tokens", "n_known", "base")
-    home = home.unionByName(parts.select("batch", "docs", "score"), allowMissingColumns=True)
+    home = parts.drop("rare_docs", "rare_words", "backed")
     return home.groupBy("batch").cogroup(rare.groupBy("batch")).applyInArrow(
         finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rollcast.llm import katz
@@ -75,3 +76,15 @@ def test_word_order_is_learned_and_empty_tables(spark):
     assert len(out) == 50 and all(r.score > r.base_score / 2 for r in out) and {r.held_out for r in out} == {True, False}
     assert katz.held_out_scores(docs.limit(0), katz.F.col("doc_id") % 7 == 2).count() == 0
     assert katz.held_out_scores(docs, katz.F.lit(True)).count() == 50
+
+
+def test_packed_numbers_come_back_and_take_few_bytes():
+    rng = np.random.default_rng(3)
+    hashes, small = rng.integers(-1 << 63, 0, 1000), rng.integers(0, 1 << 16, 9000)
+    mixed = rng.permutation(np.concatenate([hashes, small]))
+    ends = np.array([-1 << 63, (1 << 63) - 1])
+    for values in (mixed, np.sort(mixed), ends, ends[::-1], small[:1], small[:0], rng.random(9).view(np.int64)):
+        assert np.array_equal(katz.unpack(katz.pack(values)), values)
+    # Hashes cost eight bytes, small numbers two and telling them apart a bit each; ascending numbers cost their steps.
+    assert len(katz.pack(mixed)) < 1.02 * (8 * 1000 + 2 * 9000 + 10000 / 8)
+    assert len(katz.pack(np.sort(small))) < 9000
